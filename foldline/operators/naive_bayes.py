@@ -22,16 +22,17 @@ from foldline.operators.common import collect_bounded
 MAX_CLASSES = 100_000
 
 
-def class_counts(rows: DataFrame, features: list[str], threshold: float = 0.0) -> DataFrame:
-    """(label, n, p0..pk) counts of one set of training rows."""
+def class_counts(rows: DataFrame, features: list[str], threshold: float = 0.0,
+                 keys: tuple[str, ...] = ()) -> DataFrame:
+    """(keys..., label, n, p0..pk) counts of a set of training rows."""
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.count(F.when(F.col(c) > threshold, 1)).alias(f"p{i}") for i, c in enumerate(features)]
-    return rows.groupBy("label").agg(*aggs)
+    return rows.groupBy(*keys, "label").agg(*aggs)
 
 
 def counts_from_model(model: DataFrame, k: int) -> DataFrame:
     """Stored (label, n, positives) as (label, n, p0..pk)."""
-    return model.select("label", "n", *[F.col("positives")[i].alias(f"p{i}") for i in range(k)])
+    return model.select("label", "n", *[F.get(F.col("positives"), F.lit(i)).alias(f"p{i}") for i in range(k)])
 
 
 def add_counts(parts: list[DataFrame], classes: DataFrame, k: int) -> DataFrame:
@@ -95,5 +96,38 @@ class NaiveBayesScorer:
     def scores(self, features: list[Column]) -> list[Column]:
         return [self.score(label, features) for label in self.labels]
 
+    def pattern_winners(self, k: int) -> list[str | None]:
+        """The winning class of every bit pattern z (bit j = feature j above threshold).
+
+        Scores depend on the row only through z, so with 2^k patterns the whole
+        argmax is precomputed here with the same arithmetic and summation order
+        as :meth:`score`; ties go to the first label in byte order.
+        """
+        winners = []
+        for pattern in range(1 << k):
+            best, best_label = None, None
+            for label in self.labels:
+                p = self.params[label]
+                if p is None:
+                    continue
+                prior, log_p, log_q = p
+                total = prior
+                for j in range(k):
+                    total = total + (log_p[j] if pattern >> j & 1 else log_q[j])
+                if best is None or total > best:
+                    best, best_label = total, label
+            winners.append(best_label)
+        return winners
+
     def predict(self, features: list[Column]) -> Column:
-        return first_best(self.scores(features), self.labels)
+        """Predicted class: one array lookup by bit pattern (for up to 16 features),
+        else the argmax over per-class score expressions."""
+        k = len(features)
+        if k > 16:
+            return first_best(self.scores(features), self.labels)
+        pattern = None
+        for j, x in enumerate(features):
+            bit = F.when(x > self.threshold, F.lit(1 << j)).otherwise(F.lit(0))
+            pattern = bit if pattern is None else pattern + bit
+        winners = F.array(*[F.lit(w).cast("string") for w in self.pattern_winners(k)])
+        return F.element_at(winners, (pattern + 1).cast("int"))

@@ -47,7 +47,8 @@ def batch_variance_long(rows: DataFrame, features: list[str]) -> DataFrame:
     wide = rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"),
                                         *[F.var_samp(F.col(c).cast("double")).alias(c) for c in features])
     stacked = F.stack(F.lit(len(features)), *[x for c in features for x in (F.lit(c), F.col(c))])
-    return wide.select("batch_id", "n", stacked.alias("feature", "variance"))
+    return wide.select("batch_id", "n", stacked.alias("feature", "variance")) \
+        .select("batch_id", "feature", "n", "variance")
 
 
 def batch_variance_wide(rows: DataFrame, features: list[str], prefix: str = "var_") -> DataFrame:

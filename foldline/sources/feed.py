@@ -143,6 +143,15 @@ def envelope_rows(decoded: DataFrame) -> DataFrame:
                     F.col("vals")))
 
 
+def _at(vals: Column, i: int) -> Column:
+    """Value ``i`` (0-based) of a record, NULL when the record is shorter.
+
+    Filters may be evaluated in any order, so a plain index could run on a
+    record of the wrong arity before its arity check rejects it.
+    """
+    return F.get(vals, F.lit(i))
+
+
 def _has_null(vals: Column) -> Column:
     return F.exists(vals, lambda v: v.isNull())
 
@@ -152,8 +161,8 @@ def labelled_record_problem(vals: Column, is_record: Column) -> Column:
     return (F.when(~is_record, F.lit("not_record"))
             .when(F.size(vals) != len(LABELLED_FIELDS), F.lit("arity"))
             .when(_has_null(vals), F.lit("null_value"))
-            .when(datetime_from_text(vals[0]).isNull(), F.lit("bad_date"))
-            .when(double_from_text(vals[7]).isNull() | double_from_text(vals[8]).isNull(),
+            .when(datetime_from_text(_at(vals, 0)).isNull(), F.lit("bad_date"))
+            .when(double_from_text(_at(vals, 7)).isNull() | double_from_text(_at(vals, 8)).isNull(),
                   F.lit("bad_number")))
 
 
@@ -162,9 +171,9 @@ def unlabelled_record_problem(vals: Column, is_record: Column) -> Column:
     return (F.when(~is_record, F.lit("not_record"))
             .when(F.size(vals) != len(UNLABELLED_FIELDS), F.lit("arity"))
             .when(_has_null(vals), F.lit("null_value"))
-            .when(bigint_from_text(vals[0]).isNull(), F.lit("bad_id"))
-            .when(datetime_from_text(vals[1]).isNull(), F.lit("bad_date"))
-            .when(double_from_text(vals[5]).isNull() | double_from_text(vals[6]).isNull(),
+            .when(bigint_from_text(_at(vals, 0)).isNull(), F.lit("bad_id"))
+            .when(datetime_from_text(_at(vals, 1)).isNull(), F.lit("bad_date"))
+            .when(double_from_text(_at(vals, 5)).isNull() | double_from_text(_at(vals, 6)).isNull(),
                   F.lit("bad_number")))
 
 
@@ -175,10 +184,10 @@ def bind_labelled(decoded: DataFrame) -> DataFrame:
                           & labelled_record_problem(v, F.col("is_record")).isNull())
     return valid.select(
         "batch_id", "line_no", "pos",
-        datetime_from_text(v[0]).alias("dates"),
-        v[1].alias("category"), v[2].alias("descript"), v[3].alias("day_of_week"),
-        v[4].alias("pd_district"), v[5].alias("resolution"), v[6].alias("address"),
-        double_from_text(v[7]).alias("x"), double_from_text(v[8]).alias("y"),
+        datetime_from_text(_at(v, 0)).alias("dates"),
+        _at(v, 1).alias("category"), _at(v, 2).alias("descript"), _at(v, 3).alias("day_of_week"),
+        _at(v, 4).alias("pd_district"), _at(v, 5).alias("resolution"), _at(v, 6).alias("address"),
+        double_from_text(_at(v, 7)).alias("x"), double_from_text(_at(v, 8)).alias("y"),
     )
 
 
@@ -189,10 +198,10 @@ def bind_unlabelled(decoded: DataFrame) -> DataFrame:
                           & unlabelled_record_problem(v, F.col("is_record")).isNull())
     return valid.select(
         "batch_id", "line_no", "pos",
-        bigint_from_text(v[0]).alias("id"),
-        datetime_from_text(v[1]).alias("dates"),
-        v[2].alias("day_of_week"), v[3].alias("pd_district"), v[4].alias("address"),
-        double_from_text(v[5]).alias("x"), double_from_text(v[6]).alias("y"),
+        bigint_from_text(_at(v, 0)).alias("id"),
+        datetime_from_text(_at(v, 1)).alias("dates"),
+        _at(v, 2).alias("day_of_week"), _at(v, 3).alias("pd_district"), _at(v, 4).alias("address"),
+        double_from_text(_at(v, 5)).alias("x"), double_from_text(_at(v, 6)).alias("y"),
     )
 
 

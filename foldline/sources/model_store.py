@@ -20,6 +20,14 @@ from pyspark.sql import types as T
 from foldline.schemas import MODEL_COMMITS_SCHEMA, MODEL_STORE_SCHEMA
 
 GROUP = ["version", "model", "feature_set"]
+MAX_MODEL_KINDS = 100_000
+
+
+def collect_rows(df: DataFrame) -> list:
+    rows = df.limit(MAX_MODEL_KINDS + 1).collect()
+    if len(rows) > MAX_MODEL_KINDS:
+        raise ValueError("too many model kinds to load")
+    return rows
 
 
 def complete_versions(store: DataFrame, commits: DataFrame, keys: list[str] = GROUP) -> DataFrame:
@@ -91,15 +99,28 @@ class ModelStore:
         self.write_many([(version, model, feature_set, params, rows_seen)])
 
     def write_many(self, versions: list[tuple]) -> None:
-        """Store several (version, model, feature_set, params, rows_seen) as one write."""
-        data = []
+        """Store (version, model, feature_set, params, rows_seen) versions.
+
+        Parameters are bounded by classes (or clusters) per version, so they are
+        built on the driver: one write of all parameter rows, then one write of
+        their commit rows, whose counts are known without reading back.
+        """
+        if not versions:
+            return
+        attempt = uuid.uuid4().hex
+        data, commits = [], []
         for version, model, feature_set, params, rows_seen in versions:
             for label, n, positives, weights, intercept in params:
-                data.append((int(version), model, feature_set, label, n, positives, weights,
-                             intercept, None, rows_seen))
-        schema = T.StructType(list(MODEL_STORE_SCHEMA.fields) + [T.StructField("rows_seen", T.LongType())])
-        df = self.spark.createDataFrame(data, schema).withColumn("saved_at", F.localtimestamp())
-        self.write(df)
+                data.append((int(version), model, feature_set, label, n, positives, weights, intercept,
+                             None, attempt))
+            commits.append((int(version), model, feature_set, len(params),
+                            None if rows_seen is None else int(rows_seen), None, attempt))
+        (self.spark.createDataFrame(data, self.PARAMS_SCHEMA).withColumn("saved_at", F.localtimestamp())
+         .coalesce(1).write.mode("append").partitionBy("model", "feature_set", "version", "attempt")
+         .parquet(self.params_path))
+        (self.spark.createDataFrame(commits, self.COMMITS_SCHEMA).withColumn("committed_at", F.localtimestamp())
+         .coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("model", "feature_set", "version").parquet(self.commits_path))
 
     def _params(self) -> DataFrame:
         return self.spark.read.schema(self.PARAMS_SCHEMA).parquet(self.params_path)
@@ -115,21 +136,40 @@ class ModelStore:
             return self.spark.createDataFrame([], self.PARAMS_SCHEMA)
         return self._params().join(self.commits().select(*GROUP, "attempt"), GROUP + ["attempt"], "left_semi")
 
+    def _attempt_paths(self, commit_rows) -> list[str]:
+        return [os.path.join(self.params_path, f"model={r['model']}", f"feature_set={r['feature_set']}",
+                             f"version={r['version']}", f"attempt={r['attempt']}") for r in commit_rows]
+
     def latest(self, model: str | None = None, feature_set: str | None = None) -> DataFrame:
-        out = latest_complete(self.stored(), self.commits(), GROUP + ["attempt"])
+        """Rows of the newest committed version of each (model, feature_set).
+
+        Only the commit table is listed; the chosen attempts are read by their
+        exact paths, so loading does not scan every stored version.
+        """
+        commits = self.commits()
         if model is not None:
-            out = out.where(F.col("model") == model)
+            commits = commits.where(F.col("model") == model)
         if feature_set is not None:
-            out = out.where(F.col("feature_set") == feature_set)
-        return out
+            commits = commits.where(F.col("feature_set") == feature_set)
+        newest = Window.partitionBy("model", "feature_set").orderBy(F.col("version").desc())
+        chosen = collect_rows(commits.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1))
+        if not chosen:
+            return self.spark.createDataFrame([], MODEL_STORE_SCHEMA)
+        params = (self.spark.read.schema(self.PARAMS_SCHEMA).option("basePath", self.params_path)
+                  .parquet(*self._attempt_paths(chosen)))
+        return params.select(*MODEL_STORE_SCHEMA.fieldNames())
 
     def latest_commit(self, model: str, feature_set: str):
-        """The newest complete commit row of (model, feature_set), or None."""
-        complete = complete_versions(self.stored(), self.commits(), GROUP + ["attempt"])
-        rows = (complete.where((F.col("model") == model) & (F.col("feature_set") == feature_set))
+        """The newest commit row of (model, feature_set), or None."""
+        rows = (self.commits().where((F.col("model") == model) & (F.col("feature_set") == feature_set))
                 .orderBy(F.col("version").desc()).limit(1).collect())
         return rows[0] if rows else None
 
+    def versions(self, model: str, feature_set: str) -> set[int]:
+        rows = (self.commits().where((F.col("model") == model) & (F.col("feature_set") == feature_set))
+                .select("version").distinct().collect())
+        return {int(r[0]) for r in rows}
+
     def _exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
