@@ -138,7 +138,7 @@ def envelope_rows(decoded: DataFrame) -> DataFrame:
     """Members of decoded lines: blank and empty lines give no row."""
     return (decoded.where(F.col("line_kind").isin(OBJECT, NOT_JSON))
             .select("batch_id", "line_no", "pos",
-                    F.col("is_record").alias("ok"),
+                    F.coalesce(F.col("is_record"), F.lit(False)).alias("ok"),
                     F.when(F.col("is_record"), F.size("vals")).cast("int").alias("n_values"),
                     F.col("vals")))
 

@@ -205,13 +205,23 @@ class KMeansTrainer:
         self.applied().update(staged.batch_ids)
 
 
+def train_stream(spark: SparkSession, source: str, book: DataFrame, feature_set: str, learners: list[str],
+                 paths: JobPaths, max_batches: int | None = None,
+                 shards: int = DEFAULT_SHARDS) -> tuple[ModelStore, bool]:
+    """Train ``learners`` from the labelled feed at ``source``; returns the store and
+    whether the source was drained (False when stopped after ``max_batches``)."""
+    store = ModelStore(spark, paths.output)
+    trainer = ClassifierTrainer(spark, store, book, feature_set, learners, shards)
+    drained = run_feed_job(spark, source, paths.checkpoint, paths.staging, trainer.applied, trainer.apply,
+                           max_batches=max_batches)
+    return store, drained
+
+
 def _train(spark, tables_dir, job, feature_set, learners, max_batches=None, paths=None):
     paths = paths or JobPaths.fresh(spark, job)
-    book = read_table(spark, tables_dir, "code_book")
-    store = ModelStore(spark, paths.output)
-    trainer = ClassifierTrainer(spark, store, book, feature_set, learners)
-    drained = run_feed_job(spark, table_path(tables_dir, "train_feed"), paths.checkpoint, paths.staging,
-                           trainer.applied, trainer.apply, max_batches=max_batches)
+    store, drained = train_stream(spark, table_path(tables_dir, "train_feed"),
+                                  read_table(spark, tables_dir, "code_book"), feature_set, learners, paths,
+                                  max_batches)
     return store, paths, drained
 
 
