@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldline.functions.scoring import first_best
+from foldline.functions.scoring import best_name, squared_distance_sql
 from foldline.operators.common import collect_bounded
 
 MAX_CLUSTERS = 100_000
@@ -36,19 +36,12 @@ class Centres:
         rows = collect_bounded(model.select("label", "n", "weights"), MAX_CLUSTERS, "centres")
         return cls.from_model_rows(rows, use_counts)
 
-    def distances(self, features: list[Column]) -> list[Column]:
-        out = []
-        for centre in self.centres:
-            expr = None
-            for x, c in zip(features, centre):
-                d = x.cast("double") - F.lit(c)
-                expr = d * d if expr is None else expr + d * d
-            out.append(expr)
-        return out
-
-    def assign(self, features: list[Column]) -> Column:
+    def distances_sql(self, features: list[str]) -> list[str]:
+        return [squared_distance_sql(features, centre) for centre in self.centres]
+
+    def assign(self, features: list[str]) -> Column:
         """Nearest centre by squared Euclidean distance; ties to the lowest cluster."""
-        return first_best(self.distances(features), self.clusters, highest=False).cast("int")
+        return best_name(self.distances_sql(features), self.clusters, highest=False).cast("int")
 
     def rows(self) -> list[tuple]:
         return [(c, n, list(v)) for c, n, v in zip(self.clusters, self.counts, self.centres)]
@@ -56,7 +49,7 @@ class Centres:
 
 def batch_sums(rows: DataFrame, features: list[str], centres: Centres) -> DataFrame:
     """(cluster, m, s0..sk) of the rows assigned to ``centres``."""
-    assigned = rows.select(centres.assign([F.col(c) for c in features]).alias("cluster"),
+    assigned = rows.select(centres.assign(features).alias("cluster"),
                            *[F.col(c).cast("double").alias(c) for c in features])
     return assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("m"),
                                            *[F.sum(c).alias(f"s{j}") for j, c in enumerate(features)])

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from foldline.functions.scoring import byte_order, first_best
+from foldline.functions.scoring import best_name, byte_order, linear_sql
 from foldline.operators.common import collect_bounded
 
 SGD, PA = "sgd", "passive_aggressive"
@@ -59,18 +59,16 @@ class LinearParams:
         return [(label, [float(v) for v in self.weights[i]], float(self.intercepts[i]))
                 for i, label in enumerate(self.labels)]
 
-    def scores(self, features: list[Column]) -> list[Column]:
-        out = []
-        for i in range(len(self.labels)):
-            expr = None
-            for x, w in zip(features, self.weights[i]):
-                term = x.cast("double") * F.lit(float(w))
-                expr = term if expr is None else expr + term
-            out.append(expr + F.lit(float(self.intercepts[i])))
-        return out
-
-    def predict(self, features: list[Column]) -> Column:
-        return first_best(self.scores(features), self.labels)
+    def scores_sql(self, features: list[str]) -> list[str]:
+        return [linear_sql(features, self.weights[i], self.intercepts[i]) for i in range(len(self.labels))]
+
+    def scores(self, features: list[str]) -> list[Column]:
+        """w.x + b of every class, in label order."""
+        return [F.expr(s) for s in self.scores_sql(features)]
+
+    def predict(self, features: list[str]) -> Column:
+        """Label of the highest w.x + b; ties go to the first label in byte order."""
+        return best_name(self.scores_sql(features), self.labels)
 
 
 def sgd_step(w: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray, t: int,

@@ -40,7 +40,7 @@ def load_scorers(latest: DataFrame, feature_set: str, models: list[str], feature
 
 def predictions_long(df: DataFrame, scorers: dict, features: list[str], keep: list[str]) -> DataFrame:
     """One row per (input row, model) with ``prediction``; no voting between models."""
-    cols = [F.col(c) for c in features]
+    cols = features
     names = sorted(scorers)
     wide = df.select(*keep, *[scorers[n].predict(cols).alias(f"_pred_{i}") for i, n in enumerate(names)])
     stacked = F.stack(F.lit(len(names)), *[x for i, n in enumerate(names)

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldline.functions.scoring import byte_order, first_best
+from foldline.functions.scoring import byte_order, first_best, sql_column, sql_double
 from foldline.operators.common import collect_bounded
 
 MAX_CLASSES = 100_000
@@ -83,18 +83,20 @@ class NaiveBayesScorer:
     def from_model(cls, model: DataFrame, **kw) -> "NaiveBayesScorer":
         return cls(collect_bounded(model.select("label", "n", "positives"), MAX_CLASSES, "model"), **kw)
 
-    def score(self, label: str, features: list[Column]) -> Column:
+    def score_sql(self, label: str, features: list[str]) -> str:
         p = self.params[label]
         if p is None:
-            return F.lit(None).cast("double")
+            return "CAST(NULL AS DOUBLE)"
         prior, log_p, log_q = p
-        expr = F.lit(prior)
+        expr = sql_double(prior)
         for x, a, b in zip(features, log_p, log_q):
-            expr = expr + F.when(x > self.threshold, F.lit(a)).otherwise(F.lit(b))
+            expr = (f"({expr} + CASE WHEN {sql_column(x)} > {sql_double(self.threshold)} "
+                    f"THEN {sql_double(a)} ELSE {sql_double(b)} END)")
         return expr
 
-    def scores(self, features: list[Column]) -> list[Column]:
-        return [self.score(label, features) for label in self.labels]
+    def scores(self, features: list[str]) -> list[Column]:
+        """Joint log-likelihood of every class, in label order (NULL when n = 0)."""
+        return [F.expr(self.score_sql(label, features)) for label in self.labels]
 
     def pattern_winners(self, k: int) -> list[str | None]:
         """The winning class of every bit pattern z (bit j = feature j above threshold).
@@ -119,15 +121,13 @@ class NaiveBayesScorer:
             winners.append(best_label)
         return winners
 
-    def predict(self, features: list[Column]) -> Column:
+    def predict(self, features: list[str]) -> Column:
         """Predicted class: one array lookup by bit pattern (for up to 16 features),
         else the argmax over per-class score expressions."""
         k = len(features)
         if k > 16:
             return first_best(self.scores(features), self.labels)
-        pattern = None
-        for j, x in enumerate(features):
-            bit = F.when(x > self.threshold, F.lit(1 << j)).otherwise(F.lit(0))
-            pattern = bit if pattern is None else pattern + bit
-        winners = F.array(*[F.lit(w).cast("string") for w in self.pattern_winners(k)])
-        return F.element_at(winners, (pattern + 1).cast("int"))
+        bits = " + ".join(f"(CASE WHEN {sql_column(x)} > {sql_double(self.threshold)} THEN {1 << j} ELSE 0 END)"
+                          for j, x in enumerate(features))
+        winners = F.lit(self.pattern_winners(k)).cast("array<string>")
+        return F.element_at(winners, F.expr(f"CAST({bits} AS INT)") + 1)

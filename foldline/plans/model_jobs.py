@@ -57,7 +57,7 @@ def nb_class_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     nb = load_scorers(_latest(spark, tables_dir), "reduced", ["bernoulli_nb"],
                       len(REDUCED_FEATURES))["bernoulli_nb"]
     rows = _usable_queries(spark, tables_dir)
-    return class_scores_long(rows, nb.scores([F.col(c) for c in REDUCED_FEATURES]), nb.labels,
+    return class_scores_long(rows, nb.scores(REDUCED_FEATURES), nb.labels,
                              ["query_id"])
 
 
@@ -66,7 +66,7 @@ def linear_decision_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scorers = load_scorers(_latest(spark, tables_dir), "reduced", ["sgd", "passive_aggressive"],
                            len(REDUCED_FEATURES))
     rows = _usable_queries(spark, tables_dir)
-    cols = [F.col(c) for c in REDUCED_FEATURES]
+    cols = REDUCED_FEATURES
     parts = []
     for name in sorted(scorers):
         p = scorers[name]
@@ -114,7 +114,7 @@ def cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = features.usable_records(read_table(spark, tables_dir, "incident_reports"),
                                    read_table(spark, tables_dir, "code_book"), "full",
                                    require_label=False)
-    assigned = rows.select(centres.assign([F.col(c) for c in FULL_FEATURES]).alias("cluster"),
+    assigned = rows.select(centres.assign(FULL_FEATURES).alias("cluster"),
                            "category", *FULL_FEATURES)
     stats = assigned.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("n"),

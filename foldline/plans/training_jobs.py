@@ -118,7 +118,7 @@ def _nb_holdout(rows: DataFrame, feature_cols: list[str], classes: DataFrame, sp
     model = nb_train(rows.where(F.col("batch_id") < split), feature_cols, classes)
     scorer = NaiveBayesScorer(collect_bounded(model, 100_000, "naive Bayes model"))
     test = rows.where(F.col("batch_id") >= split)
-    return test.select("batch_id", "label", scorer.predict([F.col(c) for c in feature_cols]).alias("prediction"))
+    return test.select("batch_id", "label", scorer.predict(feature_cols).alias("prediction"))
 
 
 def nb_train_then_evaluate(spark: SparkSession, tables_dir: str, split: int = 48) -> DataFrame:

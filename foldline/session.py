@@ -19,7 +19,10 @@ def local_session(cores: int = 8, checkpoint_dir: str | None = None,
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-               .config("spark.driver.memory", "8g"))
+               .config("spark.driver.memory", "8g")
+               # Let the JIT compile large generated methods (multi-class scoring).
+               .config("spark.driver.extraJavaOptions", "-XX:-DontCompileHugeMethods")
+               .config("spark.executor.extraJavaOptions", "-XX:-DontCompileHugeMethods"))
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()

@@ -369,7 +369,7 @@ def stream_score_full_features(spark: SparkSession, tables_dir: str, model: str
 
     def rows(staged: StagedBatches) -> DataFrame:
         usable = unlabelled_rows(staged.all(), book, "full")
-        return usable.select(*keep, scorer.predict([F.col(c) for c in FULL_FEATURES]).alias("category"))
+        return usable.select(*keep, scorer.predict(FULL_FEATURES).alias("category"))
 
     return _sink_job(spark, tables_dir, "stream_score_full_features", "score_feed", schema, rows)
 
@@ -413,7 +413,7 @@ def stream_cluster_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
     def rows(staged: StagedBatches) -> DataFrame:
         usable = unlabelled_rows(staged.all(), book, "full")
         return usable.select("batch_id", "line_no", "pos", "id",
-                             centres.assign([F.col(c) for c in FULL_FEATURES]).alias("cluster"))
+                             centres.assign(FULL_FEATURES).alias("cluster"))
 
     return _sink_job(spark, tables_dir, "stream_cluster_assign", "score_feed", schema, rows)
 
@@ -427,7 +427,7 @@ def stream_cluster_purity(spark: SparkSession, tables_dir: str) -> DataFrame:
     def rows(staged: StagedBatches) -> DataFrame:
         usable = labelled_rows(staged.all(), book, "full")
         assigned = usable.select("batch_id", "label",
-                                 centres.assign([F.col(c) for c in FULL_FEATURES]).alias("cluster"))
+                                 centres.assign(FULL_FEATURES).alias("cluster"))
         return evaluation.purity(assigned, ["batch_id"])
 
     out = _sink_job(spark, tables_dir, "stream_cluster_purity", "train_feed", schema, rows)
@@ -513,7 +513,7 @@ def prequential_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
         for b in staged.batch_ids:
             if sum(v[0] for v in nb.values()) > 0 and counts.get(b):
                 scorer = NaiveBayesScorer([{"label": k, "n": v[0], "positives": v[1]} for k, v in nb.items()])
-                pred = scorer.predict([F.col(c) for c in REDUCED_FEATURES])
+                pred = scorer.predict(REDUCED_FEATURES)
                 stats = rows.where(F.col("batch_id") == b).agg(
                     F.count(F.lit(1)).alias("n"),
                     F.count(F.when(F.col("label") == pred, 1)).alias("c")).collect()[0]

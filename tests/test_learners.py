@@ -29,7 +29,7 @@ def test_naive_bayes_uses_unsmoothed_prior(spark):
     assert (model["c"].n, list(model["c"].positives)) == (0, [0, 0])
     scorer = NaiveBayesScorer(list(model.values()))
     probe = spark.createDataFrame([(0.0, 0.0)], "f0 double, f1 double")
-    cols = [F.col("f0"), F.col("f1")]
+    cols = ["f0", "f1"]
     got = probe.select(scorer.predict(cols).alias("p"), *[s.alias(f"s{i}") for i, s in
                                                           enumerate(scorer.scores(cols))]).collect()[0]
     assert got.p == "a"
@@ -63,7 +63,7 @@ def test_pattern_lookup_equals_score_argmax(spark):
     scorer = NaiveBayesScorer(rows)
     data = spark.createDataFrame([tuple(float(v) for v in rng.integers(-1, 2, 4)) for _ in range(300)],
                                  "a double, b double, c double, d double")
-    cols = [F.col(c) for c in "abcd"]
+    cols = list("abcd")
     out = data.select(scorer.predict(cols).alias("x"), first_best(scorer.scores(cols), scorer.labels).alias("y"))
     assert out.where(~F.col("x").eqNullSafe(F.col("y"))).count() == 0
 
@@ -143,7 +143,7 @@ def test_kmeans_golden_steps(spark):
 
 def test_kmeans_ties_go_to_lowest_cluster(spark):
     centres = Centres([3, 1], [[4.0], [0.0]], [0, 0])
-    out = spark.createDataFrame([(2.0,)], "x double").select(centres.assign([F.col("x")]).alias("c")).collect()
+    out = spark.createDataFrame([(2.0,)], "x double").select(centres.assign(["x"]).alias("c")).collect()
     assert out[0].c == 1
 
 
