@@ -73,25 +73,30 @@ class LinearParams:
 
 def sgd_step(w: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray, t: int,
              alpha: float = 1e-4) -> None:
-    """One row of one-vs-rest hinge-loss SGD with L2, in place; ``t`` is 1-based."""
+    """One row of one-vs-rest hinge-loss SGD with L2, in place; ``t`` is 1-based.
+
+    m = y (w.x + b); w <- w (1 - eta alpha); where m <= 1, w += eta y x and
+    b += eta y, with eta = 1 / (alpha (1000 + t - 1)).
+    """
     eta = 1.0 / (alpha * (1000.0 + t - 1))
     margin = y * (w @ x + b)
     w *= (1.0 - eta * alpha)
-    hit = margin <= 1.0
-    if hit.any():
-        w[hit] += eta * np.outer(y[hit], x)
-        b[hit] += eta * y[hit]
+    coef = np.where(margin <= 1.0, eta * y, 0.0)
+    w += np.outer(coef, x)
+    b += coef
 
 
 def pa_step(w: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray, c: float = 1.0) -> None:
-    """One row of one-vs-rest PA-I, in place; a zero vector is skipped."""
+    """One row of one-vs-rest PA-I, in place; a zero vector is skipped.
+
+    tau = min(C, max(0, 1 - y (w.x + b)) / |x|^2); w += tau y x; b += tau y.
+    """
     norm2 = float(x @ x)
     if norm2 == 0.0:
         return
-    loss = np.maximum(0.0, 1.0 - y * (w @ x + b))
-    tau = np.minimum(c, loss / norm2)
-    w += np.outer(tau * y, x)
-    b += tau * y
+    coef = np.minimum(c, np.maximum(0.0, 1.0 - y * (w @ x + b)) / norm2) * y
+    w += np.outer(coef, x)
+    b += coef
 
 
 PASS_SCHEMA = T.StructType([
@@ -107,31 +112,36 @@ PASS_SCHEMA = T.StructType([
 def _make_pass(starts: dict[str, LinearParams], features: list[str], alpha: float, c: float):
     """Build the per-partition function of a pass for the learners in ``starts``."""
 
+    names = list(starts)
+    labels = starts[names[0]].labels if names else []
+    for p in starts.values():
+        if p.labels != labels:
+            raise ValueError("learners of one pass must share their class list")
+    index = {label: i for i, label in enumerate(labels)}
+    targets = 2.0 * np.eye(len(labels)) - 1.0  # row i: +1 for class i, -1 elsewhere
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         states: dict[int, dict] = {}
         for pdf in batches:
             xs = pdf[features].to_numpy(dtype=float)
             shards = pdf["_shard"].to_numpy()
-            labels = pdf["label"].to_numpy()
-            for x, shard, label in zip(xs, shards, labels):
+            ys = pdf["label"].map(index).to_numpy()
+            for x, shard, yi in zip(xs, shards, ys):
                 st = states.get(shard)
                 if st is None:
-                    st = {"rows": 0, "models": {}}
-                    for name, p in starts.items():
-                        index = {lab: i for i, lab in enumerate(p.labels)}
-                        st["models"][name] = (p.weights.copy(), p.intercepts.copy(), index, p.t)
+                    st = {"rows": 0, "models": {name: (starts[name].weights.copy(), starts[name].intercepts.copy(),
+                                                       starts[name].t) for name in names}}
                     states[shard] = st
                 st["rows"] += 1
-                for name, (w, b, index, t0) in st["models"].items():
-                    y = -np.ones(len(index))
-                    y[index[label]] = 1.0
+                y = targets[int(yi)]
+                for name, (w, b, t0) in st["models"].items():
                     if name == SGD:
                         sgd_step(w, b, x, y, t0 + st["rows"], alpha)
                     else:
                         pa_step(w, b, x, y, c)
         out = []
         for shard, st in states.items():
-            for name, (w, b, index, _) in st["models"].items():
+            for name, (w, b, _) in st["models"].items():
                 for label, i in index.items():
                     out.append((name, int(shard), label, w[i].tolist(), float(b[i]), st["rows"]))
         yield pd.DataFrame(out, columns=PASS_SCHEMA.fieldNames())
@@ -144,6 +154,15 @@ def row_order(columns: list[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in columns]
 
 
+def shard_rows(rows: DataFrame, shards: int, order_columns: list[str]) -> DataFrame:
+    """Assign rows to ``shards`` by a hash of ``order_columns``, co-locate each shard
+    and order it by those columns (one shuffle, reusable for many passes)."""
+    keyed = rows.withColumn("_shard", F.pmod(F.xxhash64(*order_columns), F.lit(shards)).cast("int")
+                            if shards > 1 else F.lit(0))
+    return (keyed.repartition(shards, "_shard")
+            .sortWithinPartitions("_shard", *row_order(order_columns)))
+
+
 def linear_pass(rows: DataFrame, features: list[str], starts: dict[str, LinearParams],
                 shards: int, order_columns: list[str], alpha: float = 1e-4,
                 c: float = 1.0) -> dict[str, LinearParams]:
@@ -154,33 +173,34 @@ def linear_pass(rows: DataFrame, features: list[str], starts: dict[str, LinearPa
     order of those columns. Shard results are averaged by shard size; the SGD
     row counter advances by the number of rows.
     """
-    keyed = rows.withColumn("_shard", F.pmod(F.xxhash64(*order_columns), F.lit(shards)).cast("int")
-                            if shards > 1 else F.lit(0))
-    ordered = (keyed.repartition(shards, "_shard")
-               .sortWithinPartitions("_shard", *row_order(order_columns)))
-    passed = ordered.select("_shard", "label", *features).mapInPandas(
+    return sharded_pass(shard_rows(rows, shards, order_columns), features, starts, shards, alpha, c)
+
+
+def sharded_pass(sharded: DataFrame, features: list[str], starts: dict[str, LinearParams],
+                 shards: int, alpha: float = 1e-4, c: float = 1.0) -> dict[str, LinearParams]:
+    """One pass over rows already laid out by :func:`shard_rows` (a filter of such a
+    layout keeps it): a single stage, then shard results averaged by shard size."""
+    passed = sharded.select("_shard", "label", *features).mapInPandas(
         _make_pass(starts, features, alpha, c), PASS_SCHEMA)
-    k = len(features)
-    mixed = (passed.groupBy("learner", "label")
-             .agg(F.sum("rows").alias("rows"),
-                  *[(F.sum(F.col("weights")[j] * F.col("rows")) / F.sum("rows")).alias(f"w{j}")
-                    for j in range(k)],
-                  (F.sum(F.col("intercept") * F.col("rows")) / F.sum("rows")).alias("b")))
-    collected = collect_bounded(mixed, MAX_CLASSES * max(1, len(starts)), "linear model")
+    limit = MAX_CLASSES * max(1, len(starts)) * max(1, shards)
+    shard_rows = collect_bounded(passed, limit, "shard results")
     out = {}
     for name, p in starts.items():
-        mine = [r for r in collected if r["learner"] == name]
+        mine = [r for r in shard_rows if r["learner"] == name]
         if not mine:
             out[name] = p
             continue
         index = {label: i for i, label in enumerate(p.labels)}
-        w = p.weights.copy()
-        b = p.intercepts.copy()
-        n_rows = 0
+        w = np.zeros_like(p.weights)
+        b = np.zeros_like(p.intercepts)
+        sizes = {}
         for r in mine:
             i = index[r["label"]]
-            w[i] = [r[f"w{j}"] for j in range(k)]
-            b[i] = r["b"]
-            n_rows = int(r["rows"])
+            w[i] += np.asarray(r["weights"], dtype=float) * r["rows"]
+            b[i] += r["intercept"] * r["rows"]
+            sizes[r["shard"]] = int(r["rows"])
+        n_rows = sum(sizes.values())
+        w /= n_rows
+        b /= n_rows
         out[name] = LinearParams(p.labels, w, b, p.t + n_rows)
     return out

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from foldline.operators.common import collect_bounded
 from foldline.operators.kmeans import Centres, kmeans_step
-from foldline.operators.linear import LinearParams, linear_pass
+from foldline.operators.linear import LinearParams, linear_pass, shard_rows, sharded_pass
 
 MAX_BATCHES = 10_000_000
 
@@ -25,9 +25,16 @@ MAX_BATCHES = 10_000_000
 class BatchTable:
     """Rows written once, partitioned by batch_id, read back one batch at a time."""
 
-    def __init__(self, spark: SparkSession, rows: DataFrame, path: str):
+    def __init__(self, spark: SparkSession, rows: DataFrame, path: str,
+                 shards: int | None = None, order_columns: list[str] | None = None):
+        """With ``shards``, rows are stored sharded and ordered for sequential passes:
+        each batch's files then hold one shard each, in visit order, so a pass over
+        a batch needs no shuffle."""
         self.spark = spark
         self.path = path
+        self.shards = shards
+        if shards:
+            rows = shard_rows(rows, shards, order_columns)
         rows.write.partitionBy("batch_id").parquet(path)
         self.table = spark.read.parquet(path)
 
@@ -48,7 +55,10 @@ def train_linear_batches(batches: BatchTable, batch_ids: list[int], features: li
     """Apply the batches in ascending order, one sharded pass per batch."""
     params = dict(starts)
     for b in sorted(batch_ids):
-        params = linear_pass(batches.batch(b), features, params, shards, order_columns)
+        if batches.shards == shards:
+            params = sharded_pass(batches.batch(b), features, params, shards)
+        else:
+            params = linear_pass(batches.batch(b), features, params, shards, order_columns)
     return params
 
 

@@ -164,7 +164,7 @@ def feature_set_report(spark: SparkSession, tables_dir: str, split: int = 48,
         rows = features.usable_records(read_table(spark, tables_dir, "incident_reports"), book, feature_set)
         table = BatchTable(spark, rows.select("batch_id", "label", *cols, *[c for c in RECORD_ORDER
                                                                           if c not in cols]),
-                           scratch(base, feature_set))
+                           scratch(base, feature_set), shards, RECORD_ORDER)
         train_ids = [b for b in table.batch_ids() if b < split]
         starts = {SGD: LinearParams.zeros(labels, len(cols)), PA: LinearParams.zeros(labels, len(cols))}
         linear = train_linear_batches(table, train_ids, cols, starts, shards, RECORD_ORDER)
@@ -198,7 +198,7 @@ def sgd_sharded_train(spark: SparkSession, tables_dir: str, shards: int = DEFAUL
     cols = REDUCED_FEATURES if feature_set == "reduced" else FULL_FEATURES
     rows = feed_training_rows(spark, tables_dir, feature_set).select("batch_id", "line_no", "pos",
                                                                      "label", *cols)
-    table = BatchTable(spark, rows, scratch(run_dir(spark, "sgd_sharded_train"), "rows"))
+    table = BatchTable(spark, rows, scratch(run_dir(spark, "sgd_sharded_train"), "rows"), shards, FEED_ORDER)
     start = {SGD: LinearParams.zeros(_labels_list(book), len(cols))}
     out = train_linear_batches(table, table.batch_ids(), cols, start, shards, FEED_ORDER)[SGD]
     return spark.createDataFrame(out.rows(), "label string, weights array<double>, intercept double")
