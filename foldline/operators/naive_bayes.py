@@ -56,6 +56,13 @@ def nb_train(rows: DataFrame, features: list[str], classes: DataFrame,
     return add_counts(parts, classes, k)
 
 
+def bit_pattern(features: list[str], threshold: float = 0.0) -> Column:
+    """INT whose bit j is set when feature j is above ``threshold``."""
+    bits = " + ".join(f"(CASE WHEN {sql_column(x)} > {sql_double(threshold)} THEN {1 << j} ELSE 0 END)"
+                      for j, x in enumerate(features))
+    return F.expr(f"CAST({bits} AS INT)")
+
+
 class NaiveBayesScorer:
     """Joint log-likelihood of each class as column expressions.
 
@@ -127,7 +134,5 @@ class NaiveBayesScorer:
         k = len(features)
         if k > 16:
             return first_best(self.scores(features), self.labels)
-        bits = " + ".join(f"(CASE WHEN {sql_column(x)} > {sql_double(self.threshold)} THEN {1 << j} ELSE 0 END)"
-                          for j, x in enumerate(features))
         winners = F.lit(self.pattern_winners(k)).cast("array<string>")
-        return F.element_at(winners, F.expr(f"CAST({bits} AS INT)") + 1)
+        return F.element_at(winners, bit_pattern(features, self.threshold) + 1)

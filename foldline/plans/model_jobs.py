@@ -114,15 +114,19 @@ def cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = features.usable_records(read_table(spark, tables_dir, "incident_reports"),
                                    read_table(spark, tables_dir, "code_book"), "full",
                                    require_label=False)
-    assigned = rows.select(centres.assign(FULL_FEATURES).alias("cluster"),
-                           "category", *FULL_FEATURES)
-    stats = assigned.groupBy("cluster").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.array(*[F.avg(F.col(c).cast("double")) for c in FULL_FEATURES]).alias("mean"))
-    tops = (assigned.where(F.col("category").isNotNull())
-            .groupBy("cluster", "category").agg(F.count(F.lit(1)).alias("_c")))
+    assigned = rows.select(centres.assign(FULL_FEATURES).alias("cluster"), "category",
+                           *[F.col(c).cast("double").alias(c) for c in FULL_FEATURES])
+    # One scan: counts and feature sums per (cluster, category), a table of
+    # clusters x categories rows, from which sizes, means and the top category follow.
+    cells = assigned.groupBy("cluster", "category").agg(
+        F.count(F.lit(1)).alias("_c"), *[F.sum(c).alias(f"_s{j}") for j, c in enumerate(FULL_FEATURES)])
+    stats = cells.groupBy("cluster").agg(
+        F.sum("_c").alias("n"), *[F.sum(f"_s{j}").alias(f"_t{j}") for j in range(len(FULL_FEATURES))])
+    stats = stats.select("cluster", "n", F.array(*[F.col(f"_t{j}") / F.col("n")
+                                                   for j in range(len(FULL_FEATURES))]).alias("mean"))
     best = Window.partitionBy("cluster").orderBy(F.col("_c").desc(), F.col("category").asc())
-    tops = tops.withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1)
+    tops = (cells.where(F.col("category").isNotNull()).select("cluster", "category", "_c")
+            .withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1))
     return stats.join(tops, "cluster", "left").select(
         "cluster", "n", "mean", F.col("category").alias("top_category"),
         (F.col("_c") / F.col("n")).alias("top_share"))

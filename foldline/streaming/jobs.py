@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from foldline.operators import evaluation, features
-from foldline.operators.common import collect_bounded
+from foldline.operators.common import bounded_broadcast, collect_bounded
 from foldline.operators.encoding import attach_code, feature_dictionary, fit_dictionaries
 from foldline.operators.kmeans import Centres, kmeans_step
 from foldline.operators.linear import PA, SGD, LinearParams, shard_rows, sharded_pass
 from foldline.operators.models import load_scorers, predictions_long
-from foldline.operators.naive_bayes import NaiveBayesScorer, class_counts
+from foldline.operators.naive_bayes import NaiveBayesScorer, bit_pattern, class_counts
 from foldline.operators.profiling import batch_variance_wide
 from foldline.runtime import run_dir
 from foldline.schemas import CLASSIFIERS, FULL_FEATURES, PROFILE_FEATURES, REDUCED_FEATURES
@@ -511,21 +511,23 @@ def prequential_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     def apply(staged: StagedBatches) -> None:
         nb, _, seen = trainer.state()
         nb = {k: [v[0], list(v[1])] for k, v in nb.items()}
-        rows = labelled_rows(staged.all(), book, "reduced").select("batch_id", "label", *REDUCED_FEATURES)
-        counts = trainer.batch_counts(rows)
-        metrics, versions, scored = [], [], []
+        rows = labelled_rows(staged.all(), book, "reduced").select(
+            "batch_id", "label", bit_pattern(REDUCED_FEATURES).alias("_z"))
+        counts = trainer.batch_counts(labelled_rows(staged.all(), book, "reduced")
+                                      .select("batch_id", "label", *REDUCED_FEATURES))
+        winners, versions = [], []
         for b in staged.batch_ids:
             if sum(v[0] for v in nb.values()) > 0 and counts.get(b):
                 scorer = NaiveBayesScorer([{"label": k, "n": v[0], "positives": v[1]} for k, v in nb.items()])
-                pred = scorer.predict(REDUCED_FEATURES)
-                stats = rows.where(F.col("batch_id") == b).agg(
-                    F.count(F.lit(1)).alias("n"),
-                    F.count(F.when(F.col("label") == pred, 1)).alias("c")).collect()[0]
-                metrics.append((b, int(stats["n"]), int(stats["c"]), stats["c"] / stats["n"]))
-            scored.append(b)
+                winners.append((b, scorer.pattern_winners(len(REDUCED_FEATURES))))
             seen += add_counts(nb, counts.get(b, []))
             versions += trainer.versions(b, nb, {}, seen)
-        sink.write(spark.createDataFrame(metrics, sink.schema), scored)
+        # The model before each batch, as data: one row of 2^k winners per batch,
+        # joined on batch_id, so all batches are scored in one job.
+        table = spark.createDataFrame(winners, "batch_id long, _winners array<string>")
+        preds = rows.join(bounded_broadcast(table), "batch_id").select(
+            "batch_id", "label", F.element_at("_winners", F.col("_z") + 1).alias("prediction"))
+        sink.write(evaluation.batch_accuracy(preds, ["batch_id"]), staged.batch_ids)
         store.write_many(versions)
         trainer._memory = (nb, {}, seen)
         trainer.applied().update(staged.batch_ids)
