@@ -1,16 +1,17 @@
 """Versioned model storage with commit records.
 
-Parameters are stored one row per class (or cluster) in a Parquet table
-partitioned by model, feature_set, version and attempt; a commit table holds
-one row per complete version naming the attempt it commits and its row
-count. A version is visible only through its commit row, which is written
-after all of its parameter rows, so readers never see a partial or mixed
-version, and rewriting a version writes a new attempt and replaces the commit.
+Parameters are stored one row per class (or cluster), tagged with the attempt
+(store write) that produced them; an append-only commit log names, for every
+version, the attempt it commits and its row count. A version is visible only
+through its commit, which is written after all of its parameter rows, so
+readers never see a partial or mixed version, and rewriting a version adds a
+newer commit that replaces the old one.
 """
 
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -59,10 +60,19 @@ def version_listing(store: DataFrame, commits: DataFrame) -> DataFrame:
 
 
 class ModelStore:
-    """A model store rooted at ``root`` (a shared, durable folder)."""
+    """A model store rooted at ``root`` (a shared, durable folder).
+
+    ``params`` holds parameter rows partitioned by model and feature_set, each
+    tagged with the attempt (one store write) that produced it. ``commits`` is
+    an append-only log of (version, model, feature_set, attempt, n_rows,
+    rows_seen, seq) rows written after their parameters; the newest commit of a
+    version names its attempt. Readers only follow commits, so a version is
+    visible whole or not at all, and rewriting a version replaces it.
+    """
 
     PARAMS_SCHEMA = T.StructType(list(MODEL_STORE_SCHEMA.fields) + [T.StructField("attempt", T.StringType())])
-    COMMITS_SCHEMA = T.StructType(list(MODEL_COMMITS_SCHEMA.fields) + [T.StructField("attempt", T.StringType())])
+    COMMITS_SCHEMA = T.StructType(list(MODEL_COMMITS_SCHEMA.fields) + [T.StructField("attempt", T.StringType()),
+                                                                        T.StructField("seq", T.LongType())])
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -78,20 +88,19 @@ class ModelStore:
         """
         attempt = uuid.uuid4().hex
         cols = [f.name for f in MODEL_STORE_SCHEMA.fields]
-        params = rows.select(*cols).withColumn("attempt", F.lit(attempt))
-        (params.write.mode("append").partitionBy("model", "feature_set", "version", "attempt")
-         .parquet(self.params_path))
+        (rows.select(*cols).withColumn("attempt", F.lit(attempt))
+         .write.mode("append").partitionBy("model", "feature_set").parquet(self.params_path))
         written = self._params().where(F.col("attempt") == attempt)
         seen = (rows.groupBy(*GROUP).agg(F.max("rows_seen").alias("rows_seen"))
                 if "rows_seen" in rows.columns else
                 rows.select(*GROUP).distinct().withColumn("rows_seen", F.lit(None).cast("long")))
         commits = (written.groupBy(*GROUP, "attempt").agg(F.count(F.lit(1)).cast("int").alias("n_rows"))
                    .join(seen, GROUP, "left")
-                   .withColumn("committed_at", F.localtimestamp()))
-        (commits.select(*[f.name for f in self.COMMITS_SCHEMA.fields])
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("model", "feature_set", "version").parquet(self.commits_path))
-        return self.commits().where(F.col("attempt") == attempt).select(*GROUP, "n_rows")
+                   .withColumn("committed_at", F.localtimestamp())
+                   .withColumn("seq", F.lit(time.time_ns())))
+        commits.select(*self.COMMITS_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(self.commits_path)
+        return (self._commit_log().where(F.col("attempt") == attempt)
+                .select(*GROUP, "n_rows"))
 
     def write_params(self, version: int, model: str, feature_set: str, params: list[tuple],
                      rows_seen: int | None) -> None:
@@ -102,49 +111,52 @@ class ModelStore:
         """Store (version, model, feature_set, params, rows_seen) versions.
 
         Parameters are bounded by classes (or clusters) per version, so they are
-        built on the driver: one write of all parameter rows, then one write of
+        built on the driver: one write of all parameter rows, then one append of
         their commit rows, whose counts are known without reading back.
         """
         if not versions:
             return
         attempt = uuid.uuid4().hex
+        seq = time.time_ns()
         data, commits = [], []
         for version, model, feature_set, params, rows_seen in versions:
             for label, n, positives, weights, intercept in params:
                 data.append((int(version), model, feature_set, label, n, positives, weights, intercept,
                              None, attempt))
             commits.append((int(version), model, feature_set, len(params),
-                            None if rows_seen is None else int(rows_seen), None, attempt))
+                            None if rows_seen is None else int(rows_seen), None, attempt, seq))
         (self.spark.createDataFrame(data, self.PARAMS_SCHEMA).withColumn("saved_at", F.localtimestamp())
-         .coalesce(1).write.mode("append").partitionBy("model", "feature_set", "version", "attempt")
-         .parquet(self.params_path))
+         .coalesce(1).write.mode("append").partitionBy("model", "feature_set").parquet(self.params_path))
         (self.spark.createDataFrame(commits, self.COMMITS_SCHEMA).withColumn("committed_at", F.localtimestamp())
-         .coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("model", "feature_set", "version").parquet(self.commits_path))
+         .coalesce(1).write.mode("append").parquet(self.commits_path))
 
     def _params(self) -> DataFrame:
         return self.spark.read.schema(self.PARAMS_SCHEMA).parquet(self.params_path)
 
-    def commits(self) -> DataFrame:
+    def _commit_log(self) -> DataFrame:
         if not self._exists(self.commits_path):
             return self.spark.createDataFrame([], self.COMMITS_SCHEMA)
         return self.spark.read.schema(self.COMMITS_SCHEMA).parquet(self.commits_path)
 
+    def commits(self) -> DataFrame:
+        """The newest commit of every stored version."""
+        newest = Window.partitionBy(*GROUP).orderBy(F.col("seq").desc())
+        return (self._commit_log().withColumn("_r", F.row_number().over(newest))
+                .where(F.col("_r") == 1).drop("_r"))
+
     def stored(self) -> DataFrame:
         """Rows of committed attempts only."""
         if not self._exists(self.params_path):
             return self.spark.createDataFrame([], self.PARAMS_SCHEMA)
-        return self._params().join(self.commits().select(*GROUP, "attempt"), GROUP + ["attempt"], "left_semi")
-
-    def _attempt_paths(self, commit_rows) -> list[str]:
-        return [os.path.join(self.params_path, f"model={r['model']}", f"feature_set={r['feature_set']}",
-                             f"version={r['version']}", f"attempt={r['attempt']}") for r in commit_rows]
+        return self._params().join(F.broadcast(self.commits().select(*GROUP, "attempt")),
+                                   GROUP + ["attempt"], "left_semi")
 
     def latest(self, model: str | None = None, feature_set: str | None = None) -> DataFrame:
         """Rows of the newest committed version of each (model, feature_set).
 
-        Only the commit table is listed; the chosen attempts are read by their
-        exact paths, so loading does not scan every stored version.
+        Only the commit log is scanned to choose; the parameters are then read
+        with partition pruning on model and feature_set and a pushed-down filter
+        on version and attempt.
         """
         commits = self.commits()
         if model is not None:
@@ -152,12 +164,15 @@ class ModelStore:
         if feature_set is not None:
             commits = commits.where(F.col("feature_set") == feature_set)
         newest = Window.partitionBy("model", "feature_set").orderBy(F.col("version").desc())
-        chosen = collect_rows(commits.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1))
+        chosen = collect_rows(commits.withColumn("_v", F.row_number().over(newest)).where(F.col("_v") == 1))
         if not chosen:
             return self.spark.createDataFrame([], MODEL_STORE_SCHEMA)
-        params = (self.spark.read.schema(self.PARAMS_SCHEMA).option("basePath", self.params_path)
-                  .parquet(*self._attempt_paths(chosen)))
-        return params.select(*MODEL_STORE_SCHEMA.fieldNames())
+        cond = None
+        for r in chosen:
+            one = ((F.col("model") == r["model"]) & (F.col("feature_set") == r["feature_set"])
+                   & (F.col("version") == r["version"]) & (F.col("attempt") == r["attempt"]))
+            cond = one if cond is None else cond | one
+        return self._params().where(cond).select(*MODEL_STORE_SCHEMA.fieldNames())
 
     def latest_commit(self, model: str, feature_set: str):
         """The newest commit row of (model, feature_set), or None."""
@@ -166,7 +181,7 @@ class ModelStore:
         return rows[0] if rows else None
 
     def versions(self, model: str, feature_set: str) -> set[int]:
-        rows = (self.commits().where((F.col("model") == model) & (F.col("feature_set") == feature_set))
+        rows = (self._commit_log().where((F.col("model") == model) & (F.col("feature_set") == feature_set))
                 .select("version").distinct().collect())
         return {int(r[0]) for r in rows}
 

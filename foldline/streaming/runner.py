@@ -14,11 +14,12 @@ from __future__ import annotations
 
 import glob as globmod
 import os
+import time
 import uuid
 from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,14 +47,17 @@ def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1
 
 
 class BatchSink:
-    """Output table partitioned by batch_id with a ledger of committed batch ids.
+    """Output table with a ledger of committed batch ids.
 
-    Writing a batch replaces its partition (dynamic partition overwrite), then
-    appends its commit row, so a replayed batch replaces its rows instead of
-    adding to them, and readers only see committed batches.
+    Every write appends its rows tagged with a new attempt id, then appends one
+    ledger row per batch naming that attempt. Readers keep, for each batch, the
+    rows of its newest attempt, so a replayed batch replaces its rows instead of
+    adding to them, and rows of an attempt that never committed stay invisible.
     """
 
     LEDGER = T.StructType([T.StructField("batch_id", T.LongType()),
+                           T.StructField("_attempt", T.StringType()),
+                           T.StructField("seq", T.LongType()),
                            T.StructField("committed_at", T.TimestampNTZType())])
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
@@ -61,6 +65,7 @@ class BatchSink:
         self.data_path = os.path.join(root, "data")
         self.ledger_path = os.path.join(root, "ledger")
         self.schema = schema
+        self.stored_schema = T.StructType(list(schema.fields) + [T.StructField("_attempt", T.StringType())])
 
     def applied(self) -> set[int]:
         if not _exists(self.spark, self.ledger_path):
@@ -72,22 +77,30 @@ class BatchSink:
     def write(self, rows: DataFrame, batch_ids: list[int]) -> None:
         if not batch_ids:
             return
-        (rows.select(*self.schema.fieldNames()).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.data_path))
-        self.commit(batch_ids)
-
-    def commit(self, batch_ids: list[int]) -> None:
-        (self.spark.createDataFrame([(int(b),) for b in batch_ids], "batch_id long")
+        attempt = uuid.uuid4().hex
+        (rows.select(*self.schema.fieldNames()).withColumn("_attempt", F.lit(attempt))
+         .write.mode("append").parquet(self.data_path))
+        self.commit(batch_ids, attempt)
+
+    def commit(self, batch_ids: list[int], attempt: str) -> None:
+        seq = time.time_ns()
+        (self.spark.createDataFrame([(int(b), attempt, seq) for b in batch_ids],
+                                    "batch_id long, _attempt string, seq long")
          .withColumn("committed_at", F.localtimestamp())
          .coalesce(1).write.mode("append").parquet(self.ledger_path))
 
     def read(self) -> DataFrame:
+        if not _exists(self.spark, self.ledger_path):
+            return self.spark.createDataFrame([], self.schema)
+        ledger = self.spark.read.schema(self.LEDGER).parquet(self.ledger_path)
+        newest = Window.partitionBy("batch_id").orderBy(F.col("seq").desc())
+        current = (ledger.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1)
+                   .select("batch_id", "_attempt"))
         if not _exists(self.spark, self.data_path):
             return self.spark.createDataFrame([], self.schema)
-        data = self.spark.read.schema(self.schema).parquet(self.data_path)
-        ledger = self.spark.read.schema(self.LEDGER).parquet(self.ledger_path).select("batch_id")
-        return data.join(F.broadcast(ledger.distinct()), "batch_id", "left_semi") \
-            .select(*self.schema.fieldNames())
+        data = self.spark.read.schema(self.stored_schema).parquet(self.data_path)
+        return (data.join(F.broadcast(current), ["batch_id", "_attempt"], "left_semi")
+                .select(*self.schema.fieldNames()))
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
