@@ -52,6 +52,16 @@ def score_query_table(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("query_id", "model", F.col("prediction").alias("category"))
 
 
+def score_query_table_full(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The category predicted for every unlabelled record usable with the full
+    features (dates, coordinates not NaN, exact codes) by each of the three latest
+    stored full-feature classifiers."""
+    scorers = load_scorers(_latest(spark, tables_dir), "full", CLASSIFIERS, len(FULL_FEATURES))
+    rows = _usable_queries(spark, tables_dir, "full")
+    return predictions_long(rows, scorers, FULL_FEATURES, ["query_id"]) \
+        .select("query_id", "model", F.col("prediction").alias("category"))
+
+
 def nb_class_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Naive Bayes joint log-likelihood of every class for every usable record."""
     nb = load_scorers(_latest(spark, tables_dir), "reduced", ["bernoulli_nb"],

@@ -176,34 +176,37 @@ def add_counts(nb: dict, counts) -> int:
 
 
 class KMeansTrainer:
-    """Mini-batch k-means over the full features, one step per feed batch."""
+    """Mini-batch k-means over one feature set, one step per feed batch."""
 
-    def __init__(self, spark: SparkSession, store: ModelStore, book: DataFrame, seeds: Centres):
+    def __init__(self, spark: SparkSession, store: ModelStore, book: DataFrame, seeds: Centres,
+                 feature_set: str = "full"):
         self.spark, self.store, self.book, self.seeds = spark, store, book, seeds
+        self.feature_set = feature_set
+        self.cols = _cols(feature_set)
         self._applied: set[int] | None = None
         self._memory = None
 
     def applied(self) -> set[int]:
         if self._applied is None:
-            self._applied = self.store.versions("kmeans", "full")
+            self._applied = self.store.versions("kmeans", self.feature_set)
         return self._applied
 
     def apply(self, staged: StagedBatches) -> None:
         if self._memory is None:
-            latest = collect_bounded(self.store.latest("kmeans", "full"), 100_000, "centres")
-            c = self.store.latest_commit("kmeans", "full")
+            latest = collect_bounded(self.store.latest("kmeans", self.feature_set), 100_000, "centres")
+            c = self.store.latest_commit("kmeans", self.feature_set)
             self._memory = (Centres.from_model_rows(latest) if latest else self.seeds,
                             int(c["rows_seen"] or 0) if c is not None else 0)
         centres, seen = self._memory
-        rows = labelled_rows(staged.all(), self.book, "full", require_label=False) \
-            .select("batch_id", *FULL_FEATURES)
+        rows = labelled_rows(staged.all(), self.book, self.feature_set, require_label=False) \
+            .select("batch_id", *self.cols)
         versions = []
         for b in staged.batch_ids:
             before = sum(centres.counts)
-            centres = kmeans_step(rows.where(F.col("batch_id") == b), FULL_FEATURES, centres)
+            centres = kmeans_step(rows.where(F.col("batch_id") == b), self.cols, centres)
             seen += sum(centres.counts) - before
-            versions.append((b, "kmeans", "full", [(str(c), n, None, v, None) for c, n, v in centres.rows()],
-                             seen))
+            versions.append((b, "kmeans", self.feature_set,
+                             [(str(c), n, None, v, None) for c, n, v in centres.rows()], seen))
         self.store.write_many(versions)
         self._memory = (centres, seen)
         self.applied().update(staged.batch_ids)
@@ -288,24 +291,34 @@ def restart_train_stream(spark: SparkSession, tables_dir: str, stop_every: int =
             return _nb_result(store, "reduced")
 
 
-def _seeds(spark: SparkSession, tables_dir: str) -> Centres:
+def _seeds(spark: SparkSession, tables_dir: str, feature_set: str = "full") -> Centres:
     store = read_table(spark, tables_dir, "model_store")
-    rows = collect_bounded(store.where((F.col("model") == "kmeans") & (F.col("feature_set") == "full")
+    rows = collect_bounded(store.where((F.col("model") == "kmeans") & (F.col("feature_set") == feature_set)
                                        & (F.col("version") == 0)), 100_000, "seed centres")
     return Centres.from_model_rows(rows, use_counts=False)
 
 
-def stream_train_kmeans_full(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mini-batch k-means over the full features from the stored seed centres,
-    committed after every feed batch."""
-    paths = JobPaths.fresh(spark, "stream_train_kmeans_full")
+def _train_kmeans(spark: SparkSession, tables_dir: str, job: str, feature_set: str) -> DataFrame:
+    paths = JobPaths.fresh(spark, job)
     store = ModelStore(spark, paths.output)
     trainer = KMeansTrainer(spark, store, read_table(spark, tables_dir, "code_book"),
-                            _seeds(spark, tables_dir))
+                            _seeds(spark, tables_dir, feature_set), feature_set)
     run_feed_job(spark, table_path(tables_dir, "train_feed"), paths.checkpoint, paths.staging,
                  trainer.applied, trainer.apply)
-    return store.latest("kmeans", "full").select(F.col("label").cast("int").alias("cluster"), "n",
-                                                 F.col("weights").alias("centre"))
+    return store.latest("kmeans", feature_set).select(F.col("label").cast("int").alias("cluster"), "n",
+                                                      F.col("weights").alias("centre"))
+
+
+def stream_train_kmeans_full(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mini-batch k-means over the full features from the stored seed centres,
+    committed after every feed batch."""
+    return _train_kmeans(spark, tables_dir, "stream_train_kmeans_full", "full")
+
+
+def stream_train_kmeans_reduced(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mini-batch k-means over the reduced features from the stored reduced-feature
+    seed centres, committed after every feed batch."""
+    return _train_kmeans(spark, tables_dir, "stream_train_kmeans_reduced", "reduced")
 
 
 # ---------------------------------------------------------------- output streams
