@@ -154,6 +154,19 @@ def row_order(columns: list[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in columns]
 
 
+ROWS_PER_SHARD = 500_000
+MAX_SHARDS = 100_000
+COLLECT_SHARDS = 64
+
+
+def shard_count(batch_rows: int, min_shards: int, rows_per_shard: int = ROWS_PER_SHARD) -> int:
+    """Shards for a batch: at least ``min_shards``, more as the batch grows, so that
+    no shard holds much more than ``rows_per_shard`` rows and a large batch runs on
+    many executors at once."""
+    need = -(-max(0, int(batch_rows)) // max(1, rows_per_shard))
+    return int(min(MAX_SHARDS, max(min_shards, need, 1)))
+
+
 def shard_rows(rows: DataFrame, shards: int, order_columns: list[str]) -> DataFrame:
     """Assign rows to ``shards`` by a hash of ``order_columns``, co-locate each shard
     and order it by those columns (one shuffle, reusable for many passes)."""
@@ -182,7 +195,18 @@ def sharded_pass(sharded: DataFrame, features: list[str], starts: dict[str, Line
     layout keeps it): a single stage, then shard results averaged by shard size."""
     passed = sharded.select("_shard", "label", *features).mapInPandas(
         _make_pass(starts, features, alpha, c), PASS_SCHEMA)
-    limit = MAX_CLASSES * max(1, len(starts)) * max(1, shards)
+    if shards > COLLECT_SHARDS:
+        # Many shards: sum the size-weighted parameters on the cluster first.
+        passed = (passed.groupBy("learner", "label")
+                  .agg(F.sum("rows").alias("rows"),
+                       F.lit(0).alias("shard"),
+                       F.sum(F.col("intercept") * F.col("rows")).alias("intercept"),
+                       F.array(*[F.sum(F.col("weights")[j] * F.col("rows"))
+                                 for j in range(len(features))]).alias("weights"))
+                  .select("learner", "shard", "label",
+                          F.transform("weights", lambda v: v / F.col("rows")).alias("weights"),
+                          (F.col("intercept") / F.col("rows")).alias("intercept"), "rows"))
+    limit = MAX_CLASSES * max(1, len(starts)) * max(1, min(shards, COLLECT_SHARDS))
     shard_rows = collect_bounded(passed, limit, "shard results")
     out = {}
     for name, p in starts.items():

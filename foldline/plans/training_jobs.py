@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from foldline.operators import encoding, evaluation, features
 from foldline.operators.common import collect_bounded
 from foldline.operators.kmeans import Centres, seed_centres
-from foldline.operators.linear import PA, SGD, LinearParams, linear_pass
+from foldline.operators.linear import PA, SGD, LinearParams, linear_pass, shard_count
 from foldline.operators.models import predictions_long
 from foldline.operators.naive_bayes import NaiveBayesScorer, nb_train
 from foldline.operators.profiling import variance_selection
@@ -27,6 +27,12 @@ FEED_ORDER = ["batch_id", "line_no", "pos"]
 DEFAULT_SHARDS = 8
 
 
+def _largest_batch(rows: DataFrame) -> int:
+    """Rows of the largest batch (one small aggregation)."""
+    row = rows.groupBy("batch_id").count().agg(F.max("count")).collect()[0][0]
+    return int(row or 0)
+
+
 def class_labels(dictionaries: DataFrame) -> DataFrame:
     return encoding.feature_dictionary(dictionaries, "category").select(F.col("value").alias("label"))
 
@@ -162,12 +168,13 @@ def feature_set_report(spark: SparkSession, tables_dir: str, split: int = 48,
     results = []
     for feature_set, cols in [("reduced", REDUCED_FEATURES), ("full", FULL_FEATURES)]:
         rows = features.usable_records(read_table(spark, tables_dir, "incident_reports"), book, feature_set)
+        n = _largest_batch(rows.where(F.col("batch_id") < split))
         table = BatchTable(spark, rows.select("batch_id", "label", *cols, *[c for c in RECORD_ORDER
                                                                           if c not in cols]),
-                           scratch(base, feature_set), shards, RECORD_ORDER)
+                           scratch(base, feature_set), shard_count(n, shards), RECORD_ORDER)
         train_ids = [b for b in table.batch_ids() if b < split]
         starts = {SGD: LinearParams.zeros(labels, len(cols)), PA: LinearParams.zeros(labels, len(cols))}
-        linear = train_linear_batches(table, train_ids, cols, starts, shards, RECORD_ORDER)
+        linear = train_linear_batches(table, train_ids, cols, starts, table.shards, RECORD_ORDER)
         nb = nb_train(table.where(F.col("batch_id") < split), cols, class_labels(book))
         scorers = {"bernoulli_nb": NaiveBayesScorer(collect_bounded(nb, 100_000, "naive Bayes model")),
                    SGD: linear[SGD], PA: linear[PA]}
@@ -198,6 +205,7 @@ def sgd_sharded_train(spark: SparkSession, tables_dir: str, shards: int = DEFAUL
     cols = REDUCED_FEATURES if feature_set == "reduced" else FULL_FEATURES
     rows = feed_training_rows(spark, tables_dir, feature_set).select("batch_id", "line_no", "pos",
                                                                      "label", *cols)
+    shards = shard_count(_largest_batch(rows), shards)
     table = BatchTable(spark, rows, scratch(run_dir(spark, "sgd_sharded_train"), "rows"), shards, FEED_ORDER)
     start = {SGD: LinearParams.zeros(_labels_list(book), len(cols))}
     out = train_linear_batches(table, table.batch_ids(), cols, start, shards, FEED_ORDER)[SGD]

@@ -20,7 +20,7 @@ from foldline.operators import evaluation, features
 from foldline.operators.common import bounded_broadcast, collect_bounded
 from foldline.operators.encoding import attach_code, feature_dictionary, fit_dictionaries
 from foldline.operators.kmeans import Centres, kmeans_step
-from foldline.operators.linear import PA, SGD, LinearParams, shard_rows, sharded_pass
+from foldline.operators.linear import PA, SGD, LinearParams, shard_count, shard_rows, sharded_pass
 from foldline.operators.models import load_scorers, predictions_long
 from foldline.operators.naive_bayes import NaiveBayesScorer, bit_pattern, class_counts
 from foldline.operators.profiling import batch_variance_wide
@@ -134,13 +134,15 @@ class ClassifierTrainer:
         rows = labelled_rows(staged.all(), self.book, self.feature_set) \
             .select(*FEED_ORDER, "label", *self.cols)
         counts = self.batch_counts(rows)
-        sharded = shard_rows(rows, self.shards, FEED_ORDER).persist() if linear else None
+        largest = max([sum(int(r["n"]) for r in c) for c in counts.values()] or [0])
+        shards = shard_count(largest, self.shards)
+        sharded = shard_rows(rows, shards, FEED_ORDER).persist() if linear else None
         versions = []
         try:
             for b in staged.batch_ids:
                 n_rows = add_counts(nb, counts.get(b, []))
                 if linear and n_rows:
-                    linear = sharded_pass(sharded.where(F.col("batch_id") == b), self.cols, linear, self.shards)
+                    linear = sharded_pass(sharded.where(F.col("batch_id") == b), self.cols, linear, shards)
                 seen += n_rows
                 versions += self.versions(b, nb, linear, seen)
         finally:

@@ -165,3 +165,31 @@ def test_purity(spark):
                                "batch_id long, cluster int, label string")
     out = evaluation.purity(df, ["batch_id"]).collect()[0]
     assert out.n == 5 and out.purity == pytest.approx(0.8)
+
+
+def test_many_shards_average_on_cluster_equals_collected(spark):
+    from foldline.operators import linear as lin
+
+    data = [(0, "p" if i % 3 else "q", float(i % 7), float(i % 5), float(i)) for i in range(300)]
+    df = spark.createDataFrame(data, "batch_id long, label string, f0 double, f1 double, seq double")
+    start = {SGD: LinearParams.zeros(["p", "q"], 2)}
+    many = lin.COLLECT_SHARDS + 6
+    sharded = lin.shard_rows(df, many, ["seq"])
+    on_cluster = lin.sharded_pass(sharded, ["f0", "f1"], start, many)[SGD]
+    saved = lin.COLLECT_SHARDS
+    try:
+        lin.COLLECT_SHARDS = many
+        collected = lin.sharded_pass(sharded, ["f0", "f1"], start, many)[SGD]
+    finally:
+        lin.COLLECT_SHARDS = saved
+    assert np.allclose(on_cluster.weights, collected.weights, rtol=1e-9, atol=1e-12)
+    assert np.allclose(on_cluster.intercepts, collected.intercepts, rtol=1e-9, atol=1e-12)
+    assert on_cluster.t == collected.t == 300
+
+
+def test_shard_count_grows_with_batch():
+    from foldline.operators.linear import shard_count
+
+    assert shard_count(1_000, 8) == 8
+    assert shard_count(10_000_000, 8, rows_per_shard=500_000) == 20
+    assert shard_count(0, 1) == 1
