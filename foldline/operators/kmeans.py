@@ -8,7 +8,9 @@ with count n that receives m rows with sum s becomes (n c + s) / (n + m).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from foldline.functions.scoring import best_name, squared_distance_sql
@@ -55,6 +57,33 @@ def batch_sums(rows: DataFrame, features: list[str], centres: Centres) -> DataFr
                                            *[F.sum(c).alias(f"s{j}") for j, c in enumerate(features)])
 
 
+def observed_sums(rows: DataFrame, features: list[str], centres: Centres) -> list[dict]:
+    """The same sums as :func:`batch_sums`, gathered as observed metrics.
+
+    Per-cluster counts and feature sums are k x (features + 1) numbers, so they
+    are computed as conditional aggregates observed during a single pass: one
+    stage, no shuffle, task partials merged by Spark on the driver.
+    """
+    assigned = rows.select(centres.assign(features).alias("_cluster"),
+                           *[F.col(c).cast("double").alias(c) for c in features])
+    exprs = []
+    for i, cl in enumerate(centres.clusters):
+        exprs.append(F.expr(f"count(CASE WHEN _cluster = {cl} THEN 1 END)").alias(f"m_{i}"))
+        for j, c in enumerate(features):
+            exprs.append(F.expr(f"sum(CASE WHEN _cluster = {cl} THEN `{c}` END)").alias(f"s_{i}_{j}"))
+    observation = Observation(f"kmeans_sums_{uuid.uuid4().hex}")
+    assigned.observe(observation, *exprs).write.format("noop").mode("overwrite").save()
+    got = observation.get
+    out = []
+    for i, cl in enumerate(centres.clusters):
+        m = int(got.get(f"m_{i}") or 0)
+        if m:
+            row = {"cluster": cl, "m": m}
+            row.update({f"s{j}": float(got[f"s_{i}_{j}"]) for j in range(len(features))})
+            out.append(row)
+    return out
+
+
 def apply_sums(centres: Centres, sums_rows, k: int) -> Centres:
     """The mini-batch update from collected (cluster, m, s...) rows."""
     by_cluster = {int(r["cluster"]): r for r in sums_rows}
@@ -73,8 +102,7 @@ def apply_sums(centres: Centres, sums_rows, k: int) -> Centres:
 
 def kmeans_step(rows: DataFrame, features: list[str], centres: Centres) -> Centres:
     """One mini-batch step over ``rows`` (one batch)."""
-    sums = collect_bounded(batch_sums(rows, features, centres), MAX_CLUSTERS, "cluster sums")
-    return apply_sums(centres, sums, len(features))
+    return apply_sums(centres, observed_sums(rows, features, centres), len(features))
 
 
 def seed_centres(rows: DataFrame, features: list[str], k: int = 8, seed: int = 42) -> Centres:
