@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from foldline.operators.common import collect_bounded
 from foldline.operators.kmeans import Centres, kmeans_step
-from foldline.operators.linear import LinearParams, linear_pass, shard_rows, sharded_pass
+from foldline.operators.linear import LinearParams, chained_passes, linear_pass, shard_rows, sharded_pass
 
 MAX_BATCHES = 10_000_000
 
@@ -54,6 +54,13 @@ def train_linear_batches(batches: BatchTable, batch_ids: list[int], features: li
                          order_columns: list[str]) -> dict[str, LinearParams]:
     """Apply the batches in ascending order, one sharded pass per batch."""
     params = dict(starts)
+    if shards == 1 and batch_ids:
+        # One shard per batch: the batches chain into one ordered pass.
+        rows = batches.where(F.col("batch_id").isin(list(batch_ids)))
+        after = chained_passes(rows, features, params, order_columns)
+        for b in sorted(batch_ids):
+            params = after.get(b, params)
+        return params
     for b in sorted(batch_ids):
         if batches.shards == shards:
             params = sharded_pass(batches.batch(b), features, params, shards)

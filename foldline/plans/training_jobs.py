@@ -24,7 +24,10 @@ RECORD_ORDER = ["dates", "category", "descript", "day_of_week", "pd_district", "
                 "address", "x", "y"]
 # Columns of a feed record: its place in the delivery.
 FEED_ORDER = ["batch_id", "line_no", "pos"]
-DEFAULT_SHARDS = 8
+# Fewest shards per batch for SGD and PA; more are used as batches grow.
+DEFAULT_SHARDS = 1
+# sgd_sharded_train shows parallel shards even on small batches.
+SHARDED_MIN = 8
 
 
 def _largest_batch(rows: DataFrame) -> int:
@@ -197,7 +200,7 @@ def kmeans_seed_first_batch(spark: SparkSession, tables_dir: str, k: int = 8) ->
     return spark.createDataFrame(centres.rows(), "cluster int, n long, centre array<double>")
 
 
-def sgd_sharded_train(spark: SparkSession, tables_dir: str, shards: int = DEFAULT_SHARDS,
+def sgd_sharded_train(spark: SparkSession, tables_dir: str, shards: int = SHARDED_MIN,
                       feature_set: str = "reduced") -> DataFrame:
     """SGD over all feed batches in order; each batch is split into ``shards`` shards
     trained in parallel and averaged by shard size."""

@@ -20,7 +20,7 @@ from foldline.operators import evaluation, features
 from foldline.operators.common import bounded_broadcast, collect_bounded
 from foldline.operators.encoding import attach_code, feature_dictionary, fit_dictionaries
 from foldline.operators.kmeans import Centres, kmeans_step
-from foldline.operators.linear import PA, SGD, LinearParams, shard_count, shard_rows, sharded_pass
+from foldline.operators.linear import PA, SGD, LinearParams, chained_passes, shard_count, shard_rows, sharded_pass
 from foldline.operators.models import load_scorers, predictions_long
 from foldline.operators.naive_bayes import NaiveBayesScorer, bit_pattern, class_counts
 from foldline.operators.profiling import batch_variance_wide
@@ -32,7 +32,8 @@ from foldline.sources.tables import read_table, table_path
 from foldline.streaming.runner import BatchSink, StagedBatches, run_feed_job
 
 FEED_ORDER = ["batch_id", "line_no", "pos"]
-DEFAULT_SHARDS = 8
+# Fewest shards per batch for SGD and PA; more are used as batches grow.
+DEFAULT_SHARDS = 1
 NB = "bernoulli_nb"
 
 
@@ -136,13 +137,18 @@ class ClassifierTrainer:
         counts = self.batch_counts(rows)
         largest = max([sum(int(r["n"]) for r in c) for c in counts.values()] or [0])
         shards = shard_count(largest, self.shards)
-        sharded = shard_rows(rows, shards, FEED_ORDER).persist() if linear else None
+        chained, sharded = {}, None
+        if linear and shards == 1:
+            chained = chained_passes(rows, self.cols, linear, FEED_ORDER[1:])
+        elif linear:
+            sharded = shard_rows(rows, shards, FEED_ORDER).persist()
         versions = []
         try:
             for b in staged.batch_ids:
                 n_rows = add_counts(nb, counts.get(b, []))
                 if linear and n_rows:
-                    linear = sharded_pass(sharded.where(F.col("batch_id") == b), self.cols, linear, shards)
+                    linear = chained[b] if shards == 1 else sharded_pass(
+                        sharded.where(F.col("batch_id") == b), self.cols, linear, shards)
                 seen += n_rows
                 versions += self.versions(b, nb, linear, seen)
         finally:

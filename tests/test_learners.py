@@ -193,3 +193,21 @@ def test_shard_count_grows_with_batch():
     assert shard_count(1_000, 8) == 8
     assert shard_count(10_000_000, 8, rows_per_shard=500_000) == 20
     assert shard_count(0, 1) == 1
+
+
+def test_chained_passes_equal_batch_by_batch_passes(spark):
+    from foldline.operators.linear import chained_passes
+
+    rng = np.random.default_rng(21)
+    data = [(int(b), str(rng.choice(["p", "q", "r"])), float(rng.integers(0, 5)), float(rng.normal()), float(i))
+            for i, b in enumerate(rng.integers(0, 4, 150))]
+    df = spark.createDataFrame(data, "batch_id long, label string, f0 double, f1 double, seq double")
+    start = {SGD: LinearParams.zeros(["p", "q", "r"], 2), PA: LinearParams.zeros(["p", "q", "r"], 2)}
+    chained = chained_passes(df, ["f0", "f1"], start, ["seq"])
+    params = start
+    for b in range(4):
+        params = linear_pass(df.where(F.col("batch_id") == b), ["f0", "f1"], params, 1, ["seq"])
+        for name in (SGD, PA):
+            assert np.allclose(chained[b][name].weights, params[name].weights, rtol=1e-12, atol=1e-12)
+            assert np.allclose(chained[b][name].intercepts, params[name].intercepts, rtol=1e-12, atol=1e-12)
+            assert chained[b][name].t == params[name].t
