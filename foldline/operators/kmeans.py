@@ -10,7 +10,12 @@ from __future__ import annotations
 
 import uuid
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from foldline.functions.scoring import best_name, squared_distance_sql
@@ -105,6 +110,86 @@ def kmeans_step(rows: DataFrame, features: list[str], centres: Centres) -> Centr
     return apply_sums(centres, observed_sums(rows, features, centres), len(features))
 
 
+# Largest batch (rows) for which consecutive k-means steps are chained in one task.
+CHAIN_ROWS = 1_000_000
+
+CHAIN_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("centres", T.ArrayType(T.DoubleType())),
+    T.StructField("counts", T.ArrayType(T.LongType())),
+])
+
+
+def _make_chain(centres: Centres, features: list[str]):
+    """Per-partition function folding mini-batch steps over batches in order."""
+    k, d = len(centres.clusters), len(features)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cen = np.array(centres.centres, dtype=float).reshape(k, d)
+        cnt = np.array(centres.counts, dtype=np.int64)
+        sums, hits = np.zeros((k, d)), np.zeros(k, dtype=np.int64)
+        current = None
+        out = []
+
+        def finish(batch_id):
+            nonlocal cen, cnt, sums, hits
+            moved = hits > 0
+            cen[moved] = (cnt[moved, None] * cen[moved] + sums[moved]) / (cnt[moved] + hits[moved])[:, None]
+            cnt = cnt + hits
+            out.append((int(batch_id), cen.ravel().tolist(), cnt.tolist()))
+            sums, hits = np.zeros((k, d)), np.zeros(k, dtype=np.int64)
+
+        for pdf in batches:
+            xs = pdf[features].to_numpy(dtype=float)
+            ids = pdf["batch_id"].to_numpy()
+            bounds = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]]) if len(ids) else np.array([], dtype=int)
+            for start, end in zip(bounds, np.r_[bounds[1:], len(ids)]):
+                if ids[start] != current:
+                    if current is not None:
+                        finish(current)
+                    current = ids[start]
+                block = xs[start:end]
+                # Summed feature by feature, left to right, as the column expression does.
+                dist = (block[:, None, 0] - cen[None, :, 0]) * (block[:, None, 0] - cen[None, :, 0])
+                for j in range(1, d):
+                    diff = block[:, None, j] - cen[None, :, j]
+                    dist = dist + diff * diff
+                nearest = dist.argmin(axis=1)
+                np.add.at(sums, nearest, block)
+                hits += np.bincount(nearest, minlength=k)
+        if current is not None:
+            finish(current)
+        yield pd.DataFrame(out, columns=CHAIN_SCHEMA.fieldNames())
+
+    return run
+
+
+def chained_steps(rows: DataFrame, features: list[str], centres: Centres) -> dict[int, Centres]:
+    """Mini-batch steps over every batch of ``rows`` in ascending batch_id, in one job.
+
+    Each row is assigned to the centres as its batch began and the centres are
+    updated at the batch's end, exactly as in :func:`kmeans_step`; the batches
+    stream through one task in order. Meant for batches small enough that a
+    distributed step per batch would cost more in scheduling than in work.
+    """
+    ordered = rows.select("batch_id", *[F.col(c).cast("double").alias(c) for c in features]) \
+        .repartition(1).sortWithinPartitions("batch_id")
+    snaps = collect_bounded(ordered.mapInPandas(_make_chain(centres, features), CHAIN_SCHEMA),
+                            100_000_000, "per-batch centres")
+    d = len(features)
+    out = {}
+    for r in snaps:
+        flat = list(r["centres"])
+        out[int(r["batch_id"])] = Centres(centres.clusters, [flat[i * d:(i + 1) * d] for i in range(len(centres.clusters))],
+                                          [int(v) for v in r["counts"]])
+    return out
+
+
+def largest_batch(rows: DataFrame) -> int:
+    got = rows.groupBy("batch_id").count().agg(F.max("count")).collect()[0][0]
+    return int(got or 0)
+
+
 def seed_centres(rows: DataFrame, features: list[str], k: int = 8, seed: int = 42) -> Centres:
     """Initial centres from one batch with Spark MLlib's seeded k-means|| init.
 

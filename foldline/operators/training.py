@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldline.operators.common import collect_bounded
-from foldline.operators.kmeans import Centres, kmeans_step
+from foldline.operators.kmeans import CHAIN_ROWS, Centres, chained_steps, kmeans_step, largest_batch
 from foldline.operators.linear import LinearParams, chained_passes, linear_pass, shard_rows, sharded_pass
 
 MAX_BATCHES = 10_000_000
@@ -71,10 +71,35 @@ def train_linear_batches(batches: BatchTable, batch_ids: list[int], features: li
 
 def train_kmeans_batches(batches: BatchTable, batch_ids: list[int], features: list[str],
                          centres: Centres) -> Centres:
+    """Apply the batches in ascending order: chained in one job while batches are
+    small, otherwise one distributed step per batch."""
+    if not batch_ids:
+        return centres
+    rows = batches.where(F.col("batch_id").isin(list(batch_ids)))
+    if largest_batch(rows) <= CHAIN_ROWS:
+        after = chained_steps(rows, features, centres)
+        for b in sorted(batch_ids):
+            centres = after.get(b, centres)
+        return centres
     for b in sorted(batch_ids):
         centres = kmeans_step(batches.batch(b), features, centres)
     return centres
 
 
+def train_kmeans(spark: SparkSession, rows: DataFrame, features: list[str], centres: Centres,
+                 path: str) -> Centres:
+    """Mini-batch k-means over the batches of ``rows`` in ascending order.
+
+    Small batches are chained in one job straight from ``rows``; large ones are
+    first written once as a batch-partitioned table and stepped through with
+    one distributed step per batch.
+    """
+    if largest_batch(rows) <= CHAIN_ROWS:
+        after = chained_steps(rows, features, centres)
+        return after[max(after)] if after else centres
+    table = BatchTable(spark, rows, path)
+    return train_kmeans_batches(table, table.batch_ids(), features, centres)
+
+
 def scratch(base: str, name: str) -> str:
     return os.path.join(base, name)

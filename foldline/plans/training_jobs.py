@@ -12,7 +12,7 @@ from foldline.operators.linear import PA, SGD, LinearParams, linear_pass, shard_
 from foldline.operators.models import predictions_long
 from foldline.operators.naive_bayes import NaiveBayesScorer, nb_train
 from foldline.operators.profiling import variance_selection
-from foldline.operators.training import BatchTable, scratch, train_kmeans_batches, train_linear_batches
+from foldline.operators.training import BatchTable, scratch, train_kmeans, train_linear_batches
 from foldline.runtime import run_dir
 from foldline.schemas import FULL_FEATURES, REDUCED_FEATURES
 from foldline.sources import feed
@@ -116,9 +116,9 @@ def kmeans_resume_from_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     centres = Centres.from_model_rows(rows)
     usable = features.usable_records(read_table(spark, tables_dir, "incident_reports"), book, "full",
                                      require_label=False)
-    table = BatchTable(spark, usable.where(F.col("batch_id") > version).select("batch_id", *FULL_FEATURES),
-                       scratch(run_dir(spark, "kmeans_resume_from_store"), "rows"))
-    centres = train_kmeans_batches(table, table.batch_ids(), FULL_FEATURES, centres)
+    rows = usable.where(F.col("batch_id") > version).select("batch_id", *FULL_FEATURES)
+    centres = train_kmeans(spark, rows, FULL_FEATURES, centres,
+                           scratch(run_dir(spark, "kmeans_resume_from_store"), "rows"))
     return spark.createDataFrame(centres.rows(), "cluster int, n long, centre array<double>")
 
 

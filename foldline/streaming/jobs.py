@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from foldline.operators import evaluation, features
 from foldline.operators.common import bounded_broadcast, collect_bounded
 from foldline.operators.encoding import attach_code, feature_dictionary, fit_dictionaries
-from foldline.operators.kmeans import Centres, kmeans_step
+from foldline.operators.kmeans import CHAIN_ROWS, Centres, chained_steps, kmeans_step, largest_batch
 from foldline.operators.linear import PA, SGD, LinearParams, chained_passes, shard_count, shard_rows, sharded_pass
 from foldline.operators.models import load_scorers, predictions_long
 from foldline.operators.naive_bayes import NaiveBayesScorer, bit_pattern, class_counts
@@ -208,10 +208,14 @@ class KMeansTrainer:
         centres, seen = self._memory
         rows = labelled_rows(staged.all(), self.book, self.feature_set, require_label=False) \
             .select("batch_id", *self.cols)
+        chained = chained_steps(rows, self.cols, centres) if largest_batch(rows) <= CHAIN_ROWS else None
         versions = []
         for b in staged.batch_ids:
             before = sum(centres.counts)
-            centres = kmeans_step(rows.where(F.col("batch_id") == b), self.cols, centres)
+            if chained is not None:
+                centres = chained.get(b, centres)
+            else:
+                centres = kmeans_step(rows.where(F.col("batch_id") == b), self.cols, centres)
             seen += sum(centres.counts) - before
             versions.append((b, "kmeans", self.feature_set,
                              [(str(c), n, None, v, None) for c, n, v in centres.rows()], seen))

@@ -211,3 +211,19 @@ def test_chained_passes_equal_batch_by_batch_passes(spark):
             assert np.allclose(chained[b][name].weights, params[name].weights, rtol=1e-12, atol=1e-12)
             assert np.allclose(chained[b][name].intercepts, params[name].intercepts, rtol=1e-12, atol=1e-12)
             assert chained[b][name].t == params[name].t
+
+
+def test_chained_kmeans_equals_step_by_step(spark):
+    from foldline.operators.kmeans import chained_steps
+
+    rng = np.random.default_rng(8)
+    data = [(int(b), float(rng.normal()), float(rng.integers(0, 4))) for b in sorted(rng.integers(0, 5, 400))]
+    data += [(7, 1.0, 1.0)]
+    df = spark.createDataFrame(data, "batch_id long, a double, b double")
+    start = Centres([0, 1, 2], [[0.0, 0.0], [1.0, 2.0], [-1.0, 3.0]], [0, 5, 0])
+    chained = chained_steps(df, ["a", "b"], start)
+    centres = start
+    for b in [0, 1, 2, 3, 4, 7]:
+        centres = kmeans_step(df.where(F.col("batch_id") == b), ["a", "b"], centres)
+        assert chained[b].counts == centres.counts
+        assert np.allclose(chained[b].centres, centres.centres, rtol=1e-12, atol=1e-12)
