@@ -151,16 +151,23 @@ def run_feed_job(spark: SparkSession, source: str, checkpoint: str, staging: str
     def handle(df: DataFrame, epoch_id: int) -> None:
         if max_batches is not None and state["done"] >= max_batches:
             raise _StopRequested(STOP_MARKER)
-        lines = feed.dedupe_lines(df)
-        present = collect_bounded(lines.select("batch_id").distinct(), MAX_BATCHES_PER_TRIGGER, "batch ids")
-        done = applied()
-        todo = sorted(int(r[0]) for r in present if int(r[0]) not in done)
-        if max_batches is not None:
-            todo = todo[:max_batches - state["done"]]
-        if todo:
-            new_lines = lines.where(F.col("batch_id").isin(todo))
-            staged = StagedBatches(spark, new_lines, os.path.join(staging, f"epoch-{epoch_id}-{uuid.uuid4().hex}"),
-                                   todo)
+        # Deduplicated once and kept for its two uses: listing batch ids and staging.
+        lines = feed.dedupe_lines(df).persist()
+        try:
+            present = collect_bounded(lines.select("batch_id").distinct(), MAX_BATCHES_PER_TRIGGER,
+                                      "batch ids")
+            done = applied()
+            todo = sorted(int(r[0]) for r in present if int(r[0]) not in done)
+            if max_batches is not None:
+                todo = todo[:max_batches - state["done"]]
+            staged = None
+            if todo:
+                new_lines = lines.where(F.col("batch_id").isin(todo))
+                staged = StagedBatches(spark, new_lines,
+                                       os.path.join(staging, f"epoch-{epoch_id}-{uuid.uuid4().hex}"), todo)
+        finally:
+            lines.unpersist()
+        if staged is not None:
             apply(staged)
             state["done"] += len(todo)
         if max_batches is not None and state["done"] >= max_batches:
