@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from foldline.llm.minhash import near_duplicates
 from foldline.llm.packing import pack, tokenized_pieces
+from foldline.llm.repeats import cut_repeats
 from foldline.llm.tables import documents
 from foldline.llm.text import id_remainder
 from foldline.llm.toxicity import ToxicityModel, fit_toxicity, toxicity
@@ -45,3 +46,10 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles, and the one to keep."""
     return near_duplicates(documents(spark, tables_dir), words=4, percent=80)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document repeat an earlier passage of 20 words or more, and a digest of the rest."""
+    cut = cut_repeats(documents(spark, tables_dir).select("doc_id", "text"), window=20)
+    words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]+", " "), F.lit(" "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
