@@ -6,7 +6,8 @@ estimate from all registers drops most wrong ones, and the full shingle sets dec
 
 Documents with equal sets are handled as one. Within a band only links that can join two
 components matter, so a large group of copies is compared with a few of its members, not
-in all pairs; the last step compares all that are still apart, so no link is lost.
+in all pairs; the last step compares all that are still apart, inside the tasks, and emits
+only links that join components, so none of them is lost.
 """
 
 from __future__ import annotations
@@ -141,11 +142,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, star_rou
         apart = labelled.join(apart.where("low < high"), "band")
         if number < star_rounds:
             pairs = apart.where("component != centre.component").select(F.col("id").alias("a"), F.col("centre.id").alias("b"))
+            found = _confirmed(pairs.distinct(), registers, sets, percent)
         else:
-            apart = written(apart.select("band", "id", "component"), "apart")
-            pairs = (apart.select("band", F.col("id").alias("a"), F.col("component").alias("of"))
-                     .join(apart, "band").where("of < component").select("a", F.col("id").alias("b")))
-        found = _confirmed(pairs.distinct(), registers, sets, percent)
+            found = _joining(apart.select("band", "id", "component"), sets, percent)
         near = written(found if near is None else near.union(found), "links")
 
     reached = connected_components(near.union(links))
@@ -163,3 +162,66 @@ def _confirmed(pairs: DataFrame, registers: DataFrame, sets: DataFrame, percent:
     return (likely.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb")), "b")
             .where(100 * both >= percent * (F.size("sa") + F.size("sb") - both)).select("a", "b").distinct())
+
+
+def _joining(apart: DataFrame, sets: DataFrame, percent: int, most_rows: int = 1500, most_shingles: int = 2_000_000) -> DataFrame:
+    """Links between the components that meet in a band, enough of them to join what is linked.
+
+    All members of a band are compared. A large band is cut into parts of bounded size, and
+    each task compares two of them, so only the links found leave it.
+    """
+    sized = written(apart.join(sets.select(F.col("doc_id").alias("id"), "shingles"), "id"), "apart")
+    parts = sized.groupBy("band").agg(F.greatest(
+        F.ceil(F.count("*") / most_rows), F.ceil(F.sum(F.size("shingles")) / most_shingles)).cast("int").alias("parts"))
+    dealt = (sized.join(parts, "band").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .select("band", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"),
+                     "id", "component", "shingles"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, component = table["id"].to_numpy(), np.unique(table["component"].to_numpy(), return_inverse=True)[1]
+        links = _spanning(linked_pairs(table["shingles"].to_pylist(), percent), component)
+        return pa.table({"a": pa.array(ids[[i for i, _ in links]], pa.int64()), "b": pa.array(ids[[j for _, j in links]], pa.int64())})
+
+    return dealt.groupBy("band", "one", "two").applyInArrow(compare, "a long, b long")
+
+
+def linked_pairs(sets: list[list[int]], percent: int) -> np.ndarray:
+    """A matrix: which of the sets share at least ``percent`` hundredths of their union."""
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, column, count = np.unique(np.concatenate([np.asarray(s, np.int64) for s in sets]), return_inverse=True, return_counts=True)
+    # What only one set holds adds nothing to an intersection.
+    common = np.flatnonzero(count > 1)
+    number = np.full(len(count), -1)
+    number[common] = np.arange(len(common))
+    owner, column = owner[number[column] >= 0], number[column[number[column] >= 0]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    both = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, len(common), 2048):
+        lo, hi = np.searchsorted(column, [start, start + 2048])
+        has = np.zeros((len(sets), 2048), np.float32)
+        has[owner[lo:hi], column[lo:hi] - start] = 1
+        both += has @ has.T
+    return 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
+
+
+def _spanning(linked: np.ndarray, component: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs from ``linked`` that join everything it joins across components, no more than needed."""
+    i, j = np.nonzero(np.triu(linked & (component[:, None] != component[None, :])))
+    _, first = np.unique(component[i] * (component.max() + 1) + component[j], return_index=True)
+    parent = list(range(component.max() + 1))
+
+    def root(c: int) -> int:
+        while parent[c] != c:
+            parent[c] = c = parent[parent[c]]
+        return c
+
+    kept = []
+    for a, b in zip(i[first].tolist(), j[first].tolist()):
+        x, y = root(component[a]), root(component[b])
+        if x != y:
+            parent[x] = y
+            kept.append((a, b))
+    return kept
