@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldline.llm.bpe import encode
 from foldline.llm.minhash import near_duplicates
 from foldline.llm.packing import pack, tokenized_pieces
 from foldline.llm.repeats import cut_repeats
+from foldline.llm.sharding import shard_by_size
 from foldline.llm.tables import documents
 from foldline.llm.text import id_remainder
 from foldline.llm.toxicity import ToxicityModel, fit_toxicity, toxicity
+from foldline.llm.unigram import count_tokens
 
 
 def labelled_toxicity_model(spark: SparkSession, tables_dir: str, docs: DataFrame) -> ToxicityModel:
@@ -53,3 +56,21 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = cut_repeats(documents(spark, tables_dir).select("doc_id", "text"), window=20)
     words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]+", " "), F.lit(" "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def byte_bpe_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of the text they decode to."""
+    return encode(documents(spark, tables_dir), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+
+
+def unigram_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many tokens every document has under a unigram model over the byte-level vocabulary."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return count_tokens(documents(spark, tables_dir), path)
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in 16 shards of near-equal size; ``grown_shard`` is null, as more shards would move rows."""
+    shards = shard_by_size(documents(spark, tables_dir), shards=16)
+    return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
