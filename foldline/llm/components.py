@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,3 +32,25 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = large.join(least, "a")
         stars = (small.select("a", F.col("m").alias("b"))
                  .union(small.where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))).distinct())
+
+
+def spanning(i: np.ndarray, j: np.ndarray, component: np.ndarray) -> list[tuple[int, int]]:
+    """Of the links between places i and j, no more than are needed to join the components they join."""
+    if not len(i):
+        return []
+    a, b = component[i], component[j]
+    _, first = np.unique(np.minimum(a, b) * (component.max() + 1) + np.maximum(a, b), return_index=True)
+    parent = list(range(component.max() + 1))
+
+    def root(c: int) -> int:
+        while parent[c] != c:
+            parent[c] = c = parent[parent[c]]
+        return c
+
+    kept = []
+    for x, y in zip(i[first].tolist(), j[first].tolist()):
+        one, other = root(component[x]), root(component[y])
+        if one != other:
+            parent[one] = other
+            kept.append((x, y))
+    return kept

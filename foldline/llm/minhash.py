@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldline.llm.components import connected_components
+from foldline.llm.components import connected_components, spanning
 from foldline.llm.tables import written
 from foldline.llm.text import PRIME, gram_hashes, mixed, texts_of, word_hashes
 
@@ -180,7 +180,8 @@ def _joining(apart: DataFrame, sets: DataFrame, percent: int, most_rows: int = 1
 
     def compare(table: pa.Table) -> pa.Table:
         ids, component = table["id"].to_numpy(), np.unique(table["component"].to_numpy(), return_inverse=True)[1]
-        links = _spanning(linked_pairs(table["shingles"].to_pylist(), percent), component)
+        i, j = np.nonzero(np.triu(linked_pairs(table["shingles"].to_pylist(), percent), 1))
+        links = spanning(i, j, component)
         return pa.table({"a": pa.array(ids[[i for i, _ in links]], pa.int64()), "b": pa.array(ids[[j for _, j in links]], pa.int64())})
 
     return dealt.groupBy("band", "one", "two").applyInArrow(compare, "a long, b long")
@@ -205,23 +206,3 @@ def linked_pairs(sets: list[list[int]], percent: int) -> np.ndarray:
         has[owner[lo:hi], column[lo:hi] - start] = 1
         both += has @ has.T
     return 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
-
-
-def _spanning(linked: np.ndarray, component: np.ndarray) -> list[tuple[int, int]]:
-    """Pairs from ``linked`` that join everything it joins across components, no more than needed."""
-    i, j = np.nonzero(np.triu(linked & (component[:, None] != component[None, :])))
-    _, first = np.unique(component[i] * (component.max() + 1) + component[j], return_index=True)
-    parent = list(range(component.max() + 1))
-
-    def root(c: int) -> int:
-        while parent[c] != c:
-            parent[c] = c = parent[parent[c]]
-        return c
-
-    kept = []
-    for a, b in zip(i[first].tolist(), j[first].tolist()):
-        x, y = root(component[a]), root(component[b])
-        if x != y:
-            parent[x] = y
-            kept.append((a, b))
-    return kept

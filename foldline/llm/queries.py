@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldline.llm.bpe import encode
+from foldline.llm.interpolation import lm_scores
+from foldline.llm.lattice import near_duplicate_vectors, usable
+from foldline.llm.maxscore import top_matches
 from foldline.llm.minhash import near_duplicates
 from foldline.llm.packing import pack, tokenized_pieces
 from foldline.llm.repeats import cut_repeats
@@ -74,3 +77,22 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     shards = shard_by_size(documents(spark, tables_dir), shards=16)
     return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings of one label with cosines of 0.93 or more, and the one to keep."""
+    return near_duplicate_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), least_cosine=0.93)
+
+
+def best_embedding_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 best matches of every twentieth embedding, by the inner product of components in whole 64ths."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet").select("vec_id", F.when(
+        usable(F.col("embedding")), F.transform("embedding", lambda x: F.floor(64 * x.cast("double")))).alias("terms"))
+    return top_matches(vectors, "vec_id % 20 = 0", k=20)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is under a word model of six sevenths of them; ``held_out`` marks the rest."""
+    docs = documents(spark, tables_dir).select("doc_id", "text", (id_remainder("doc_id", 7) != 2).alias("learn"))
+    return lm_scores(docs).select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                                  "base_score", "score")
