@@ -116,7 +116,7 @@ def lm_scores(docs: DataFrame) -> DataFrame:
 
     both = blocked.groupBy("_block").cogroup(counts.groupBy("block"))
     gathered = (both.applyInArrow(held_out, "context long, pair long, word long, n long, types long")
-                .groupBy("context", "pair", "word").agg(F.sum("n").alias("n"), F.sum("types").alias("types")).toPandas())
+                .groupBy("context", "pair", "word").agg(F.sum("n").alias("n"), F.sum("types").alias("types")).toPandas().astype("int64"))
     totals, seen = gathered[gathered.context < 0], gathered[gathered.context >= 0]
     n_train, types = int(totals.n.sum()), int(totals.types.sum())
     estimate = lambda steps: np.where(steps == NEVER, 0.0, 2.0 ** (np.maximum(steps, -10_000) / STEPS))

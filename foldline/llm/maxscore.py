@@ -40,7 +40,7 @@ def best_of_block(queries: np.ndarray, query_rows: np.ndarray, postings: np.ndar
     first = queries @ postings[:, :sample]
     first[query_rows[:, None] == rows[None, :sample]] = -np.inf
     bar = np.partition(first, sample - k, axis=1)[:, sample - k] if sample > k else np.full(len(queries), -np.inf)
-    essential = max(1, int((rest >= (bar - base)[:, None]).sum(1).max()))
+    essential = min(len(order), max(1, int((rest >= (bar - base)[:, None]).sum(1).max())))
     head, tail = order[:essential], order[essential:]
     scores = queries[:, head] @ postings[head]
     competing = scores + (left_low + rest)[:, [essential]] >= bar[:, None]

@@ -28,13 +28,17 @@ def chunks(text: str) -> list[str]:
     return [first, *(" " + c for c in rest)] if first else [" " + c for c in rest]
 
 
-def text_blocks(batch: pa.RecordBatch, most_bytes: int = 32 << 20) -> Iterator[tuple[list, list[str]]]:
-    """The doc_ids and texts of a batch (null: empty), in groups of about ``most_bytes``."""
+def text_blocks(batch: pa.RecordBatch, most_bytes: int = 6 << 20) -> Iterator[tuple[list, list[str]]]:
+    """The doc_ids and texts of a batch (null: empty), in groups of about ``most_bytes``.
+
+    A larger group shares more pre-tokens, but all of it is in memory several times over.
+    """
     ids, texts, size = [], [], 0
-    for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-        ids.append(doc_id)
-        texts.append(text or "")
-        size += len(texts[-1])
+    for start in range(0, batch.num_rows, 100):
+        part = batch.slice(start, 100)
+        ids += part.column("doc_id").to_pylist()
+        texts += [t or "" for t in part.column("text").to_pylist()]
+        size += part.column("text").nbytes
         if size >= most_bytes:
             yield ids, texts
             ids, texts, size = [], [], 0
