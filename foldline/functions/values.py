@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-INTEGER_PATTERN = r"^-?[0-9]+$"
+DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 
 def datetime_from_text(text: Column) -> Column:
@@ -18,8 +18,8 @@ def datetime_from_text(text: Column) -> Column:
 
 
 def double_from_text(text: Column) -> Column:
-    """DOUBLE of numeric text (NaN allowed), else NULL."""
-    return text.try_cast("double")
+    """DOUBLE of numeric text (NaN allowed), else NULL; a type suffix as in 1.5d is not numeric."""
+    return F.when(~text.rlike(r"[0-9.][dDfF]\s*\z"), text.try_cast("double"))
 
 
 def bigint_from_text(text: Column) -> Column:

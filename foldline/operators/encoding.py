@@ -76,7 +76,7 @@ def encode_strict(df: DataFrame, dictionaries: DataFrame) -> DataFrame:
 
     def checked(code: Column, column: str) -> Column:
         return F.when(F.col(column).isNotNull() & code.isNull(),
-                      F.raise_error(F.concat(F.lit(f"unknown {column} value: "), F.col(column)))
+                      F.raise_error(F.concat(F.lit(f"unknown {column} value: '"), F.col(column), F.lit("'")))
                       ).otherwise(code).cast("int")
 
     return out.withColumn("dow", checked(F.col("dow"), "day_of_week")) \

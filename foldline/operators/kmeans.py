@@ -1,21 +1,18 @@
 """Mini-batch k-means: nearest-centre assignment and the per-batch centre update.
 
-Assignment compiles the centres (bounded by k x features) into column
-arithmetic; the update is a grouped aggregation (count and per-feature sums
-per cluster, partially aggregated before the shuffle), after which a centre
+Scoring compiles the centres (bounded by k x features) into column arithmetic.
+A training step adds up counts and feature sums by cluster in each partition and
+then over all of them, after which a centre
 with count n that receives m rows with sum s becomes (n c + s) / (n + m).
 """
 
 from __future__ import annotations
 
-import uuid
-
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Observation
-from pyspark.sql import types as T
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldline.functions.scoring import best_name, squared_distance_sql
@@ -62,31 +59,30 @@ def batch_sums(rows: DataFrame, features: list[str], centres: Centres) -> DataFr
                                            *[F.sum(c).alias(f"s{j}") for j, c in enumerate(features)])
 
 
-def observed_sums(rows: DataFrame, features: list[str], centres: Centres) -> list[dict]:
-    """The same sums as :func:`batch_sums`, gathered as observed metrics.
+def partition_sums(rows: DataFrame, features: list[str], centres: Centres) -> list[dict]:
+    """The same sums as :func:`batch_sums`, added up in each partition before they leave it.
 
-    Per-cluster counts and feature sums are k x (features + 1) numbers, so they
-    are computed as conditional aggregates observed during a single pass: one
-    stage, no shuffle, task partials merged by Spark on the driver.
+    The centres travel as data, so no step compiles a plan of its own. What reaches the
+    Spark driver is one row per cluster.
     """
-    assigned = rows.select(centres.assign(features).alias("_cluster"),
-                           *[F.col(c).cast("double").alias(c) for c in features])
-    exprs = []
-    for i, cl in enumerate(centres.clusters):
-        exprs.append(F.expr(f"count(CASE WHEN _cluster = {cl} THEN 1 END)").alias(f"m_{i}"))
-        for j, c in enumerate(features):
-            exprs.append(F.expr(f"sum(CASE WHEN _cluster = {cl} THEN `{c}` END)").alias(f"s_{i}_{j}"))
-    observation = Observation(f"kmeans_sums_{uuid.uuid4().hex}")
-    assigned.observe(observation, *exprs).write.format("noop").mode("overwrite").save()
-    got = observation.get
-    out = []
-    for i, cl in enumerate(centres.clusters):
-        m = int(got.get(f"m_{i}") or 0)
-        if m:
-            row = {"cluster": cl, "m": m}
-            row.update({f"s{j}": float(got[f"s_{i}_{j}"]) for j in range(len(features))})
-            out.append(row)
-    return out
+    cen = np.array(centres.centres, dtype=float).reshape(len(centres.clusters), len(features))
+    numbers = np.array(centres.clusters)
+    names = [f"s{j}" for j in range(len(features))]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums, hits = np.zeros(cen.shape), np.zeros(len(cen), dtype=np.int64)
+        for pdf in batches:
+            block = pdf.to_numpy(dtype=float)
+            # Added feature by feature, left to right, as the column expression does.
+            dist = sum((block[:, None, j] - cen[None, :, j]) ** 2 for j in range(cen.shape[1]))
+            nearest = dist.argmin(axis=1)
+            np.add.at(sums, nearest, block)
+            hits += np.bincount(nearest, minlength=len(cen))
+        yield pd.DataFrame(sums, columns=names).assign(cluster=numbers, m=hits)[hits > 0]
+
+    found = rows.select(*[F.col(c).cast("double").alias(c) for c in features]).mapInPandas(
+        run, ", ".join(f"{n} double" for n in names) + ", cluster long, m long")
+    return found.groupBy("cluster").agg(F.sum("m").alias("m"), *[F.sum(n).alias(n) for n in names]).collect()
 
 
 def apply_sums(centres: Centres, sums_rows, k: int) -> Centres:
@@ -107,87 +103,7 @@ def apply_sums(centres: Centres, sums_rows, k: int) -> Centres:
 
 def kmeans_step(rows: DataFrame, features: list[str], centres: Centres) -> Centres:
     """One mini-batch step over ``rows`` (one batch)."""
-    return apply_sums(centres, observed_sums(rows, features, centres), len(features))
-
-
-# Largest batch (rows) for which consecutive k-means steps are chained in one task.
-CHAIN_ROWS = 1_000_000
-
-CHAIN_SCHEMA = T.StructType([
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("centres", T.ArrayType(T.DoubleType())),
-    T.StructField("counts", T.ArrayType(T.LongType())),
-])
-
-
-def _make_chain(centres: Centres, features: list[str]):
-    """Per-partition function folding mini-batch steps over batches in order."""
-    k, d = len(centres.clusters), len(features)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cen = np.array(centres.centres, dtype=float).reshape(k, d)
-        cnt = np.array(centres.counts, dtype=np.int64)
-        sums, hits = np.zeros((k, d)), np.zeros(k, dtype=np.int64)
-        current = None
-        out = []
-
-        def finish(batch_id):
-            nonlocal cen, cnt, sums, hits
-            moved = hits > 0
-            cen[moved] = (cnt[moved, None] * cen[moved] + sums[moved]) / (cnt[moved] + hits[moved])[:, None]
-            cnt = cnt + hits
-            out.append((int(batch_id), cen.ravel().tolist(), cnt.tolist()))
-            sums, hits = np.zeros((k, d)), np.zeros(k, dtype=np.int64)
-
-        for pdf in batches:
-            xs = pdf[features].to_numpy(dtype=float)
-            ids = pdf["batch_id"].to_numpy()
-            bounds = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]]) if len(ids) else np.array([], dtype=int)
-            for start, end in zip(bounds, np.r_[bounds[1:], len(ids)]):
-                if ids[start] != current:
-                    if current is not None:
-                        finish(current)
-                    current = ids[start]
-                block = xs[start:end]
-                # Summed feature by feature, left to right, as the column expression does.
-                dist = (block[:, None, 0] - cen[None, :, 0]) * (block[:, None, 0] - cen[None, :, 0])
-                for j in range(1, d):
-                    diff = block[:, None, j] - cen[None, :, j]
-                    dist = dist + diff * diff
-                nearest = dist.argmin(axis=1)
-                np.add.at(sums, nearest, block)
-                hits += np.bincount(nearest, minlength=k)
-        if current is not None:
-            finish(current)
-        yield pd.DataFrame(out, columns=CHAIN_SCHEMA.fieldNames())
-
-    return run
-
-
-def chained_steps(rows: DataFrame, features: list[str], centres: Centres) -> dict[int, Centres]:
-    """Mini-batch steps over every batch of ``rows`` in ascending batch_id, in one job.
-
-    Each row is assigned to the centres as its batch began and the centres are
-    updated at the batch's end, exactly as in :func:`kmeans_step`; the batches
-    stream through one task in order. Meant for batches small enough that a
-    distributed step per batch would cost more in scheduling than in work.
-    """
-    ordered = rows.select("batch_id", *[F.col(c).cast("double").alias(c) for c in features]) \
-        .repartition(1).sortWithinPartitions("batch_id")
-    snaps = collect_bounded(ordered.mapInPandas(_make_chain(centres, features), CHAIN_SCHEMA),
-                            100_000_000, "per-batch centres")
-    d = len(features)
-    out = {}
-    for r in snaps:
-        flat = list(r["centres"])
-        out[int(r["batch_id"])] = Centres(centres.clusters, [flat[i * d:(i + 1) * d] for i in range(len(centres.clusters))],
-                                          [int(v) for v in r["counts"]])
-    return out
-
-
-def largest_batch(rows: DataFrame) -> int:
-    got = rows.groupBy("batch_id").count().agg(F.max("count")).collect()[0][0]
-    return int(got or 0)
+    return apply_sums(centres, partition_sums(rows, features, centres), len(features))
 
 
 def seed_centres(rows: DataFrame, features: list[str], k: int = 8, seed: int = 42) -> Centres:

@@ -149,121 +149,20 @@ def _make_pass(starts: dict[str, LinearParams], features: list[str], alpha: floa
     return run
 
 
-CHAIN_SCHEMA = T.StructType([
-    T.StructField("learner", T.StringType()),
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("label", T.StringType()),
-    T.StructField("weights", T.ArrayType(T.DoubleType())),
-    T.StructField("intercept", T.DoubleType()),
-    T.StructField("rows", T.LongType()),
-])
-
-
-def _make_chain(starts: dict[str, LinearParams], features: list[str], alpha: float, c: float):
-    """Per-partition function visiting consecutive batches in order, carrying the
-    parameters from one batch to the next and emitting them after each batch."""
-    names = list(starts)
-    labels = starts[names[0]].labels
-    index = {label: i for i, label in enumerate(labels)}
-    targets = 2.0 * np.eye(len(labels)) - 1.0
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state = {name: (starts[name].weights.copy(), starts[name].intercepts.copy()) for name in names}
-        t = starts[names[0]].t
-        out: list[tuple] = []
-        current, count = None, 0
-
-        def snapshot(batch_id, n):
-            for name, (w, b) in state.items():
-                for label, i in index.items():
-                    out.append((name, int(batch_id), label, w[i].tolist(), float(b[i]), n))
-
-        for pdf in batches:
-            xs = pdf[features].to_numpy(dtype=float)
-            ys = pdf["label"].map(index).to_numpy()
-            for x, batch_id, yi in zip(xs, pdf["batch_id"].to_numpy(), ys):
-                if batch_id != current:
-                    if current is not None:
-                        snapshot(current, count)
-                    current, count = batch_id, 0
-                count += 1
-                t += 1
-                y = targets[int(yi)]
-                for name, (w, b) in state.items():
-                    if name == SGD:
-                        sgd_step(w, b, x, y, t, alpha)
-                    else:
-                        pa_step(w, b, x, y, c)
-        if current is not None:
-            snapshot(current, count)
-        yield pd.DataFrame(out, columns=CHAIN_SCHEMA.fieldNames())
-
-    return run
-
-
-def chained_passes(rows: DataFrame, features: list[str], starts: dict[str, LinearParams],
-                   order_columns: list[str], alpha: float = 1e-4,
-                   c: float = 1.0) -> dict[int, dict[str, LinearParams]]:
-    """One-shard passes over every batch of ``rows``, in ascending batch_id, in one job.
-
-    With one shard per batch, batch b + 1 starts exactly where batch b ended, so
-    the batches are visited in a single ordered stream (rows sorted by batch_id
-    and ``order_columns``, streamed through the task in Arrow batches) and the
-    parameters after each batch are emitted as they are reached. Returns the
-    parameters after every batch that has rows.
-    """
-    ordered = rows.repartition(1).sortWithinPartitions(*row_order(["batch_id"] + order_columns))
-    chained = ordered.select("batch_id", "label", *features).mapInPandas(
-        _make_chain(starts, features, alpha, c), CHAIN_SCHEMA)
-    snaps = collect_bounded(chained, 100_000_000, "per-batch parameters")
-    by_batch: dict[int, list] = {}
-    for r in snaps:
-        by_batch.setdefault(int(r["batch_id"]), []).append(r)
-    out: dict[int, dict[str, LinearParams]] = {}
-    t = next(iter(starts.values())).t
-    for b in sorted(by_batch):
-        params = {}
-        n_rows = 0
-        for name, p in starts.items():
-            index = {label: i for i, label in enumerate(p.labels)}
-            w = p.weights.copy()
-            icpt = p.intercepts.copy()
-            for r in by_batch[b]:
-                if r["learner"] == name:
-                    i = index[r["label"]]
-                    w[i] = r["weights"]
-                    icpt[i] = r["intercept"]
-                    n_rows = int(r["rows"])
-            params[name] = (w, icpt)
-        t += n_rows
-        out[b] = {name: LinearParams(starts[name].labels, w, icpt, t) for name, (w, icpt) in params.items()}
-    return out
-
-
 def row_order(columns: list[str]) -> list[Column]:
     """Ascending order by the given columns, NULLs first (Spark's default)."""
     return [F.col(c).asc_nulls_first() for c in columns]
 
 
-ROWS_PER_SHARD = 100_000
-MAX_SHARDS = 100_000
 COLLECT_SHARDS = 64
 
 
-def shard_count(batch_rows: int, min_shards: int, rows_per_shard: int = ROWS_PER_SHARD) -> int:
-    """Shards for a batch: at least ``min_shards``, more as the batch grows, so that
-    no shard holds much more than ``rows_per_shard`` rows and a large batch runs on
-    many executors at once."""
-    need = -(-max(0, int(batch_rows)) // max(1, rows_per_shard))
-    return int(min(MAX_SHARDS, max(min_shards, need, 1)))
-
-
 def shard_rows(rows: DataFrame, shards: int, order_columns: list[str]) -> DataFrame:
     """Assign rows to ``shards`` by a hash of ``order_columns``, co-locate each shard
     and order it by those columns (one shuffle, reusable for many passes)."""
     keyed = rows.withColumn("_shard", F.pmod(F.xxhash64(*order_columns), F.lit(shards)).cast("int")
                             if shards > 1 else F.lit(0))
-    return (keyed.repartition(shards, "_shard")
+    return (keyed.repartitionById(shards, F.col("_shard"))
             .sortWithinPartitions("_shard", *row_order(order_columns)))
 
 
@@ -308,13 +207,14 @@ def sharded_pass(sharded: DataFrame, features: list[str], starts: dict[str, Line
         index = {label: i for i, label in enumerate(p.labels)}
         w = np.zeros_like(p.weights)
         b = np.zeros_like(p.intercepts)
-        sizes = {}
+        sizes = []
         for r in mine:
             i = index[r["label"]]
             w[i] += np.asarray(r["weights"], dtype=float) * r["rows"]
             b[i] += r["intercept"] * r["rows"]
-            sizes[r["shard"]] = int(r["rows"])
-        n_rows = sum(sizes.values())
+            if i == index[mine[0]["label"]]:
+                sizes.append(int(r["rows"]))
+        n_rows = sum(sizes)
         w /= n_rows
         b /= n_rows
         out[name] = LinearParams(p.labels, w, b, p.t + n_rows)

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldline.operators.common import collect_bounded
-from foldline.operators.kmeans import CHAIN_ROWS, Centres, chained_steps, kmeans_step, largest_batch
-from foldline.operators.linear import LinearParams, chained_passes, linear_pass, shard_rows, sharded_pass
+from foldline.operators.kmeans import Centres, kmeans_step
+from foldline.operators.linear import LinearParams, linear_pass, shard_rows, sharded_pass
 
 MAX_BATCHES = 10_000_000
 
@@ -27,14 +27,11 @@ class BatchTable:
 
     def __init__(self, spark: SparkSession, rows: DataFrame, path: str,
                  shards: int | None = None, order_columns: list[str] | None = None):
-        """With ``shards``, rows are stored sharded and ordered for sequential passes:
-        each batch's files then hold one shard each, in visit order, so a pass over
-        a batch needs no shuffle."""
+        """With ``shards``, :meth:`batch` lays each batch out in shards in visit order,
+        whatever the layout of the files."""
         self.spark = spark
         self.path = path
-        self.shards = shards
-        if shards:
-            rows = shard_rows(rows, shards, order_columns)
+        self.shards, self.order_columns = shards, order_columns
         rows.write.partitionBy("batch_id").parquet(path)
         self.table = spark.read.parquet(path)
 
@@ -43,7 +40,8 @@ class BatchTable:
         return sorted(int(r[0]) for r in rows)
 
     def batch(self, batch_id: int) -> DataFrame:
-        return self.table.where(F.col("batch_id") == batch_id)
+        rows = self.table.where(F.col("batch_id") == batch_id)
+        return shard_rows(rows, self.shards, self.order_columns) if self.shards else rows
 
     def where(self, cond) -> DataFrame:
         return self.table.where(cond)
@@ -54,13 +52,6 @@ def train_linear_batches(batches: BatchTable, batch_ids: list[int], features: li
                          order_columns: list[str]) -> dict[str, LinearParams]:
     """Apply the batches in ascending order, one sharded pass per batch."""
     params = dict(starts)
-    if shards == 1 and batch_ids:
-        # One shard per batch: the batches chain into one ordered pass.
-        rows = batches.where(F.col("batch_id").isin(list(batch_ids)))
-        after = chained_passes(rows, features, params, order_columns)
-        for b in sorted(batch_ids):
-            params = after.get(b, params)
-        return params
     for b in sorted(batch_ids):
         if batches.shards == shards:
             params = sharded_pass(batches.batch(b), features, params, shards)
@@ -71,16 +62,7 @@ def train_linear_batches(batches: BatchTable, batch_ids: list[int], features: li
 
 def train_kmeans_batches(batches: BatchTable, batch_ids: list[int], features: list[str],
                          centres: Centres) -> Centres:
-    """Apply the batches in ascending order: chained in one job while batches are
-    small, otherwise one distributed step per batch."""
-    if not batch_ids:
-        return centres
-    rows = batches.where(F.col("batch_id").isin(list(batch_ids)))
-    if largest_batch(rows) <= CHAIN_ROWS:
-        after = chained_steps(rows, features, centres)
-        for b in sorted(batch_ids):
-            centres = after.get(b, centres)
-        return centres
+    """Apply the batches in ascending order, one distributed step per batch."""
     for b in sorted(batch_ids):
         centres = kmeans_step(batches.batch(b), features, centres)
     return centres
@@ -88,15 +70,7 @@ def train_kmeans_batches(batches: BatchTable, batch_ids: list[int], features: li
 
 def train_kmeans(spark: SparkSession, rows: DataFrame, features: list[str], centres: Centres,
                  path: str) -> Centres:
-    """Mini-batch k-means over the batches of ``rows`` in ascending order.
-
-    Small batches are chained in one job straight from ``rows``; large ones are
-    first written once as a batch-partitioned table and stepped through with
-    one distributed step per batch.
-    """
-    if largest_batch(rows) <= CHAIN_ROWS:
-        after = chained_steps(rows, features, centres)
-        return after[max(after)] if after else centres
+    """Mini-batch k-means over the batches of ``rows`` in ascending order."""
     table = BatchTable(spark, rows, path)
     return train_kmeans_batches(table, table.batch_ids(), features, centres)
 

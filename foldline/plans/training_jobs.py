@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from foldline.operators import encoding, evaluation, features
 from foldline.operators.common import collect_bounded
 from foldline.operators.kmeans import Centres, seed_centres
-from foldline.operators.linear import PA, SGD, LinearParams, linear_pass, shard_count
+from foldline.operators.linear import PA, SGD, LinearParams, linear_pass
 from foldline.operators.models import predictions_long
 from foldline.operators.naive_bayes import NaiveBayesScorer, nb_train
 from foldline.operators.profiling import variance_selection
@@ -24,16 +24,8 @@ RECORD_ORDER = ["dates", "category", "descript", "day_of_week", "pd_district", "
                 "address", "x", "y"]
 # Columns of a feed record: its place in the delivery.
 FEED_ORDER = ["batch_id", "line_no", "pos"]
-# Fewest shards per batch for SGD and PA; more are used as batches grow.
-DEFAULT_SHARDS = 1
-# sgd_sharded_train shows parallel shards even on small batches.
-SHARDED_MIN = 8
-
-
-def _largest_batch(rows: DataFrame) -> int:
-    """Rows of the largest batch (one small aggregation)."""
-    row = rows.groupBy("batch_id").count().agg(F.max("count")).collect()[0][0]
-    return int(row or 0)
+# Shards of every batch for SGD and PA. The model depends on it, so it never follows the data.
+DEFAULT_SHARDS = 8
 
 
 def class_labels(dictionaries: DataFrame) -> DataFrame:
@@ -171,10 +163,9 @@ def feature_set_report(spark: SparkSession, tables_dir: str, split: int = 48,
     results = []
     for feature_set, cols in [("reduced", REDUCED_FEATURES), ("full", FULL_FEATURES)]:
         rows = features.usable_records(read_table(spark, tables_dir, "incident_reports"), book, feature_set)
-        n = _largest_batch(rows.where(F.col("batch_id") < split))
         table = BatchTable(spark, rows.select("batch_id", "label", *cols, *[c for c in RECORD_ORDER
                                                                           if c not in cols]),
-                           scratch(base, feature_set), shard_count(n, shards), RECORD_ORDER)
+                           scratch(base, feature_set), shards, RECORD_ORDER)
         train_ids = [b for b in table.batch_ids() if b < split]
         starts = {SGD: LinearParams.zeros(labels, len(cols)), PA: LinearParams.zeros(labels, len(cols))}
         linear = train_linear_batches(table, train_ids, cols, starts, table.shards, RECORD_ORDER)
@@ -200,7 +191,7 @@ def kmeans_seed_first_batch(spark: SparkSession, tables_dir: str, k: int = 8) ->
     return spark.createDataFrame(centres.rows(), "cluster int, n long, centre array<double>")
 
 
-def sgd_sharded_train(spark: SparkSession, tables_dir: str, shards: int = SHARDED_MIN,
+def sgd_sharded_train(spark: SparkSession, tables_dir: str, shards: int = DEFAULT_SHARDS,
                       feature_set: str = "reduced") -> DataFrame:
     """SGD over all feed batches in order; each batch is split into ``shards`` shards
     trained in parallel and averaged by shard size."""
@@ -208,7 +199,6 @@ def sgd_sharded_train(spark: SparkSession, tables_dir: str, shards: int = SHARDE
     cols = REDUCED_FEATURES if feature_set == "reduced" else FULL_FEATURES
     rows = feed_training_rows(spark, tables_dir, feature_set).select("batch_id", "line_no", "pos",
                                                                      "label", *cols)
-    shards = shard_count(_largest_batch(rows), shards)
     table = BatchTable(spark, rows, scratch(run_dir(spark, "sgd_sharded_train"), "rows"), shards, FEED_ORDER)
     start = {SGD: LinearParams.zeros(_labels_list(book), len(cols))}
     out = train_linear_batches(table, table.batch_ids(), cols, start, shards, FEED_ORDER)[SGD]

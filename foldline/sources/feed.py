@@ -16,6 +16,7 @@ counting) is built-in Spark expressions.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -39,9 +40,14 @@ DECODED_SCHEMA = T.StructType([
     T.StructField("vals", T.ArrayType(T.StringType())),
 ])
 
+_HALF_PAIR = re.compile("[\ud800-\udfff]")
 _JSON_WHITESPACE = " \t\n\r\x0b\x0c"
 
 
+class _Number(str):
+    """A number as it was written."""
+
+
 class _Members(list):
     """Members of a JSON object as (key, value) pairs, repeats kept."""
 
@@ -53,19 +59,18 @@ def _reject_constant(text: str):
 def _as_text(value) -> str | None:
     if value is None:
         return None
-    if isinstance(value, str):  # strings, and numbers kept as written
-        return value
-    if isinstance(value, bool):
-        return "true" if value else "false"
-    return json.dumps(_plain(value), separators=(",", ":"), ensure_ascii=False)
+    text = str(value) if isinstance(value, str) else _json(value)
+    # An escape may name half of a surrogate pair, which no encoded text can hold.
+    return _HALF_PAIR.sub("\ufffd", text)
 
 
-def _plain(value):
+def _json(value) -> str:
+    """Compact JSON text with numbers as written and repeated keys kept."""
     if isinstance(value, _Members):
-        return {k: _plain(v) for k, v in value}
+        return "{" + ",".join(f"{_json(k)}:{_json(v)}" for k, v in value) + "}"
     if isinstance(value, list):
-        return [_plain(v) for v in value]
-    return value
+        return "[" + ",".join(map(_json, value)) + "]"
+    return str(value) if isinstance(value, _Number) else json.dumps(value, ensure_ascii=False)
 
 
 def decode_line(text: str | None):
@@ -73,8 +78,8 @@ def decode_line(text: str | None):
     if text is None or text.strip(_JSON_WHITESPACE) == "":
         return BLANK, []
     try:
-        parsed = json.loads(text, object_pairs_hook=_Members, parse_float=str,
-                            parse_int=str, parse_constant=_reject_constant)
+        parsed = json.loads(text, object_pairs_hook=_Members, parse_float=_Number,
+                            parse_int=_Number, parse_constant=_reject_constant)
     except (ValueError, RecursionError):
         return NOT_JSON, []
     if not isinstance(parsed, _Members):

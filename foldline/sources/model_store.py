@@ -152,7 +152,9 @@ class ModelStore:
                                    GROUP + ["attempt"], "left_semi")
 
     def latest(self, model: str | None = None, feature_set: str | None = None) -> DataFrame:
-        """Rows of the newest committed version of each (model, feature_set).
+        """Rows of the version committed last for each (model, feature_set).
+
+        That need not be the highest one: batches may be delivered out of order.
 
         Only the commit log is scanned to choose; the parameters are then read
         with partition pruning on model and feature_set and a pushed-down filter
@@ -163,7 +165,7 @@ class ModelStore:
             commits = commits.where(F.col("model") == model)
         if feature_set is not None:
             commits = commits.where(F.col("feature_set") == feature_set)
-        newest = Window.partitionBy("model", "feature_set").orderBy(F.col("version").desc())
+        newest = Window.partitionBy("model", "feature_set").orderBy(F.col("seq").desc(), F.col("version").desc())
         chosen = collect_rows(commits.withColumn("_v", F.row_number().over(newest)).where(F.col("_v") == 1))
         if not chosen:
             return self.spark.createDataFrame([], MODEL_STORE_SCHEMA)
@@ -177,7 +179,7 @@ class ModelStore:
     def latest_commit(self, model: str, feature_set: str):
         """The newest commit row of (model, feature_set), or None."""
         rows = (self.commits().where((F.col("model") == model) & (F.col("feature_set") == feature_set))
-                .orderBy(F.col("version").desc()).limit(1).collect())
+                .orderBy(F.col("seq").desc(), F.col("version").desc()).limit(1).collect())
         return rows[0] if rows else None
 
     def versions(self, model: str, feature_set: str) -> set[int]:

@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 from foldline.operators import evaluation, features
 from foldline.operators.common import bounded_broadcast, collect_bounded
 from foldline.operators.encoding import attach_code, feature_dictionary, fit_dictionaries
-from foldline.operators.kmeans import CHAIN_ROWS, Centres, chained_steps, kmeans_step, largest_batch
-from foldline.operators.linear import PA, SGD, LinearParams, chained_passes, shard_count, shard_rows, sharded_pass
+from foldline.operators.kmeans import Centres, kmeans_step
+from foldline.operators.linear import PA, SGD, LinearParams, shard_rows, sharded_pass
 from foldline.operators.models import load_scorers, predictions_long
 from foldline.operators.naive_bayes import NaiveBayesScorer, bit_pattern, class_counts
 from foldline.operators.profiling import batch_variance_wide
@@ -32,8 +32,8 @@ from foldline.sources.tables import read_table, table_path
 from foldline.streaming.runner import BatchSink, StagedBatches, run_feed_job
 
 FEED_ORDER = ["batch_id", "line_no", "pos"]
-# Fewest shards per batch for SGD and PA; more are used as batches grow.
-DEFAULT_SHARDS = 1
+# Shards of every batch for SGD and PA. The model depends on it, so it never follows the data.
+DEFAULT_SHARDS = 8
 NB = "bernoulli_nb"
 
 
@@ -135,20 +135,13 @@ class ClassifierTrainer:
         rows = labelled_rows(staged.all(), self.book, self.feature_set) \
             .select(*FEED_ORDER, "label", *self.cols)
         counts = self.batch_counts(rows)
-        largest = max([sum(int(r["n"]) for r in c) for c in counts.values()] or [0])
-        shards = shard_count(largest, self.shards)
-        chained, sharded = {}, None
-        if linear and shards == 1:
-            chained = chained_passes(rows, self.cols, linear, FEED_ORDER[1:])
-        elif linear:
-            sharded = shard_rows(rows, shards, FEED_ORDER).persist()
+        sharded = shard_rows(rows, self.shards, FEED_ORDER).persist() if linear else None
         versions = []
         try:
             for b in staged.batch_ids:
                 n_rows = add_counts(nb, counts.get(b, []))
                 if linear and n_rows:
-                    linear = chained[b] if shards == 1 else sharded_pass(
-                        sharded.where(F.col("batch_id") == b), self.cols, linear, shards)
+                    linear = sharded_pass(sharded.where(F.col("batch_id") == b), self.cols, linear, self.shards)
                 seen += n_rows
                 versions += self.versions(b, nb, linear, seen)
         finally:
@@ -208,14 +201,10 @@ class KMeansTrainer:
         centres, seen = self._memory
         rows = labelled_rows(staged.all(), self.book, self.feature_set, require_label=False) \
             .select("batch_id", *self.cols)
-        chained = chained_steps(rows, self.cols, centres) if largest_batch(rows) <= CHAIN_ROWS else None
         versions = []
         for b in staged.batch_ids:
             before = sum(centres.counts)
-            if chained is not None:
-                centres = chained.get(b, centres)
-            else:
-                centres = kmeans_step(rows.where(F.col("batch_id") == b), self.cols, centres)
+            centres = kmeans_step(rows.where(F.col("batch_id") == b), self.cols, centres)
             seen += sum(centres.counts) - before
             versions.append((b, "kmeans", self.feature_set,
                              [(str(c), n, None, v, None) for c, n, v in centres.rows()], seen))

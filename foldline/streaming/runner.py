@@ -8,6 +8,10 @@ is deduplicated by (batch_id, line_no), stripped of batch ids already in the
 ledger, decoded once into a staged table partitioned by batch_id, and handed
 to the job, which commits per batch id. Batch ids are applied in ascending
 order within a micro-batch.
+
+A drained run takes all files that are there as one delivery, so a feed batch may
+lie in several files and in any order. Lines that come for a batch already applied
+can't change it any more; those not seen before are kept in a table of late lines.
 """
 
 from __future__ import annotations
@@ -31,19 +35,17 @@ MAX_BATCHES_PER_TRIGGER = 1_000_000
 STOP_MARKER = "foldline: batch limit reached"
 
 
-def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
+def feed_stream(spark: SparkSession, source: str) -> DataFrame:
     """The feed at ``source`` as a stream of lines with the declared feed schema.
 
-    ``source`` is a landing folder whose files each hold whole feed batches, or a
-    single Parquet file, which is streamed as one delivery.
+    ``source`` is a landing folder or a single Parquet file.
     """
     path = source
     if _is_file(spark, source):
         head, tail = os.path.split(source)
         # A pattern that matches only this file makes a file usable as a stream source.
         path = os.path.join(head, globmod.escape(tail[:-1]) + f"[{tail[-1]}]")
-    return (spark.readStream.schema(FEED_SCHEMA)
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(path))
+    return spark.readStream.schema(FEED_SCHEMA).parquet(path)
 
 
 class BatchSink:
@@ -131,14 +133,23 @@ class StagedBatches:
         return self.decoded
 
 
+def keep_late_lines(spark: SparkSession, lines: DataFrame, applied_ids: list[int], staging: str) -> None:
+    """Append the lines of applied batches that no earlier delivery had to ``late`` under ``staging``."""
+    seen = os.path.join(staging, "seen")
+    if applied_ids and _exists(spark, seen):
+        known = spark.read.schema("batch_id long, line_no long").parquet(seen)
+        late = lines.where(F.col("batch_id").isin(applied_ids)).join(known, ["batch_id", "line_no"], "left_anti")
+        if not late.isEmpty():
+            late.write.mode("append").parquet(os.path.join(staging, "late"))
+
+
 class _StopRequested(Exception):
     pass
 
 
 def run_feed_job(spark: SparkSession, source: str, checkpoint: str, staging: str,
                  applied: Callable[[], set[int]], apply: Callable[[StagedBatches], None],
-                 max_batches: int | None = None, max_files_per_trigger: int = 1,
-                 processing_time: str | None = None, timeout: float | None = None) -> bool:
+                 max_batches: int | None = None, processing_time: str | None = None, timeout: float | None = None) -> bool:
     """Run the stream until the source is drained (or ``max_batches`` feed batches
     were applied in this run). Returns True when the source was drained.
 
@@ -158,11 +169,13 @@ def run_feed_job(spark: SparkSession, source: str, checkpoint: str, staging: str
                                       "batch ids")
             done = applied()
             todo = sorted(int(r[0]) for r in present if int(r[0]) not in done)
+            keep_late_lines(spark, lines, sorted(int(r[0]) for r in present if int(r[0]) in done), staging)
             if max_batches is not None:
                 todo = todo[:max_batches - state["done"]]
             staged = None
             if todo:
                 new_lines = lines.where(F.col("batch_id").isin(todo))
+                new_lines.select("batch_id", "line_no").write.mode("append").parquet(os.path.join(staging, "seen"))
                 staged = StagedBatches(spark, new_lines,
                                        os.path.join(staging, f"epoch-{epoch_id}-{uuid.uuid4().hex}"), todo)
         finally:
@@ -173,7 +186,7 @@ def run_feed_job(spark: SparkSession, source: str, checkpoint: str, staging: str
         if max_batches is not None and state["done"] >= max_batches:
             raise _StopRequested(STOP_MARKER)
 
-    writer = (feed_stream(spark, source, max_files_per_trigger).writeStream
+    writer = (feed_stream(spark, source).writeStream
               .foreachBatch(handle).option("checkpointLocation", checkpoint))
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     query = writer.start()

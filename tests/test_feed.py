@@ -8,7 +8,13 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
+from pyspark.sql import functions as F
+
+from foldline.functions.values import bigint_from_text, datetime_from_text, double_from_text
+from foldline.operators.encoding import encode_strict
 from foldline.sources import feed
+from foldline.sources.feed import decode_line
 
 GOOD = {"f0": "2014-03-07 18:05:00", "f1": "VANDALISM", "f2": "BROKEN WINDOW, SHOP", "f3": "Friday",
         "f4": "MISSION", "f5": "NONE", "f6": "1 EXAMPLE ST", "f7": -122.41, "f8": "37.76"}
@@ -77,3 +83,25 @@ def test_split_payloads_keeps_empty_pieces(spark):
 def test_dedupe_lines_drops_copies(spark):
     df = spark.createDataFrame([(1, 0, "x"), (1, 0, "x"), (1, 1, "y")], "batch_id long, line_no long, value string")
     assert feed.dedupe_lines(df).count() == 2
+
+
+def test_odd_escapes_and_nested_numbers_are_decoded():
+    # Made-up corrupted text: half of a surrogate pair, and numbers inside a list.
+    kind, members = decode_line('{"a": {"0": "x\\ud800y", "1": [1.50, 2, "z"], "2": 1E5, "3": {"k": 0.10}}}')
+    assert members == [(True, ["x\ufffdy", '[1.50,2,"z"]', "1E5", '{"k":0.10}'])]
+
+
+def test_values_with_trailing_text_are_not_accepted(spark):
+    rows = [("2021-02-03 04:05:06", "12", "1.5"), ("2021-02-03 04:05:06\n", "12\n", "1.5d"), ("", "", "12F")]
+    df = spark.createDataFrame(rows, "d string, n string, x string")
+    found = df.select(datetime_from_text(F.col("d")).isNotNull(), bigint_from_text(F.col("n")), double_from_text(F.col("x")))
+    assert [tuple(r) for r in found.collect()] == [(True, 12, 1.5), (False, None, None), (False, None, None)]
+
+
+def test_strict_encoding_codes_known_values_and_names_an_unknown_one(spark):
+    book = spark.createDataFrame([("day_of_week", "Friday", 1), ("pd_district", "PARK", 1)], "feature string, value string, code int")
+    frame = lambda day: spark.createDataFrame([(day, "PARK"), (None, None)], "day_of_week string, pd_district string")
+    coded = encode_strict(frame("Friday"), book).select("dow", "district").collect()
+    assert sorted(coded, key=str) == [(1, 1), (None, None)]
+    with pytest.raises(Exception, match="unknown day_of_week value: 'Friday '"):
+        encode_strict(frame("Friday "), book).collect()

@@ -187,43 +187,30 @@ def test_many_shards_average_on_cluster_equals_collected(spark):
     assert on_cluster.t == collected.t == 300
 
 
-def test_shard_count_grows_with_batch():
-    from foldline.operators.linear import shard_count
-
-    assert shard_count(1_000, 8) == 8
-    assert shard_count(10_000_000, 8, rows_per_shard=500_000) == 20
-    assert shard_count(0, 1) == 1
-
-
-def test_chained_passes_equal_batch_by_batch_passes(spark):
-    from foldline.operators.linear import chained_passes
+def test_sharded_training_does_not_depend_on_the_file_layout(spark, scratch):
+    from foldline.operators.training import BatchTable, train_linear_batches
 
     rng = np.random.default_rng(21)
     data = [(int(b), str(rng.choice(["p", "q", "r"])), float(rng.integers(0, 5)), float(rng.normal()), float(i))
-            for i, b in enumerate(rng.integers(0, 4, 150))]
+            for i, b in enumerate(rng.integers(0, 3, 400))]
     df = spark.createDataFrame(data, "batch_id long, label string, f0 double, f1 double, seq double")
-    start = {SGD: LinearParams.zeros(["p", "q", "r"], 2), PA: LinearParams.zeros(["p", "q", "r"], 2)}
-    chained = chained_passes(df, ["f0", "f1"], start, ["seq"])
-    params = start
-    for b in range(4):
-        params = linear_pass(df.where(F.col("batch_id") == b), ["f0", "f1"], params, 1, ["seq"])
-        for name in (SGD, PA):
-            assert np.allclose(chained[b][name].weights, params[name].weights, rtol=1e-12, atol=1e-12)
-            assert np.allclose(chained[b][name].intercepts, params[name].intercepts, rtol=1e-12, atol=1e-12)
-            assert chained[b][name].t == params[name].t
-
+    trained = []
+    for name, rows in [("one", df.orderBy(F.desc("seq")).coalesce(1)), ("many", df.repartition(7))]:
+        table = BatchTable(spark, rows, f"{scratch}/{name}", 8, ["seq"])
+        start = {SGD: LinearParams.zeros(["p", "q", "r"], 2)}
+        trained.append(train_linear_batches(table, [0, 1, 2], ["f0", "f1"], start, 8, ["seq"])[SGD])
+    assert np.allclose(trained[0].weights, trained[1].weights, rtol=1e-12, atol=1e-12)
+    assert trained[0].t == trained[1].t == 400
 
-def test_chained_kmeans_equals_step_by_step(spark):
-    from foldline.operators.kmeans import chained_steps
 
+def test_kmeans_step_moves_centres_to_weighted_means(spark):
     rng = np.random.default_rng(8)
-    data = [(int(b), float(rng.normal()), float(rng.integers(0, 4))) for b in sorted(rng.integers(0, 5, 400))]
-    data += [(7, 1.0, 1.0)]
-    df = spark.createDataFrame(data, "batch_id long, a double, b double")
+    rows = np.column_stack([rng.normal(size=400), rng.integers(0, 4, 400)])
     start = Centres([0, 1, 2], [[0.0, 0.0], [1.0, 2.0], [-1.0, 3.0]], [0, 5, 0])
-    chained = chained_steps(df, ["a", "b"], start)
-    centres = start
-    for b in [0, 1, 2, 3, 4, 7]:
-        centres = kmeans_step(df.where(F.col("batch_id") == b), ["a", "b"], centres)
-        assert chained[b].counts == centres.counts
-        assert np.allclose(chained[b].centres, centres.centres, rtol=1e-12, atol=1e-12)
+    step = kmeans_step(spark.createDataFrame(rows.tolist(), "a double, b double").repartition(5), ["a", "b"], start)
+    centres = np.array(start.centres)
+    nearest = ((rows[:, None] - centres[None]) ** 2).sum(2).argmin(1)
+    for k, n in enumerate(start.counts):
+        own = rows[nearest == k]
+        assert step.counts[k] == n + len(own)
+        assert np.allclose(step.centres[k], (n * centres[k] + own.sum(0)) / (n + len(own)))

@@ -87,6 +87,30 @@ def test_stream_equals_batch_and_replay_is_applied_once(spark, scratch):
     assert store.versions(NB, "reduced") == {0, 1, 2, 3, 4}
 
 
+def test_batches_spread_over_files_in_any_order_lose_no_line(spark, scratch):
+    rows = _feed_rows(5)
+    source = os.path.join(scratch, "spread")
+    # Later batches come first, and the lines of every batch lie in two files.
+    for own in ([r for r in rows[::-1] if r[1] % 2 == k] for k in (0, 1)):
+        spark.createDataFrame(own, "batch_id long, line_no long, value string").coalesce(1).write.mode("append").parquet(source)
+    store, drained = train_stream(spark, source, _book(spark), "reduced", [NB], _paths(scratch, "spread_job"))
+    assert drained
+    assert _model(store) == _batch_model(spark, rows)
+
+
+def test_later_deliveries_of_earlier_batches_count_and_late_lines_are_kept(spark, scratch):
+    rows = _feed_rows(4)
+    source, paths = os.path.join(scratch, "in_turn"), _paths(scratch, "in_turn_job")
+    first = [r for r in rows if r[0] >= 2 and r[:2] != (2, 5)]
+    for delivery in (first, [r for r in rows if r not in first] + first[:3]):
+        (spark.createDataFrame(delivery, "batch_id long, line_no long, value string").coalesce(1)
+         .write.mode("append").parquet(source))
+        store, _ = train_stream(spark, source, _book(spark), "reduced", [NB], paths)
+    assert _model(store) == _batch_model(spark, [r for r in rows if r[:2] != (2, 5)])
+    late = spark.read.parquet(os.path.join(paths.staging, "late")).collect()
+    assert [(r.batch_id, r.line_no) for r in late] == [(2, 5)]
+
+
 def test_restart_equals_unbroken_run(spark, scratch):
     rows = _feed_rows(6, seed=9)
     source = _landing(spark, scratch, rows, list(range(6)))
