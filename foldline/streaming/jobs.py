@@ -200,14 +200,17 @@ class KMeansTrainer:
                             int(c["rows_seen"] or 0) if c is not None else 0)
         centres, seen = self._memory
         rows = labelled_rows(staged.all(), self.book, self.feature_set, require_label=False) \
-            .select("batch_id", *self.cols)
+            .select("batch_id", *self.cols).persist()
         versions = []
-        for b in staged.batch_ids:
-            before = sum(centres.counts)
-            centres = kmeans_step(rows.where(F.col("batch_id") == b), self.cols, centres)
-            seen += sum(centres.counts) - before
-            versions.append((b, "kmeans", self.feature_set,
-                             [(str(c), n, None, v, None) for c, n, v in centres.rows()], seen))
+        try:
+            for b in staged.batch_ids:
+                before = sum(centres.counts)
+                centres = kmeans_step(rows.where(F.col("batch_id") == b), self.cols, centres)
+                seen += sum(centres.counts) - before
+                versions.append((b, "kmeans", self.feature_set,
+                                 [(str(c), n, None, v, None) for c, n, v in centres.rows()], seen))
+        finally:
+            rows.unpersist()
         self.store.write_many(versions)
         self._memory = (centres, seen)
         self.applied().update(staged.batch_ids)
