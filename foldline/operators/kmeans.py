@@ -106,19 +106,21 @@ def kmeans_step(rows: DataFrame, features: list[str], centres: Centres) -> Centr
     return apply_sums(centres, partition_sums(rows, features, centres), len(features))
 
 
-def seed_centres(rows: DataFrame, features: list[str], k: int = 8, seed: int = 42) -> Centres:
+def seed_centres(rows: DataFrame, features: list[str], k: int = 8, seed: int = 42, repeat: bool = False) -> Centres:
     """Initial centres from one batch with Spark MLlib's seeded k-means|| init.
 
     The first batch must hold at least k distinct vectors; a smaller one is
-    rejected so that seeding waits for the next batch.
+    rejected so that seeding waits for the next batch, unless ``repeat`` allows
+    equal centres.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
     vecs = rows.select(array_to_vector(F.array(*[F.col(c).cast("double") for c in features])).alias("v"))
     distinct = vecs.select(F.col("v").cast("string")).distinct().limit(k).count()
-    if distinct < k:
+    if distinct < k and not repeat:
         raise ValueError(f"need at least {k} distinct rows to seed {k} centres, got {distinct}")
     model = KMeans(k=k, seed=seed, featuresCol="v", initMode="k-means||", maxIter=1).fit(vecs)
-    centres = [list(map(float, c)) for c in model.clusterCenters()]
+    found = [list(map(float, c)) for c in model.clusterCenters()]
+    centres = [found[i % len(found)] for i in range(k)]
     return Centres(list(range(len(centres))), centres, [0] * len(centres))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from foldline.operators import encoding, evaluation, features
 from foldline.operators.common import collect_bounded
-from foldline.operators.kmeans import Centres, seed_centres
+from foldline.operators.kmeans import Centres, kmeans_step, seed_centres
 from foldline.operators.linear import PA, SGD, LinearParams, linear_pass
 from foldline.operators.models import predictions_long
 from foldline.operators.naive_bayes import NaiveBayesScorer, nb_train
@@ -191,6 +191,39 @@ def kmeans_seed_first_batch(spark: SparkSession, tables_dir: str, k: int = 8) ->
     return spark.createDataFrame(centres.rows(), "cluster int, n long, centre array<double>")
 
 
+def seeded_kmeans_purity(spark: SparkSession, tables_dir: str, split: int = 48) -> DataFrame:
+    """Purity of held-out feed batches under k-means centres trained from two sets of seeds.
+
+    Both sets are trained on the batches below ``split``: one starts from seeds chosen in the
+    first batch, the other from the stored ones.
+    """
+    path = scratch(run_dir(spark, "seeded_kmeans_purity"), "rows")
+    book = read_table(spark, tables_dir, "code_book")
+    feed_training_rows(spark, tables_dir, "full", require_label=False).select(
+        "batch_id", F.col("category").alias("label"), *FULL_FEATURES).write.parquet(path)
+    rows = spark.read.parquet(path)
+    stored = read_table(spark, tables_dir, "model_store").where(
+        "model = 'kmeans' and feature_set = 'full' and version = 0")
+    first = kmeans_seed_first_batch(spark, tables_dir).collect()
+    starts = {"seeded": Centres([r["cluster"] for r in first], [r["centre"] for r in first], [0] * len(first)),
+              "stored": Centres.from_model(stored, use_counts=False)}
+    training = rows.where(F.col("batch_id") < split).persist()
+    ids = sorted(r[0] for r in training.select("batch_id").distinct().collect())
+    held_out = rows.where(F.col("batch_id") >= split).join(F.broadcast(class_labels(book)), "label", "left_semi")
+    out = None
+    for name, centres in starts.items():
+        for b in ids if centres.clusters else []:
+            centres = kmeans_step(training.where(F.col("batch_id") == b), FULL_FEATURES, centres)
+        cluster = centres.assign(FULL_FEATURES) if centres.clusters else F.lit(0)
+        found = evaluation.with_mean(
+            evaluation.purity(held_out.select("batch_id", "label", cluster.alias("cluster")), ["batch_id"]),
+            "purity", [], f"mean_{name}").withColumnRenamed("purity", f"{name}_purity")
+        out = found if out is None else out.join(found.drop("n"), "batch_id")
+    training.unpersist()
+    seeds = F.array(*[F.array(*map(F.lit, r["centre"])) for r in first]).cast("array<array<double>>")
+    return out.select("batch_id", "n", "seeded_purity", "stored_purity", "mean_seeded", "mean_stored", seeds.alias("seeds"))
+
+
 def sgd_sharded_train(spark: SparkSession, tables_dir: str, shards: int = DEFAULT_SHARDS,
                       feature_set: str = "reduced") -> DataFrame:
     """SGD over all feed batches in order; each batch is split into ``shards`` shards

@@ -212,8 +212,16 @@ def bind_unlabelled(decoded: DataFrame) -> DataFrame:
 
 def labelled_rejects(decoded: DataFrame) -> DataFrame:
     """Every line or labelled record that cannot be bound, with its reason."""
-    reason = (F.when(F.col("line_kind") != OBJECT, F.col("line_kind"))
-              .otherwise(labelled_record_problem(F.col("vals"), F.col("is_record"))))
+    return _rejects(decoded, labelled_record_problem(F.col("vals"), F.col("is_record")))
+
+
+def unlabelled_rejects(decoded: DataFrame) -> DataFrame:
+    """Every line or unlabelled record that cannot be bound, with its reason."""
+    return _rejects(decoded, unlabelled_record_problem(F.col("vals"), F.col("is_record")))
+
+
+def _rejects(decoded: DataFrame, problem: Column) -> DataFrame:
+    reason = F.when(F.col("line_kind") != OBJECT, F.col("line_kind")).otherwise(problem)
     return (decoded.select("batch_id", "line_no", "pos", reason.alias("reason"),
                            F.col("value").alias("raw"))
             .where(F.col("reason").isNotNull()))

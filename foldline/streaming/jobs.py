@@ -18,8 +18,9 @@ from pyspark.sql import types as T
 
 from foldline.operators import evaluation, features
 from foldline.operators.common import bounded_broadcast, collect_bounded
-from foldline.operators.encoding import attach_code, feature_dictionary, fit_dictionaries
-from foldline.operators.kmeans import Centres, kmeans_step
+from foldline.operators.encoding import feature_dictionary, fit_dictionaries
+from foldline.operators.feed_counts import feed_counts
+from foldline.operators.kmeans import Centres, kmeans_step, seed_centres
 from foldline.operators.linear import PA, SGD, LinearParams, shard_rows, sharded_pass
 from foldline.operators.models import load_scorers, predictions_long
 from foldline.operators.naive_bayes import NaiveBayesScorer, bit_pattern, class_counts
@@ -80,8 +81,8 @@ class ClassifierTrainer:
     loaded from the store once per run and then kept in memory; naive Bayes
     counts for all batches of a micro-batch come from one grouped aggregation,
     the order-dependent linear learners take one sharded pass per batch, and
-    the versions of a micro-batch are committed together after they are all
-    computed, so a failure commits none of them and the retry recomputes them.
+    every batch is committed, for all learners at once, before the next one
+    begins. After a failure the stream goes on from the last committed batch.
     """
 
     def __init__(self, spark: SparkSession, store: ModelStore, book: DataFrame, feature_set: str,
@@ -136,20 +137,18 @@ class ClassifierTrainer:
             .select(*FEED_ORDER, "label", *self.cols)
         counts = self.batch_counts(rows)
         sharded = shard_rows(rows, self.shards, FEED_ORDER).persist() if linear else None
-        versions = []
         try:
             for b in staged.batch_ids:
                 n_rows = add_counts(nb, counts.get(b, []))
                 if linear and n_rows:
                     linear = sharded_pass(sharded.where(F.col("batch_id") == b), self.cols, linear, self.shards)
                 seen += n_rows
-                versions += self.versions(b, nb, linear, seen)
+                self.store.write_many(self.versions(b, nb, linear, seen))
+                self.applied().add(b)
         finally:
             if sharded is not None:
                 sharded.unpersist()
-        self.store.write_many(versions)
         self._memory = (nb, linear, seen)
-        self.applied().update(staged.batch_ids)
 
     def versions(self, b, nb, linear, seen):
         sizes = {label: v[0] for label, v in nb.items()}
@@ -180,8 +179,9 @@ class KMeansTrainer:
     """Mini-batch k-means over one feature set, one step per feed batch."""
 
     def __init__(self, spark: SparkSession, store: ModelStore, book: DataFrame, seeds: Centres,
-                 feature_set: str = "full"):
+                 feature_set: str = "full", labelled: bool = True):
         self.spark, self.store, self.book, self.seeds = spark, store, book, seeds
+        self.labelled = labelled
         self.feature_set = feature_set
         self.cols = _cols(feature_set)
         self._applied: set[int] | None = None
@@ -199,21 +199,37 @@ class KMeansTrainer:
             self._memory = (Centres.from_model_rows(latest) if latest else self.seeds,
                             int(c["rows_seen"] or 0) if c is not None else 0)
         centres, seen = self._memory
-        rows = labelled_rows(staged.all(), self.book, self.feature_set, require_label=False) \
-            .select("batch_id", *self.cols).persist()
-        versions = []
+        usable = (labelled_rows(staged.all(), self.book, self.feature_set, require_label=False) if self.labelled
+                  else unlabelled_rows(staged.all(), self.book, self.feature_set))
+        rows = usable.select("batch_id", *self.cols).persist()
         try:
             for b in staged.batch_ids:
                 before = sum(centres.counts)
                 centres = kmeans_step(rows.where(F.col("batch_id") == b), self.cols, centres)
                 seen += sum(centres.counts) - before
-                versions.append((b, "kmeans", self.feature_set,
-                                 [(str(c), n, None, v, None) for c, n, v in centres.rows()], seen))
+                self.store.write_many([(b, "kmeans", self.feature_set,
+                                        [(str(c), n, None, v, None) for c, n, v in centres.rows()], seen)])
+                self.applied().add(b)
         finally:
             rows.unpersist()
-        self.store.write_many(versions)
         self._memory = (centres, seen)
-        self.applied().update(staged.batch_ids)
+
+
+def with_quarantine(spark: SparkSession, paths: JobPaths, rejects, apply):
+    """``apply`` preceded by storing what ``rejects`` finds in the decoded lines of each batch."""
+    sink = quarantine(spark, paths)
+
+    def both(staged: StagedBatches) -> None:
+        sink.write(rejects(staged.all()), staged.batch_ids)
+        apply(staged)
+
+    return both
+
+
+def quarantine(spark: SparkSession, paths: JobPaths) -> BatchSink:
+    """The lines and records that a job set aside, with the reason."""
+    return BatchSink(spark, os.path.join(paths.output, "quarantine"),
+                     _schema("batch_id long, line_no long, pos int, reason string, raw string"))
 
 
 def train_stream(spark: SparkSession, source: str, book: DataFrame, feature_set: str, learners: list[str],
@@ -223,8 +239,8 @@ def train_stream(spark: SparkSession, source: str, book: DataFrame, feature_set:
     whether the source was drained (False when stopped after ``max_batches``)."""
     store = ModelStore(spark, paths.output)
     trainer = ClassifierTrainer(spark, store, book, feature_set, learners, shards)
-    drained = run_feed_job(spark, source, paths.checkpoint, paths.staging, trainer.applied, trainer.apply,
-                           max_batches=max_batches)
+    drained = run_feed_job(spark, source, paths.checkpoint, paths.staging, trainer.applied,
+                           with_quarantine(spark, paths, feed.labelled_rejects, trainer.apply), max_batches=max_batches)
     return store, drained
 
 
@@ -308,7 +324,7 @@ def _train_kmeans(spark: SparkSession, tables_dir: str, job: str, feature_set: s
     trainer = KMeansTrainer(spark, store, read_table(spark, tables_dir, "code_book"),
                             _seeds(spark, tables_dir, feature_set), feature_set)
     run_feed_job(spark, table_path(tables_dir, "train_feed"), paths.checkpoint, paths.staging,
-                 trainer.applied, trainer.apply)
+                 trainer.applied, with_quarantine(spark, paths, feed.labelled_rejects, trainer.apply))
     return store.latest("kmeans", feature_set).select(F.col("label").cast("int").alias("cluster"), "n",
                                                       F.col("weights").alias("centre"))
 
@@ -325,11 +341,47 @@ def stream_train_kmeans_reduced(spark: SparkSession, tables_dir: str) -> DataFra
     return _train_kmeans(spark, tables_dir, "stream_train_kmeans_reduced", "reduced")
 
 
+def cluster_score_feed(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
+    """``k`` clusters learned from the unlabelled feed itself, and how many of its records each one gets.
+
+    The starting centres come from the first batch with at least ``k`` usable records, or from all
+    records if there is none. They are stored as the version before the first batch. The table
+    ``assigned`` holds every record's key and final cluster. A feed without usable records has no clusters.
+    """
+    paths = JobPaths.fresh(spark, "cluster_score_feed")
+    book = read_table(spark, tables_dir, "code_book")
+    lines = feed.dedupe_lines(read_table(spark, tables_dir, "score_feed"))
+    rows = unlabelled_rows(feed.decode_feed(lines), book, "full").select(*FEED_ORDER, "id", *FULL_FEATURES)
+    rows.write.parquet(os.path.join(paths.output, "records"))
+    rows = spark.read.schema(rows.schema).parquet(os.path.join(paths.output, "records"))
+    schema = "cluster int, seed array<double>, n long, centre array<double>, members long"
+    if rows.isEmpty():
+        return spark.createDataFrame([], schema)
+    first = rows.groupBy("batch_id").count().where(F.col("count") >= k).agg(F.min("batch_id")).first()[0]
+    seeds = seed_centres(rows if first is None else rows.where(F.col("batch_id") == first), FULL_FEATURES, k, repeat=True)
+
+    store = ModelStore(spark, os.path.join(paths.output, "models"))
+    store.write_many([(-1, "kmeans", "full", [(str(c), n, None, v, None) for c, n, v in seeds.rows()], 0)])
+    trainer = KMeansTrainer(spark, store, book, seeds, labelled=False)
+    run_feed_job(spark, table_path(tables_dir, "score_feed"), paths.checkpoint, paths.staging, trainer.applied,
+                 with_quarantine(spark, paths, feed.unlabelled_rejects, trainer.apply))
+    final = Centres.from_model(store.latest("kmeans", "full"))
+    assigned = os.path.join(paths.output, "assigned")
+    rows.select(*FEED_ORDER, "id", final.assign(FULL_FEATURES).alias("cluster")).write.parquet(assigned)
+    members = spark.read.parquet(assigned).groupBy("cluster").agg(F.count("*").alias("members"))
+    learned = spark.createDataFrame([(c, s, n, v) for (c, _, s), (_, n, v) in zip(seeds.rows(), final.rows())],
+                                    "cluster int, seed array<double>, n long, centre array<double>")
+    return learned.join(members, "cluster", "left").fillna(0, ["members"])
+
+
 # ---------------------------------------------------------------- output streams
 
 
-def _sink_job(spark, tables_dir, job, feed_name, schema, make_rows):
-    """Run a stream whose micro-batches become batch partitions of an output table."""
+def _sink_job(spark, tables_dir, job, feed_name, schema, make_rows, rejects=None):
+    """Run a stream whose micro-batches become batch partitions of an output table.
+
+    With ``rejects``, the lines and records that it finds are stored apart.
+    """
     paths = JobPaths.fresh(spark, job)
     sink = BatchSink(spark, paths.output, schema)
 
@@ -337,7 +389,7 @@ def _sink_job(spark, tables_dir, job, feed_name, schema, make_rows):
         sink.write(make_rows(staged), staged.batch_ids)
 
     run_feed_job(spark, table_path(tables_dir, feed_name), paths.checkpoint, paths.staging,
-                 sink.applied, apply)
+                 sink.applied, with_quarantine(spark, paths, rejects, apply) if rejects else apply)
     return sink.read()
 
 
@@ -473,29 +525,46 @@ def stream_variance_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_batch_guard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per feed batch and learner of the three-model stream: applied, empty or rejected."""
+    """What the three-model training stream does with each feed batch, per learner.
+
+    A batch with training rows is applied, whatever else it holds; one that holds only lines and
+    records to set aside is rejected, and one with neither is empty.
+    """
     book = read_table(spark, tables_dir, "code_book")
-    classes = feature_dictionary(book, "category").select(F.col("value").alias("_class"), F.lit(1).alias("_known"))
-    schema = _schema("batch_id long, model string, status string, rows long")
+    schema = _schema("batch_id long, model string, status string, rows long, set_aside long, unknown_labels long")
 
     def rows(staged: StagedBatches) -> DataFrame:
-        bound = feed.bind_labelled(staged.all())
-        coded = attach_code(bound, book, "day_of_week", "day_of_week", "dow", how="inner")
-        coded = attach_code(coded, book, "pd_district", "pd_district", "district", how="inner")
-        coded = coded.join(F.broadcast(classes), coded["category"] == classes["_class"], "left")
-        per = coded.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"),
-                                            F.count(F.when(F.col("_known").isNull(), 1)).alias("_bad"))
-        present = spark.createDataFrame([(int(b),) for b in staged.batch_ids], "batch_id long")
-        status = present.join(per, "batch_id", "left").select(
-            "batch_id", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
-            F.when(F.coalesce(F.col("rows"), F.lit(0)) == 0, F.lit("empty"))
-            .when(F.col("_bad") > 0, F.lit("rejected")).otherwise(F.lit("applied")).alias("status"))
-        models = spark.createDataFrame([(m,) for m in CLASSIFIERS], "model string")
-        return status.join(F.broadcast(models), how="inner").select("batch_id", "model", "status", "rows")
+        n, aside = F.col("usable_records"), F.col("records") - F.col("usable_records") + F.col("bad_lines")
+        status = F.when(n > 0, "applied").when(aside > 0, "rejected").otherwise("empty")
+        return feed_counts(staged.all(), book).select(
+            "batch_id", F.explode(F.array(*map(F.lit, CLASSIFIERS))).alias("model"), status.alias("status"),
+            n.alias("rows"), aside.alias("set_aside"), "unknown_labels")
 
     return _sink_job(spark, tables_dir, "stream_batch_guard", "train_feed", schema, rows)
 
 
+def train_then_score_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable record of the unlabelled feed with the category that each of three classifiers
+    predicts, after these have been trained on the whole labelled feed.
+
+    Without any training rows naive Bayes predicts nothing.
+    """
+    book = read_table(spark, tables_dir, "code_book")
+    store = _train(spark, tables_dir, "train_then_score_feeds", "reduced", CLASSIFIERS)[0]
+    scorers = {m: LinearParams.zeros(_class_list(book), len(REDUCED_FEATURES)) for m in (PA, SGD)}
+    scorers |= load_scorers(store.latest(feature_set="reduced"), "reduced", CLASSIFIERS, len(REDUCED_FEATURES))
+    trained = store.latest(NB, "reduced").where("n > 0").limit(1).count() > 0
+    schema = _schema("batch_id long, line_no long, pos int, id long, "
+                     + ", ".join(f"{m} string" for m in CLASSIFIERS))
+
+    def rows(staged: StagedBatches) -> DataFrame:
+        return unlabelled_rows(staged.all(), book, "reduced").select(*FEED_ORDER, "id", *[
+            (scorers[m].predict(REDUCED_FEATURES) if m != NB or trained else F.lit(None).cast("string")).alias(m)
+            for m in CLASSIFIERS])
+
+    return _sink_job(spark, tables_dir, "score_after_training", "score_feed", schema, rows, feed.unlabelled_rejects)
+
+
 def preview_sink(spark: SparkSession, tables_dir: str, rows_per_batch: int = 20,
                  show: bool = False) -> DataFrame:
     """The first twenty rows (in delivery order) of each feed batch's reduced features,
