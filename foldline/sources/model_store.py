@@ -14,9 +14,11 @@ import os
 import time
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from foldline.schemas import MODEL_COMMITS_SCHEMA, MODEL_STORE_SCHEMA
 
@@ -125,11 +127,17 @@ class ModelStore:
                              None, attempt))
             commits.append((int(version), model, feature_set, len(params),
                             None if rows_seen is None else int(rows_seen), None, attempt, seq))
-        (self.spark.createDataFrame(data, self.PARAMS_SCHEMA).withColumn("saved_at", F.localtimestamp())
+        (self._small_table(data, self.PARAMS_SCHEMA).withColumn("saved_at", F.localtimestamp())
          .coalesce(1).write.mode("append").partitionBy("model", "feature_set").parquet(self.params_path))
-        (self.spark.createDataFrame(commits, self.COMMITS_SCHEMA).withColumn("committed_at", F.localtimestamp())
+        (self._small_table(commits, self.COMMITS_SCHEMA).withColumn("committed_at", F.localtimestamp())
          .coalesce(1).write.mode("append").parquet(self.commits_path))
 
+    def _small_table(self, rows: list[tuple], schema: T.StructType) -> DataFrame:
+        """``rows`` handed over as Arrow data, which needs no Python worker to read them."""
+        fields = to_arrow_schema(schema)
+        columns = [pa.array(c, f.type) for c, f in zip(zip(*rows), fields)]
+        return self.spark.createDataFrame(pa.Table.from_arrays(columns, names=fields.names), schema)
+
     def _params(self) -> DataFrame:
         return self.spark.read.schema(self.PARAMS_SCHEMA).parquet(self.params_path)
 
