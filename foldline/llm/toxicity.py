@@ -1,8 +1,10 @@
 """Toxicity by multiple-instance learning: documents carry labels, sentences get scores.
 
 A sentence is toxic with probability sigmoid(bias + weights of its words), and a
-document is toxic if any sentence is: 1 - prod(1 - p), the noisy-or. The weights are
-fitted to document labels alone; the sentence scores then say where the offence is.
+document is toxic if any sentence is: 1 - prod(1 - p), the noisy-or. Only sentences with a
+word that the model knows count; the others say nothing, and any small chance given to each
+would add up over a long document. The weights are fitted to document labels alone; the
+sentence scores then say where the offence is.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ SCORE_TYPE = "score double, offending array<struct<start: int, end: int, score:
 
 @dataclass
 class ToxicityModel:
-    """Weights by word feature, and the bias of a sentence."""
+    """Weights by word feature, and the bias of a sentence that has any of them."""
 
     weights: dict[str, float]
     bias: float
@@ -74,16 +76,22 @@ def telling_features(sample: DataFrame, least_ratio: float = 30.0) -> list[str]:
 
 
 def _fit(frames, names: dict[str, int], epochs: int, rate: float):
-    """Adam on the noisy-or likelihood of the documents in ``frames``; yields the model's row."""
+    """Adam on the noisy-or likelihood of the documents in ``frames``; yields the model's row.
+
+    Sentences without any of ``names`` are left out, and so are documents that have no others.
+    """
     slots, sentence_of, document_of, labels = [], [], [], []
     for pdf in frames:
         for text, label in zip(pdf["text"], pdf["label"]):
-            for sentence in SENTENCE.findall(text or "") or [""]:
+            before = len(document_of)
+            for sentence in SENTENCE.findall(text or ""):
                 found = [names[f] for w in set(sentence.split()) for f in features(w) if f in names]
-                slots.extend(found)
-                sentence_of.extend([len(document_of)] * len(found))
-                document_of.append(len(labels))
-            labels.append(label)
+                if found:
+                    slots.extend(found)
+                    sentence_of.extend([len(document_of)] * len(found))
+                    document_of.append(len(labels))
+            if len(document_of) > before:
+                labels.append(label)
     y, d = np.array(labels, np.float64), np.array(document_of, np.int64)
     slot, s = np.array(slots, np.int64), np.array(sentence_of, np.int64)
     # The last parameter is the bias.
@@ -121,22 +129,22 @@ def fit_toxicity(labelled: DataFrame, max_documents: int = 20_000, epochs: int =
 
 
 class _WordWeights(dict):
-    """Weight of each word seen, worked out once."""
+    """The weights of each word's known features, looked up once; empty for most words."""
 
     def __init__(self, weights: dict[str, float]):
         super().__init__()
         self.weights = weights
 
-    def __missing__(self, word: str) -> float:
+    def __missing__(self, word: str) -> tuple[float, ...]:
         if len(self) > 300_000:
             self.clear()
-        value = self[word] = sum(self.weights.get(f, 0.0) for f in features(word))
+        value = self[word] = tuple(self.weights[f] for f in features(word) if f in self.weights)
         return value
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
     """The struct (score, offending) of a text: its toxicity from 0 to 1 and the sentences
-    that score at least 0.5, by character offsets. A null text scores as an empty one."""
+    that score at least 0.5, by character offsets. A text without known words scores 0, null included."""
 
     @F.pandas_udf(SCORE_TYPE)
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -144,13 +152,17 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
         for batch in batches:
             scores, places = [], []
             for t in batch:
-                spans = [(m.start(), m.end()) for m in SENTENCE.finditer(t or "")]
-                # A word counts once a sentence, as in the fit.
-                z = np.array([sum(map(weight.__getitem__, set(t[a:b].split()))) for a, b in spans] or [0.0])
-                z = np.clip(z + model.bias, -30, 30)
+                spans, sums = [], []
+                for m in SENTENCE.finditer(t or ""):
+                    # A word counts once a sentence, as in the fit.
+                    known = list(filter(None, map(weight.__getitem__, set(m[0].split()))))
+                    if known:
+                        spans.append(m.span())
+                        sums.append(sum(map(sum, known)))
+                z = np.clip(np.array(sums, np.float64) + model.bias, -30, 30)
                 scores.append(float(-np.expm1(-np.logaddexp(0, z).sum())))
                 places.append([{"start": spans[i][0], "end": spans[i][1], "score": float(1 / (1 + np.exp(-z[i])))}
-                               for i in np.flatnonzero(z >= 0) if spans])
+                               for i in np.flatnonzero(z >= 0)])
             yield pd.DataFrame({"score": scores, "offending": places})
 
     return scored(text)

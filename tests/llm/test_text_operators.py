@@ -157,6 +157,8 @@ def test_toxicity_is_learned_from_document_labels_and_located(spark):
         assert (r.found.score >= 0.5) == bool(r.label)
         assert all("grobb" in r.text[s.start:s.end] for s in r.found.offending)
         assert bool(r.found.offending) == bool(r.label)
+    long = spark.createDataFrame([(". ".join(prose() for _ in range(20_000)),)], "text string")
+    assert long.select(toxicity(F.col("text"), model)["score"]).first()[0] < 0.5
 
 
 def test_operators_return_no_rows_for_an_empty_table(no_docs):
