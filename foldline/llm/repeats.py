@@ -1,10 +1,11 @@
-"""Removal of passages that repeat across or within documents, by seed and extend.
+"""Removal of passages that repeat across or within documents, by anchors and windows.
 
 Winnowing picks anchors: in every window of ``window`` words, the run of SEED words with
 the smallest hash. Equal windows have equal anchors at the same place, so a window can only
-repeat where its anchor does. Around the anchors that occur more than once, the match is
-extended both ways as far as whole windows agree with an earlier one; the union of
-those windows is the maximal repeat, and it is cut from every document but the first.
+repeat where its anchor does. Each window whose anchor occurs in more than one block of
+documents is looked up by its own hash; windows within a block are compared there. The
+union of the windows that start earlier elsewhere is the maximal repeat, and it is cut from
+every place but the first.
 """
 
 from __future__ import annotations
