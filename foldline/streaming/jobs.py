@@ -138,7 +138,7 @@ class ClassifierTrainer:
         counts = self.batch_counts(rows)
         sharded = shard_rows(rows, self.shards, FEED_ORDER).persist() if linear else None
         try:
-            for b in staged.batch_ids:
+            for b in staged.in_time():
                 n_rows = add_counts(nb, counts.get(b, []))
                 if linear and n_rows:
                     linear = sharded_pass(sharded.where(F.col("batch_id") == b), self.cols, linear, self.shards)
@@ -233,14 +233,15 @@ def quarantine(spark: SparkSession, paths: JobPaths) -> BatchSink:
 
 
 def train_stream(spark: SparkSession, source: str, book: DataFrame, feature_set: str, learners: list[str],
-                 paths: JobPaths, max_batches: int | None = None,
-                 shards: int = DEFAULT_SHARDS) -> tuple[ModelStore, bool]:
-    """Train ``learners`` from the labelled feed at ``source``; returns the store and
-    whether the source was drained (False when stopped after ``max_batches``)."""
+                 paths: JobPaths, max_batches: int | None = None, shards: int = DEFAULT_SHARDS,
+                 interval: str | None = None, limit: float | None = None) -> tuple[ModelStore, bool]:
+    """Train ``learners`` from the labelled feed at ``source``; returns the store and whether the
+    source was drained (False when stopped after ``max_batches`` or ``limit`` seconds)."""
     store = ModelStore(spark, paths.output)
     trainer = ClassifierTrainer(spark, store, book, feature_set, learners, shards)
     drained = run_feed_job(spark, source, paths.checkpoint, paths.staging, trainer.applied,
-                           with_quarantine(spark, paths, feed.labelled_rejects, trainer.apply), max_batches=max_batches)
+                           with_quarantine(spark, paths, feed.labelled_rejects, trainer.apply), max_batches=max_batches,
+                           processing_time=interval, timeout=limit)
     return store, drained
 
 
@@ -311,6 +312,30 @@ def restart_train_stream(spark: SparkSession, tables_dir: str, stop_every: int =
             return _nb_result(store, "reduced")
 
 
+def timed_training_sessions(spark: SparkSession, tables_dir: str, interval: str = "1 second",
+                            limit: float = 240.0) -> DataFrame:
+    """The three classifiers trained in sessions that start a micro-batch every ``interval``
+    and end after ``limit`` seconds, each going on from the last; one row per feed batch."""
+    paths = JobPaths.fresh(spark, "timed_training_sessions")
+    source, book = table_path(tables_dir, "train_feed"), read_table(spark, tables_dir, "code_book")
+    sessions: dict[int, int] = {}
+    session, drained = 0, False
+    while not drained:
+        session += 1
+        store, drained = train_stream(spark, source, book, "reduced", CLASSIFIERS, paths, interval=interval, limit=limit)
+        for b in store.versions(NB, "reduced"):
+            sessions.setdefault(b, session)
+    commits = store.commits().where((F.col("model") == NB) & (F.col("feature_set") == "reduced"))
+    totals = {int(r["version"]): int(r["rows_seen"]) for r in collect_bounded(commits, 1_000_000, "commits")}
+    rows, before = [], 0
+    for b in sorted(totals):
+        rows.append((b, sessions[b], totals[b] - before, totals[b]))
+        before = totals[b]
+    trained = spark.createDataFrame(rows, "batch_id long, session int, rows long, total_rows long")
+    lines = read_table(spark, tables_dir, "train_feed").groupBy("batch_id").agg(F.countDistinct("line_no").alias("lines"))
+    return lines.join(F.broadcast(trained), "batch_id").select("batch_id", "session", "lines", "rows", "total_rows")
+
+
 def _seeds(spark: SparkSession, tables_dir: str, feature_set: str = "full") -> Centres:
     store = read_table(spark, tables_dir, "model_store")
     rows = collect_bounded(store.where((F.col("model") == "kmeans") & (F.col("feature_set") == feature_set)

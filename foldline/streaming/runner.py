@@ -20,7 +20,7 @@ import glob as globmod
 import os
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,7 +32,7 @@ from foldline.schemas import FEED_SCHEMA
 from foldline.sources import feed
 
 MAX_BATCHES_PER_TRIGGER = 1_000_000
-STOP_MARKER = "foldline: batch limit reached"
+STOP_MARKER = "foldline: batch or time limit reached"
 
 
 def feed_stream(spark: SparkSession, source: str) -> DataFrame:
@@ -121,10 +121,19 @@ def _exists(spark: SparkSession, path: str) -> bool:
 class StagedBatches:
     """The decoded lines of one micro-batch, written once, partitioned by batch_id."""
 
-    def __init__(self, spark: SparkSession, lines: DataFrame, path: str, batch_ids: list[int]):
+    def __init__(self, spark: SparkSession, lines: DataFrame, path: str, batch_ids: list[int],
+                 deadline: float | None = None):
         feed.decode_feed(lines).write.partitionBy("batch_id").parquet(path)
         self.decoded = spark.read.schema(feed.DECODED_SCHEMA).parquet(path)
         self.batch_ids = batch_ids
+        self.deadline = deadline
+
+    def in_time(self) -> Iterator[int]:
+        """The batch ids in order, until the run's time is up; the first one always, so that every run gets on."""
+        for b in self.batch_ids:
+            yield b
+            if _is_over(self.deadline):
+                return
 
     def batch(self, batch_id: int) -> DataFrame:
         return self.decoded.where(F.col("batch_id") == batch_id)
@@ -143,6 +152,10 @@ def keep_late_lines(spark: SparkSession, lines: DataFrame, applied_ids: list[int
             late.write.mode("append").parquet(os.path.join(staging, "late"))
 
 
+def _is_over(deadline: float | None) -> bool:
+    return deadline is not None and time.monotonic() >= deadline
+
+
 class _StopRequested(Exception):
     pass
 
@@ -155,9 +168,11 @@ def run_feed_job(spark: SparkSession, source: str, checkpoint: str, staging: str
 
     ``applied`` returns the ledger; ``apply`` processes the staged new batches
     and commits each of them. With ``processing_time`` the query triggers on that
-    interval and runs for ``timeout`` seconds instead of draining once.
+    interval. After ``timeout`` seconds the run ends between two feed batches, if ``apply``
+    takes them from ``in_time``, or else after the micro-batch; the next run does the rest.
     """
     state = {"done": 0}
+    deadline = None if timeout is None else time.monotonic() + timeout
 
     def handle(df: DataFrame, epoch_id: int) -> None:
         if max_batches is not None and state["done"] >= max_batches:
@@ -177,12 +192,15 @@ def run_feed_job(spark: SparkSession, source: str, checkpoint: str, staging: str
                 new_lines = lines.where(F.col("batch_id").isin(todo))
                 new_lines.select("batch_id", "line_no").write.mode("append").parquet(os.path.join(staging, "seen"))
                 staged = StagedBatches(spark, new_lines,
-                                       os.path.join(staging, f"epoch-{epoch_id}-{uuid.uuid4().hex}"), todo)
+                                       os.path.join(staging, f"epoch-{epoch_id}-{uuid.uuid4().hex}"), todo, deadline)
         finally:
             lines.unpersist()
         if staged is not None:
             apply(staged)
             state["done"] += len(todo)
+            if _is_over(deadline):
+                # The micro-batch stays open in the checkpoint, so the next run gets it again.
+                raise _StopRequested(STOP_MARKER)
         if max_batches is not None and state["done"] >= max_batches:
             raise _StopRequested(STOP_MARKER)
 
@@ -191,9 +209,11 @@ def run_feed_job(spark: SparkSession, source: str, checkpoint: str, staging: str
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     query = writer.start()
     try:
-        query.awaitTermination(timeout)
         if processing_time:
+            query.processAllAvailable()
             query.stop()
+        else:
+            query.awaitTermination()
     except StreamingQueryException as e:
         if STOP_MARKER in str(e):
             return False

@@ -15,7 +15,7 @@ from foldline.operators.naive_bayes import nb_train
 from foldline.sources import feed
 from foldline.operators.features import usable_records
 from foldline.schemas import REDUCED_FEATURES
-from foldline.streaming.jobs import NB, JobPaths, train_stream
+from foldline.streaming.jobs import NB, JobPaths, timed_training_sessions, train_stream
 from foldline.streaming.runner import BatchSink, run_feed_job
 
 DAYS = ["Friday", "Monday", "Saturday", "Sunday", "Thursday", "Tuesday", "Wednesday"]
@@ -147,3 +147,17 @@ def test_single_file_source_is_one_delivery(spark, scratch):
     run_feed_job(spark, path, paths.checkpoint, paths.staging, lambda: set(seen),
                  lambda staged: seen.extend(staged.batch_ids))
     assert seen == [0, 1, 2]
+
+
+def test_timed_sessions_end_between_batches_and_lose_none(spark, scratch):
+    rows = _feed_rows(4)
+    (spark.createDataFrame(rows, "batch_id long, line_no long, value string").coalesce(1)
+     .write.parquet(os.path.join(scratch, "train_feed.parquet")))
+    _book(spark).write.parquet(os.path.join(scratch, "code_book.parquet"))
+    short = sorted(timed_training_sessions(spark, scratch, limit=0.01).collect())
+    whole = sorted(timed_training_sessions(spark, scratch).collect())
+    assert [r.session for r in short] == [1, 2, 3, 4]
+    assert [r.session for r in whole] == [1, 1, 1, 1]
+    assert [(r.batch_id, r.lines, r.rows, r.total_rows) for r in short] == [
+        (r.batch_id, r.lines, r.rows, r.total_rows) for r in whole]
+    assert short[-1].total_rows == sum(n for n, _ in _batch_model(spark, rows).values())
