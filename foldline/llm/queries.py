@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldline.llm.bpe import encode
+from foldline.llm.decontaminate import find_passages, words_found
 from foldline.llm.interpolation import lm_scores
 from foldline.llm.lattice import near_duplicate_vectors, usable
 from foldline.llm.maxscore import top_matches
@@ -96,3 +97,12 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = documents(spark, tables_dir).select("doc_id", "text", (id_remainder("doc_id", 7) != 2).alias("learn"))
     return lm_scores(docs).select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                                   "base_score", "score")
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document lie in ten-word passages of benchmark items, and of which items."""
+    found = find_passages(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"), window=10)
+    items, n_hit = F.col("passages.items"), words_found(F.col("passages"))
+    return found.select("doc_id", F.col("passages.n_words").alias("n_words"), n_hit.alias("n_hit"),
+                        F.size(items).cast("long").alias("n_items"), F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+                        (n_hit > 0).alias("contaminated"))
