@@ -1,8 +1,9 @@
-"""Compare Spark results with DuckDB results as multisets, with rounded doubles."""
+"""The test table folders, and Spark results compared with DuckDB's as multisets with rounded doubles."""
 
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter
 
 import duckdb
@@ -11,6 +12,10 @@ TABLES = ["incident_reports", "incident_queries", "train_feed", "score_feed", "c
           "model_store", "model_commits"]
 
 
+def tables_dir(scale: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def duckdb_rows(sql: str, tables: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for t in TABLES:

@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and the test table folders."""
+"""Shared fixtures: one local Spark session and scratch folders."""
 
 from __future__ import annotations
 
@@ -15,10 +15,6 @@ if REPO not in sys.path:
 os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [REPO, os.environ.get("PYTHONPATH", "")] if p)
 
 
-def tables_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from foldline.session import local_session

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from compare import tables_dir
 from foldline.operators.models import scorers_from_rows
 from foldline.plans.feed_jobs import bind_unlabelled
 from foldline.plans.training_jobs import feed_training_rows, seeded_kmeans_purity

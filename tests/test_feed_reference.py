@@ -10,7 +10,7 @@ import re
 import duckdb
 
 from compare import multiset
-from conftest import tables_dir
+from compare import tables_dir
 from foldline.plans import feed_jobs
 
 DATE = re.compile(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import duckdb_rows, multiset
-from conftest import tables_dir
+from compare import tables_dir
 from foldline.plans import dictionary_jobs, feed_jobs, history_jobs, model_jobs, training_jobs
 from foldline.plans.oracles import oracle_queries
 

@@ -7,7 +7,7 @@ import os
 import duckdb
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from compare import tables_dir
 from foldline.operators.profiling import distinct_estimate
 from foldline.sources.dictionary_store import DictionaryStore
 from foldline.sources.model_store import ModelStore

@@ -7,7 +7,7 @@ import math
 import duckdb
 import pytest
 
-from conftest import tables_dir
+from compare import tables_dir
 from foldline.plans import training_jobs
 
 LATEST = """
