@@ -13,24 +13,25 @@ from __future__ import annotations
 import os
 import time
 import uuid
+from datetime import datetime
+from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
+from foldline.operators.common import collect_bounded
 from foldline.schemas import MODEL_COMMITS_SCHEMA, MODEL_STORE_SCHEMA
+from foldline.sources.small_files import append_rows, exists
 
 GROUP = ["version", "model", "feature_set"]
+PARAMS_SCHEMA = T.StructType([*MODEL_STORE_SCHEMA.fields, T.StructField("attempt", T.StringType())])
+COMMITS_SCHEMA = T.StructType([*MODEL_COMMITS_SCHEMA.fields, T.StructField("attempt", T.StringType()),
+                               T.StructField("seq", T.LongType()), T.StructField("error", T.StringType()),
+                               T.StructField("shards", T.IntegerType())])
+LOG_SCHEMA = T.StructType([*PARAMS_SCHEMA.fields, *(f for f in COMMITS_SCHEMA.fields if f.name not in PARAMS_SCHEMA.names)])
 MAX_MODEL_KINDS = 100_000
-
-
-def collect_rows(df: DataFrame) -> list:
-    rows = df.limit(MAX_MODEL_KINDS + 1).collect()
-    if len(rows) > MAX_MODEL_KINDS:
-        raise ValueError("too many model kinds to load")
-    return rows
+MAX_VERSIONS = 10_000_000
 
 
 def complete_versions(store: DataFrame, commits: DataFrame, keys: list[str] = GROUP) -> DataFrame:
@@ -47,7 +48,7 @@ def latest_complete(store: DataFrame, commits: DataFrame, keys: list[str] = GROU
     newest = Window.partitionBy("model", "feature_set").orderBy(F.col("version").desc())
     chosen = (complete.withColumn("_r", F.row_number().over(newest))
               .where(F.col("_r") == 1).select(*keys))
-    return store.join(F.broadcast(chosen), keys, "left_semi")
+    return store.join(chosen, keys, "left_semi")
 
 
 def version_listing(store: DataFrame, commits: DataFrame) -> DataFrame:
@@ -64,23 +65,17 @@ def version_listing(store: DataFrame, commits: DataFrame) -> DataFrame:
 class ModelStore:
     """A model store rooted at ``root`` (a shared, durable folder).
 
-    ``params`` holds parameter rows partitioned by model and feature_set, each
-    tagged with the attempt (one store write) that produced it. ``commits`` is
-    an append-only log of (version, model, feature_set, attempt, n_rows,
-    rows_seen, seq) rows written after their parameters; the newest commit of a
-    version names its attempt. Readers only follow commits, so a version is
-    visible whole or not at all, and rewriting a version replaces it.
+    ``log`` holds two kinds of rows. Parameter rows, one per class or cluster, carry the
+    attempt (one store write) that produced them. Commit rows have no label; they name the
+    attempt of a (version, model, feature_set), its number of rows and the training rows
+    seen. A commit with an ``error`` says that the model failed on that batch and kept
+    its earlier state. Readers only follow commits, so a version is visible whole or not at all,
+    and rewriting a version replaces it.
     """
 
-    PARAMS_SCHEMA = T.StructType(list(MODEL_STORE_SCHEMA.fields) + [T.StructField("attempt", T.StringType())])
-    COMMITS_SCHEMA = T.StructType(list(MODEL_COMMITS_SCHEMA.fields) + [T.StructField("attempt", T.StringType()),
-                                                                        T.StructField("seq", T.LongType())])
-
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
-        self.params_path = os.path.join(root, "params")
-        self.commits_path = os.path.join(root, "commits")
+        self.path = os.path.join(root, "log")
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Store every (version, model, feature_set) group of ``rows`` as one unit.
@@ -89,84 +84,69 @@ class ModelStore:
         commit rows written: version, model, feature_set, n_rows.
         """
         attempt = uuid.uuid4().hex
-        cols = [f.name for f in MODEL_STORE_SCHEMA.fields]
-        (rows.select(*cols).withColumn("attempt", F.lit(attempt))
-         .write.mode("append").partitionBy("model", "feature_set").parquet(self.params_path))
-        written = self._params().where(F.col("attempt") == attempt)
-        seen = (rows.groupBy(*GROUP).agg(F.max("rows_seen").alias("rows_seen"))
-                if "rows_seen" in rows.columns else
-                rows.select(*GROUP).distinct().withColumn("rows_seen", F.lit(None).cast("long")))
-        commits = (written.groupBy(*GROUP, "attempt").agg(F.count(F.lit(1)).cast("int").alias("n_rows"))
-                   .join(seen, GROUP, "left")
-                   .withColumn("committed_at", F.localtimestamp())
-                   .withColumn("seq", F.lit(time.time_ns())))
-        commits.select(*self.COMMITS_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(self.commits_path)
-        return (self._commit_log().where(F.col("attempt") == attempt)
-                .select(*GROUP, "n_rows"))
+        self._append(rows.select(*MODEL_STORE_SCHEMA.names).withColumn("attempt", F.lit(attempt)))
+        seen = F.max("rows_seen") if "rows_seen" in rows.columns else F.lit(None).cast("long")
+        commits = rows.groupBy(*GROUP).agg(F.count(F.lit(1)).cast("int").alias("n_rows"), seen.alias("rows_seen"))
+        self._append(commits.withColumns({"attempt": F.lit(attempt), "committed_at": F.localtimestamp(),
+                                          "seq": F.lit(time.time_ns())}).coalesce(1))
+        return self._commit_log().where(F.col("attempt") == attempt).select(*GROUP, "n_rows")
+
+    def _append(self, rows: DataFrame) -> None:
+        missing = {f.name: F.lit(None).cast(f.dataType) for f in LOG_SCHEMA if f.name not in rows.columns}
+        rows.withColumns(missing).select(*LOG_SCHEMA.names).write.mode("append").parquet(self.path)
 
     def write_params(self, version: int, model: str, feature_set: str, params: list[tuple],
                      rows_seen: int | None) -> None:
         """Store one version from (label, n, positives, weights, intercept) tuples."""
         self.write_many([(version, model, feature_set, params, rows_seen)])
 
-    def write_many(self, versions: list[tuple]) -> None:
-        """Store (version, model, feature_set, params, rows_seen) versions.
+    def write_many(self, versions: list[tuple], shards: int | None = None) -> None:
+        """Store (version, model, feature_set, params, rows_seen[, error]) versions in a single write.
+
+        ``shards`` is the number of shards that the models are averaged over, if they are.
 
-        Parameters are bounded by classes (or clusters) per version, so they are
-        built on the driver: one write of all parameter rows, then one append of
-        their commit rows, whose counts are known without reading back.
+        Parameters are bounded by classes (or clusters) per version, so they are on the Spark driver
+        already. With an error, ``params`` must be empty: the model keeps its earlier version.
         """
-        if not versions:
-            return
-        attempt = uuid.uuid4().hex
-        seq = time.time_ns()
-        data, commits = [], []
-        for version, model, feature_set, params, rows_seen in versions:
-            for label, n, positives, weights, intercept in params:
-                data.append((int(version), model, feature_set, label, n, positives, weights, intercept,
-                             None, attempt))
-            commits.append((int(version), model, feature_set, len(params),
-                            None if rows_seen is None else int(rows_seen), None, attempt, seq))
-        (self._small_table(data, self.PARAMS_SCHEMA).withColumn("saved_at", F.localtimestamp())
-         .coalesce(1).write.mode("append").partitionBy("model", "feature_set").parquet(self.params_path))
-        (self._small_table(commits, self.COMMITS_SCHEMA).withColumn("committed_at", F.localtimestamp())
-         .coalesce(1).write.mode("append").parquet(self.commits_path))
-
-    def _small_table(self, rows: list[tuple], schema: T.StructType) -> DataFrame:
-        """``rows`` handed over as Arrow data, which needs no Python worker to read them."""
-        fields = to_arrow_schema(schema)
-        columns = [pa.array(c, f.type) for c, f in zip(zip(*rows), fields)]
-        return self.spark.createDataFrame(pa.Table.from_arrays(columns, names=fields.names), schema)
+        attempt, seq, now = uuid.uuid4().hex, time.time_ns(), datetime.now()
+        log = []
+        for version, model, feature_set, params, rows_seen, *error in versions:
+            key = {"version": int(version), "model": model, "feature_set": feature_set, "attempt": attempt}
+            log += [key | dict(zip(("label", "n", "positives", "weights", "intercept"), p)) | {"saved_at": now} for p in params]
+            log.append(key | {"n_rows": len(params), "rows_seen": rows_seen, "committed_at": now, "seq": seq,
+                              "error": error[0] if error else None, "shards": shards})
+        if log:
+            append_rows(self.spark, self.path, [tuple(map(row.get, LOG_SCHEMA.names)) for row in log], LOG_SCHEMA)
+
+    def _log(self) -> DataFrame:
+        if not exists(self.spark, self.path):
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+        return self.spark.read.schema(LOG_SCHEMA).parquet(self.path)
 
     def _params(self) -> DataFrame:
-        return self.spark.read.schema(self.PARAMS_SCHEMA).parquet(self.params_path)
+        return self._log().where("label is not null").select(*PARAMS_SCHEMA.names)
 
     def _commit_log(self) -> DataFrame:
-        if not self._exists(self.commits_path):
-            return self.spark.createDataFrame([], self.COMMITS_SCHEMA)
-        return self.spark.read.schema(self.COMMITS_SCHEMA).parquet(self.commits_path)
+        return self._log().where("n_rows is not null").select(*COMMITS_SCHEMA.names)
 
     def commits(self) -> DataFrame:
         """The newest commit of every stored version."""
         newest = Window.partitionBy(*GROUP).orderBy(F.col("seq").desc())
-        return (self._commit_log().withColumn("_r", F.row_number().over(newest))
-                .where(F.col("_r") == 1).drop("_r"))
+        return (self._commit_log().where("error is null").withColumn("_r", F.row_number().over(newest))
+                .where(F.col("_r") == 1).drop("_r", "error", "shards"))
+
+    def failures(self) -> DataFrame:
+        """(version, model, feature_set, error) of the batches that a model failed on."""
+        return self._commit_log().where("error is not null").select(*GROUP, "error").distinct()
 
     def stored(self) -> DataFrame:
         """Rows of committed attempts only."""
-        if not self._exists(self.params_path):
-            return self.spark.createDataFrame([], self.PARAMS_SCHEMA)
-        return self._params().join(F.broadcast(self.commits().select(*GROUP, "attempt")),
-                                   GROUP + ["attempt"], "left_semi")
+        return self._params().join(self.commits().select(*GROUP, "attempt"), GROUP + ["attempt"], "left_semi")
 
     def latest(self, model: str | None = None, feature_set: str | None = None) -> DataFrame:
         """Rows of the version committed last for each (model, feature_set).
 
         That need not be the highest one: batches may be delivered out of order.
-
-        Only the commit log is scanned to choose; the parameters are then read
-        with partition pruning on model and feature_set and a pushed-down filter
-        on version and attempt.
         """
         commits = self.commits()
         if model is not None:
@@ -174,29 +154,25 @@ class ModelStore:
         if feature_set is not None:
             commits = commits.where(F.col("feature_set") == feature_set)
         newest = Window.partitionBy("model", "feature_set").orderBy(F.col("seq").desc(), F.col("version").desc())
-        chosen = collect_rows(commits.withColumn("_v", F.row_number().over(newest)).where(F.col("_v") == 1))
-        if not chosen:
-            return self.spark.createDataFrame([], MODEL_STORE_SCHEMA)
-        cond = None
-        for r in chosen:
-            one = ((F.col("model") == r["model"]) & (F.col("feature_set") == r["feature_set"])
-                   & (F.col("version") == r["version"]) & (F.col("attempt") == r["attempt"]))
-            cond = one if cond is None else cond | one
-        return self._params().where(cond).select(*MODEL_STORE_SCHEMA.fieldNames())
+        chosen = collect_bounded(commits.withColumn("_v", F.row_number().over(newest)).where(F.col("_v") == 1),
+                                 MAX_MODEL_KINDS, "model kinds")
+        wanted = reduce(Column.__or__, [
+            (F.col("model") == r["model"]) & (F.col("feature_set") == r["feature_set"])
+            & (F.col("version") == r["version"]) & (F.col("attempt") == r["attempt"]) for r in chosen], F.lit(False))
+        return self._params().where(wanted).select(*MODEL_STORE_SCHEMA.names)
 
     def latest_commit(self, model: str, feature_set: str):
         """The newest commit row of (model, feature_set), or None."""
-        rows = (self.commits().where((F.col("model") == model) & (F.col("feature_set") == feature_set))
-                .orderBy(F.col("seq").desc(), F.col("version").desc()).limit(1).collect())
-        return rows[0] if rows else None
+        return (self.commits().where((F.col("model") == model) & (F.col("feature_set") == feature_set))
+                .orderBy(F.col("seq").desc(), F.col("version").desc()).first())
+
+    def shards(self, feature_set: str) -> int | None:
+        """The number of shards that the models of ``feature_set`` were last trained with."""
+        row = self._commit_log().where(F.col("feature_set") == feature_set).orderBy(F.col("seq").desc()).first()
+        return row["shards"] if row else None
 
     def versions(self, model: str, feature_set: str) -> set[int]:
+        """The batches that a model has been given, those it failed on included."""
         rows = (self._commit_log().where((F.col("model") == model) & (F.col("feature_set") == feature_set))
-                .select("version").distinct().collect())
-        return {int(r[0]) for r in rows}
-
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf).exists(p)
+                .select("version").distinct())
+        return {int(r[0]) for r in collect_bounded(rows, MAX_VERSIONS, "versions")}

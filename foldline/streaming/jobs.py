@@ -10,6 +10,7 @@ ledger. A stopped job restarts from its query checkpoint and its last commit.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,7 +22,8 @@ from foldline.operators.common import bounded_broadcast, collect_bounded
 from foldline.operators.encoding import feature_dictionary, fit_dictionaries
 from foldline.operators.feed_counts import feed_counts
 from foldline.operators.kmeans import Centres, kmeans_step, seed_centres
-from foldline.operators.linear import PA, SGD, LinearParams, shard_rows, sharded_pass
+from foldline.operators.learners import NB, LearnedBatch, Learner, passes
+from foldline.operators.linear import PA, SGD, LinearParams, shard_rows
 from foldline.operators.models import load_scorers, predictions_long
 from foldline.operators.naive_bayes import NaiveBayesScorer, bit_pattern, class_counts
 from foldline.operators.profiling import batch_variance_wide
@@ -30,12 +32,12 @@ from foldline.schemas import CLASSIFIERS, FULL_FEATURES, PROFILE_FEATURES, REDUC
 from foldline.sources import feed
 from foldline.sources.model_store import ModelStore, latest_complete
 from foldline.sources.tables import read_table, table_path
-from foldline.streaming.runner import BatchSink, StagedBatches, run_feed_job
+from foldline.streaming.arrivals import FeedSource
+from foldline.streaming.runner import BatchSink, StagedBatches, append_stream, run_feed_job
 
 FEED_ORDER = ["batch_id", "line_no", "pos"]
 # Shards of every batch for SGD and PA. The model depends on it, so it never follows the data.
 DEFAULT_SHARDS = 8
-NB = "bernoulli_nb"
 
 
 @dataclass
@@ -74,105 +76,87 @@ def _class_list(book: DataFrame) -> list[str]:
 
 
 class ClassifierTrainer:
-    """Naive Bayes, passive-aggressive and SGD trained together on one feature set.
+    """Classifiers trained together on one feature set, batch by batch.
 
     The learners see the same rows and are independent. Every feed batch gets
-    its own model version (version = batch id) for every learner. State is
-    loaded from the store once per run and then kept in memory; naive Bayes
-    counts for all batches of a micro-batch come from one grouped aggregation,
-    the order-dependent linear learners take one sharded pass per batch, and
-    every batch is committed, for all learners at once, before the next one
-    begins. After a failure the stream goes on from the last committed batch.
+    its own model version (version = batch id) for every learner, committed for all of them at
+    once before the next batch begins. A learner that fails on a batch keeps its state; the error
+    is stored with the batch, and the learner goes on with the next one. State is
+    loaded from the store once per run and then kept in memory. Class counts for all
+    batches at hand come from one grouped aggregation; the order-dependent linear learners take one
+    sharded pass per batch. The number of shards is part of a model, so a store can only be
+    resumed with the one that it was begun with.
     """
 
     def __init__(self, spark: SparkSession, store: ModelStore, book: DataFrame, feature_set: str,
-                 learners: list[str], shards: int = DEFAULT_SHARDS):
+                 learners: list[str], shards: int = DEFAULT_SHARDS, wrap: Callable[[Learner], Learner] = lambda x: x):
+        """``wrap`` may replace each learner by one that does more."""
         self.spark, self.store, self.book = spark, store, book
-        self.feature_set, self.learners, self.shards = feature_set, learners, shards
+        self.feature_set, self.shards = feature_set, shards
         self.cols = _cols(feature_set)
         self.labels = _class_list(book)
+        self.names, self.wrap = learners, wrap
         self._applied: set[int] | None = None
-        self._memory = None
+        self._learners: list[Learner] | None = None
 
     def applied(self) -> set[int]:
         if self._applied is None:
-            self._applied = self.store.versions(self.learners[0], self.feature_set)
+            self._applied = self.store.versions(self.names[0], self.feature_set)
         return self._applied
 
-    def state(self):
-        """(naive Bayes counts, linear params, rows seen) after the last commit."""
-        if self._memory is not None:
-            return self._memory
-        k = len(self.cols)
-        latest = collect_bounded(self.store.latest(feature_set=self.feature_set), 1_000_000, "models")
-        seen = 0
-        c = self.store.latest_commit(self.learners[0], self.feature_set)
-        if c is not None:
-            seen = int(c["rows_seen"] or 0)
-        nb = {label: [0, [0] * k] for label in self.labels}
-        linear = {}
-        for name in self.learners:
-            mine = [r for r in latest if r["model"] == name]
-            if name == NB:
-                for r in mine:
-                    if r["label"] in nb:
-                        nb[r["label"]] = [int(r["n"]), [int(p) for p in r["positives"]]]
-            else:
-                linear[name] = LinearParams.from_rows(mine, self.labels, k, seen)
-        self._memory = (nb, linear, seen)
-        return self._memory
+    @property
+    def learners(self) -> list[Learner]:
+        """The learners after the last commit."""
+        if self._learners is None:
+            stored = collect_bounded(self.store.latest(feature_set=self.feature_set), 1_000_000, "models") if self.applied() else []
+            before = self.store.shards(self.feature_set) if stored else None
+            if before not in (None, self.shards):
+                raise ValueError(f"these models were begun with {before} shards, not {self.shards}")
+            fresh = [Learner.fresh(name, self.labels, len(self.cols)) for name in self.names]
+            self._learners = [self.wrap(x.resumed([r for r in stored if r["model"] == x.name])) for x in fresh]
+        return self._learners
+
+    def took(self, learner: Learner, batch_ids: list[int]) -> None:
+        """Go on from ``learner``, whose versions for ``batch_ids`` the caller has committed."""
+        self._learners = [learner]
+        self.applied().update(batch_ids)
 
     def batch_counts(self, rows: DataFrame) -> dict[int, list]:
-        counts = collect_bounded(class_counts(rows, self.cols, keys=("batch_id",)), 100_000_000,
-                                 "class counts")
+        counts = collect_bounded(class_counts(rows, self.cols, keys=("batch_id",)), 10_000_000, "class counts")
         out: dict[int, list] = {}
         for r in counts:
             out.setdefault(int(r["batch_id"]), []).append(r)
         return out
 
     def apply(self, staged: StagedBatches) -> None:
-        nb, linear, seen = self.state()
-        nb = {k: [v[0], list(v[1])] for k, v in nb.items()}
         rows = labelled_rows(staged.all(), self.book, self.feature_set) \
             .select(*FEED_ORDER, "label", *self.cols)
-        counts = self.batch_counts(rows)
-        sharded = shard_rows(rows, self.shards, FEED_ORDER).persist() if linear else None
+        linear = any(x.linear is not None for x in self.learners)
+        rows = shard_rows(rows, self.shards, FEED_ORDER).persist() if linear else rows
         try:
+            counts = self.batch_counts(rows)
             for b in staged.in_time():
-                n_rows = add_counts(nb, counts.get(b, []))
-                if linear and n_rows:
-                    linear = sharded_pass(sharded.where(F.col("batch_id") == b), self.cols, linear, self.shards)
-                seen += n_rows
-                self.store.write_many(self.versions(b, nb, linear, seen))
-                self.applied().add(b)
+                self.learn(LearnedBatch(b, counts.get(b, [])), rows)
         finally:
-            if sharded is not None:
-                sharded.unpersist()
-        self._memory = (nb, linear, seen)
-
-    def versions(self, b, nb, linear, seen):
-        sizes = {label: v[0] for label, v in nb.items()}
-        out = []
-        for name in self.learners:
-            if name == NB:
-                params = [(label, nb[label][0], list(nb[label][1]), None, None) for label in sorted(nb)]
-            else:
-                params = [(label, sizes.get(label, 0), None, w, b0) for label, w, b0 in linear[name].rows()]
-            out.append((b, name, self.feature_set, params, seen))
-        return out
-
-
-def add_counts(nb: dict, counts) -> int:
-    """Add collected (label, n, p0..pk) rows to in-memory counts; return rows added."""
-    added = 0
-    for r in counts:
-        entry = nb.get(r["label"])
-        if entry is None:
-            continue
-        entry[0] += int(r["n"])
-        entry[1] = [a + int(r[f"p{i}"]) for i, a in enumerate(entry[1])]
-        added += int(r["n"])
-    return added
+            if linear:
+                rows.unpersist()
+
+    def learn(self, batch: LearnedBatch, rows: DataFrame) -> None:
+        """Give ``batch`` to every learner and commit what they make of it; without training rows nothing changes."""
+        after, versions = list(self.learners), []
+        if batch.counts:
+            batch.passes = passes(rows.where(F.col("batch_id") == batch.batch_id), self.cols, after, self.shards)
+        for i, learner in enumerate(self.learners):
+            error = None
+            if batch.counts:
+                try:
+                    after[i] = learner.learn(batch)
+                except Exception as e:
+                    error = f"{type(e).__name__}: {e}"
+            versions.append((batch.batch_id, learner.name, self.feature_set, [] if error else after[i].rows(), after[i].seen, error))
+        self.store.write_many(versions, self.shards)
+        self.applied().add(batch.batch_id)
+        self._learners = after
 
 
 class KMeansTrainer:
@@ -232,13 +216,14 @@ def quarantine(spark: SparkSession, paths: JobPaths) -> BatchSink:
                      _schema("batch_id long, line_no long, pos int, reason string, raw string"))
 
 
-def train_stream(spark: SparkSession, source: str, book: DataFrame, feature_set: str, learners: list[str],
+def train_stream(spark: SparkSession, source: str | FeedSource, book: DataFrame, feature_set: str, learners: list[str],
                  paths: JobPaths, max_batches: int | None = None, shards: int = DEFAULT_SHARDS,
-                 interval: str | None = None, limit: float | None = None) -> tuple[ModelStore, bool]:
+                 interval: str | None = None, limit: float | None = None,
+                 wrap: Callable[[Learner], Learner] = lambda x: x) -> tuple[ModelStore, bool]:
     """Train ``learners`` from the labelled feed at ``source``; returns the store and whether the
     source was drained (False when stopped after ``max_batches`` or ``limit`` seconds)."""
     store = ModelStore(spark, paths.output)
-    trainer = ClassifierTrainer(spark, store, book, feature_set, learners, shards)
+    trainer = ClassifierTrainer(spark, store, book, feature_set, learners, shards, wrap)
     drained = run_feed_job(spark, source, paths.checkpoint, paths.staging, trainer.applied,
                            with_quarantine(spark, paths, feed.labelled_rejects, trainer.apply), max_batches=max_batches,
                            processing_time=interval, timeout=limit)
@@ -418,6 +403,12 @@ def _sink_job(spark, tables_dir, job, feed_name, schema, make_rows, rejects=None
     return sink.read()
 
 
+def _scoring_job(spark: SparkSession, tables_dir: str, job: str, rows: Callable[[DataFrame], DataFrame], model_keys: list[str] = []) -> DataFrame:
+    """Run ``rows`` over the decoded unlabelled feed as an append stream, and read its output table."""
+    paths = JobPaths.fresh(spark, job)
+    return append_stream(spark, table_path(tables_dir, "score_feed"), rows, paths.checkpoint, paths.output, [*FEED_ORDER, *model_keys])
+
+
 def _schema(ddl: str) -> T.StructType:
     return T._parse_datatype_string(ddl)
 
@@ -444,15 +435,12 @@ def stream_score_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     book = read_table(spark, tables_dir, "code_book")
     scorers = _frozen(spark, tables_dir, "reduced", CLASSIFIERS)
     keep = ["batch_id", "line_no", "pos", "id", "day_of_week", "pd_district", "month", "day", "hour", "minute"]
-    schema = _schema("batch_id long, line_no long, pos int, model string, id long, day_of_week string, "
-                     "pd_district string, month int, day int, hour int, minute int, category string")
 
-    def rows(staged: StagedBatches) -> DataFrame:
-        usable = unlabelled_rows(staged.all(), book, "reduced")
-        return predictions_long(usable, scorers, REDUCED_FEATURES, keep) \
-            .withColumnRenamed("prediction", "category")
+    def rows(decoded: DataFrame) -> DataFrame:
+        found = predictions_long(unlabelled_rows(decoded, book, "reduced"), scorers, REDUCED_FEATURES, keep)
+        return found.select(*keep[:3], "model", *keep[3:], F.col("prediction").alias("category"))
 
-    return _sink_job(spark, tables_dir, "stream_score_classifiers", "score_feed", schema, rows)
+    return _scoring_job(spark, tables_dir, "stream_score_classifiers", rows, ["model"])
 
 
 def stream_score_full_features(spark: SparkSession, tables_dir: str, model: str = NB) -> DataFrame:
@@ -461,15 +449,11 @@ def stream_score_full_features(spark: SparkSession, tables_dir: str, model: str
     scorer = _frozen(spark, tables_dir, "full", [model])[model]
     keep = ["batch_id", "line_no", "pos", "id", "day_of_week", "pd_district", "address", "x", "y",
             "year", "month", "day", "hour", "minute"]
-    schema = _schema("batch_id long, line_no long, pos int, id long, day_of_week string, pd_district string, "
-                     "address string, x double, y double, year int, month int, day int, hour int, "
-                     "minute int, category string")
 
-    def rows(staged: StagedBatches) -> DataFrame:
-        usable = unlabelled_rows(staged.all(), book, "full")
-        return usable.select(*keep, scorer.predict(FULL_FEATURES).alias("category"))
+    def rows(decoded: DataFrame) -> DataFrame:
+        return unlabelled_rows(decoded, book, "full").select(*keep, scorer.predict(FULL_FEATURES).alias("category"))
 
-    return _sink_job(spark, tables_dir, "stream_score_full_features", "score_feed", schema, rows)
+    return _scoring_job(spark, tables_dir, "stream_score_full_features", rows)
 
 
 def _metrics_schema():
@@ -506,14 +490,11 @@ def stream_cluster_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every usable unlabelled feed record assigned to its nearest stored centre."""
     book = read_table(spark, tables_dir, "code_book")
     centres = _frozen(spark, tables_dir, "full", ["kmeans"])["kmeans"]
-    schema = _schema("batch_id long, line_no long, pos int, id long, cluster int")
 
-    def rows(staged: StagedBatches) -> DataFrame:
-        usable = unlabelled_rows(staged.all(), book, "full")
-        return usable.select("batch_id", "line_no", "pos", "id",
-                             centres.assign(FULL_FEATURES).alias("cluster"))
+    def rows(decoded: DataFrame) -> DataFrame:
+        return unlabelled_rows(decoded, book, "full").select(*FEED_ORDER, "id", centres.assign(FULL_FEATURES).alias("cluster"))
 
-    return _sink_job(spark, tables_dir, "stream_cluster_assign", "score_feed", schema, rows)
+    return _scoring_job(spark, tables_dir, "stream_cluster_assign", rows)
 
 
 def stream_cluster_purity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -620,28 +601,25 @@ def prequential_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     trainer = ClassifierTrainer(spark, store, book, "reduced", [NB])
 
     def apply(staged: StagedBatches) -> None:
-        nb, _, seen = trainer.state()
-        nb = {k: [v[0], list(v[1])] for k, v in nb.items()}
-        rows = labelled_rows(staged.all(), book, "reduced").select(
-            "batch_id", "label", bit_pattern(REDUCED_FEATURES).alias("_z"))
-        counts = trainer.batch_counts(labelled_rows(staged.all(), book, "reduced")
-                                      .select("batch_id", "label", *REDUCED_FEATURES))
-        winners, versions = [], []
+        usable = labelled_rows(staged.all(), book, "reduced").select("batch_id", "label", *REDUCED_FEATURES).persist()
+        counts = trainer.batch_counts(usable)
+        model, winners, versions = trainer.learners[0], [], []
         for b in staged.batch_ids:
-            if sum(v[0] for v in nb.values()) > 0 and counts.get(b):
-                scorer = NaiveBayesScorer([{"label": k, "n": v[0], "positives": v[1]} for k, v in nb.items()])
+            if model.seen and counts.get(b):
+                scorer = NaiveBayesScorer([{"label": k, "n": n, "positives": p} for k, n, p, _, _ in model.rows()])
                 winners.append((b, scorer.pattern_winners(len(REDUCED_FEATURES))))
-            seen += add_counts(nb, counts.get(b, []))
-            versions += trainer.versions(b, nb, {}, seen)
+            model = model.learn(LearnedBatch(b, counts.get(b, [])))
+            versions.append((b, NB, "reduced", model.rows(), model.seen))
         # The model before each batch, as data: one row of 2^k winners per batch,
         # joined on batch_id, so all batches are scored in one job.
         table = spark.createDataFrame(winners, "batch_id long, _winners array<string>")
+        rows = usable.select("batch_id", "label", bit_pattern(REDUCED_FEATURES).alias("_z"))
         preds = rows.join(bounded_broadcast(table), "batch_id").select(
             "batch_id", "label", F.element_at("_winners", F.col("_z") + 1).alias("prediction"))
         sink.write(evaluation.batch_accuracy(preds, ["batch_id"]), staged.batch_ids)
         store.write_many(versions)
-        trainer._memory = (nb, {}, seen)
-        trainer.applied().update(staged.batch_ids)
+        usable.unpersist()
+        trainer.took(model, staged.batch_ids)
 
     run_feed_job(spark, table_path(tables_dir, "train_feed"), paths.checkpoint, paths.staging,
                  trainer.applied, apply)

@@ -3,24 +3,22 @@
 Structured Streaming tracks source offsets in the query checkpoint, but a
 micro-batch can be delivered again after a failure and a producer can deliver
 a feed batch twice. Each job therefore keeps a ledger of applied feed batch
-ids (the commit rows of its model store or output table). Every micro-batch
-is deduplicated by (batch_id, line_no), stripped of batch ids already in the
-ledger, decoded once into a staged table partitioned by batch_id, and handed
-to the job, which commits per batch id. Batch ids are applied in ascending
-order within a micro-batch.
-
-A drained run takes all files that are there as one delivery, so a feed batch may
-lie in several files and in any order. Lines that come for a batch already applied
-can't change it any more; those not seen before are kept in a table of late lines.
+ids (the commit rows of its model store or output table). A micro-batch takes a bounded
+number of files; its lines wait until their feed batch is complete (see
+:mod:`foldline.streaming.arrivals`). Complete batches that aren't in the ledger are decoded
+once and handed to the job in ascending order, which commits each of them.
+
+Scorers need none of this: a row's prediction depends on nothing else. They run as plain
+append streams into Spark's own file sink, which adds the output of a micro-batch once.
 """
 
 from __future__ import annotations
 
-import glob as globmod
 import os
 import time
 import uuid
 from collections.abc import Callable, Iterator
+from datetime import datetime
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,26 +26,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from foldline.operators.common import collect_bounded
-from foldline.schemas import FEED_SCHEMA
 from foldline.sources import feed
+from foldline.sources.small_files import append_rows, exists
+from foldline.streaming.arrivals import Arrivals, FeedSource
 
-MAX_BATCHES_PER_TRIGGER = 1_000_000
+MAX_LEDGER = 10_000_000
 STOP_MARKER = "foldline: batch or time limit reached"
 
 
-def feed_stream(spark: SparkSession, source: str) -> DataFrame:
-    """The feed at ``source`` as a stream of lines with the declared feed schema.
-
-    ``source`` is a landing folder or a single Parquet file.
-    """
-    path = source
-    if _is_file(spark, source):
-        head, tail = os.path.split(source)
-        # A pattern that matches only this file makes a file usable as a stream source.
-        path = os.path.join(head, globmod.escape(tail[:-1]) + f"[{tail[-1]}]")
-    return spark.readStream.schema(FEED_SCHEMA).parquet(path)
-
-
 class BatchSink:
     """Output table with a ledger of committed batch ids.
 
@@ -70,10 +56,10 @@ class BatchSink:
         self.stored_schema = T.StructType(list(schema.fields) + [T.StructField("_attempt", T.StringType())])
 
     def applied(self) -> set[int]:
-        if not _exists(self.spark, self.ledger_path):
+        if not exists(self.spark, self.ledger_path):
             return set()
         rows = collect_bounded(self.spark.read.schema(self.LEDGER).parquet(self.ledger_path)
-                               .select("batch_id").distinct(), MAX_BATCHES_PER_TRIGGER, "ledger")
+                               .select("batch_id").distinct(), MAX_LEDGER, "ledger")
         return {int(r[0]) for r in rows}
 
     def write(self, rows: DataFrame, batch_ids: list[int]) -> None:
@@ -85,46 +71,28 @@ class BatchSink:
         self.commit(batch_ids, attempt)
 
     def commit(self, batch_ids: list[int], attempt: str) -> None:
-        seq = time.time_ns()
-        (self.spark.createDataFrame([(int(b), attempt, seq) for b in batch_ids],
-                                    "batch_id long, _attempt string, seq long")
-         .withColumn("committed_at", F.localtimestamp())
-         .coalesce(1).write.mode("append").parquet(self.ledger_path))
+        now, seq = datetime.now(), time.time_ns()
+        append_rows(self.spark, self.ledger_path, [(int(b), attempt, seq, now) for b in batch_ids], self.LEDGER)
 
     def read(self) -> DataFrame:
-        if not _exists(self.spark, self.ledger_path):
+        if not exists(self.spark, self.ledger_path):
             return self.spark.createDataFrame([], self.schema)
         ledger = self.spark.read.schema(self.LEDGER).parquet(self.ledger_path)
         newest = Window.partitionBy("batch_id").orderBy(F.col("seq").desc())
         current = (ledger.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1)
                    .select("batch_id", "_attempt"))
-        if not _exists(self.spark, self.data_path):
+        if not exists(self.spark, self.data_path):
             return self.spark.createDataFrame([], self.schema)
         data = self.spark.read.schema(self.stored_schema).parquet(self.data_path)
-        return (data.join(F.broadcast(current), ["batch_id", "_attempt"], "left_semi")
+        return (data.join(current, ["batch_id", "_attempt"], "left_semi")
                 .select(*self.schema.fieldNames()))
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isFile()
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 class StagedBatches:
-    """The decoded lines of one micro-batch, written once, partitioned by batch_id."""
+    """The decoded lines of complete feed batches, kept while a job applies them."""
 
-    def __init__(self, spark: SparkSession, lines: DataFrame, path: str, batch_ids: list[int],
-                 deadline: float | None = None):
-        feed.decode_feed(lines).write.partitionBy("batch_id").parquet(path)
-        self.decoded = spark.read.schema(feed.DECODED_SCHEMA).parquet(path)
+    def __init__(self, lines: DataFrame, batch_ids: list[int], deadline: float | None = None):
+        self.decoded = feed.decode_feed(lines).persist()
         self.batch_ids = batch_ids
         self.deadline = deadline
 
@@ -142,16 +110,6 @@ class StagedBatches:
         return self.decoded
 
 
-def keep_late_lines(spark: SparkSession, lines: DataFrame, applied_ids: list[int], staging: str) -> None:
-    """Append the lines of applied batches that no earlier delivery had to ``late`` under ``staging``."""
-    seen = os.path.join(staging, "seen")
-    if applied_ids and _exists(spark, seen):
-        known = spark.read.schema("batch_id long, line_no long").parquet(seen)
-        late = lines.where(F.col("batch_id").isin(applied_ids)).join(known, ["batch_id", "line_no"], "left_anti")
-        if not late.isEmpty():
-            late.write.mode("append").parquet(os.path.join(staging, "late"))
-
-
 def _is_over(deadline: float | None) -> bool:
     return deadline is not None and time.monotonic() >= deadline
 
@@ -160,52 +118,47 @@ class _StopRequested(Exception):
     pass
 
 
-def run_feed_job(spark: SparkSession, source: str, checkpoint: str, staging: str,
+def run_feed_job(spark: SparkSession, source: str | FeedSource, checkpoint: str, staging: str,
                  applied: Callable[[], set[int]], apply: Callable[[StagedBatches], None],
                  max_batches: int | None = None, processing_time: str | None = None, timeout: float | None = None) -> bool:
     """Run the stream until the source is drained (or ``max_batches`` feed batches
-    were applied in this run). Returns True when the source was drained.
+    were applied in this run). Returns True when nothing complete is left.
 
-    ``applied`` returns the ledger; ``apply`` processes the staged new batches
+    ``applied`` returns the ledger; ``apply`` processes complete new batches
     and commits each of them. With ``processing_time`` the query triggers on that
     interval. After ``timeout`` seconds the run ends between two feed batches, if ``apply``
-    takes them from ``in_time``, or else after the micro-batch; the next run does the rest.
+    takes them from ``in_time``, or else after those at hand; the next run does the rest.
     """
-    state = {"done": 0}
+    source = FeedSource(source) if isinstance(source, str) else source
+    arrivals = Arrivals(spark, source, staging)
     deadline = None if timeout is None else time.monotonic() + timeout
+    left, taken = [max_batches], []
+
+    def deliver(drained: bool) -> bool:
+        """Apply what is complete; whether that was all of it."""
+        todo = arrivals.complete(applied(), drained)
+        now = todo if left[0] is None else todo[:left[0]]
+        if now:
+            staged = StagedBatches(arrivals.take(now), now, deadline)
+            try:
+                apply(staged)
+            finally:
+                staged.decoded.unpersist()
+            if left[0] is not None:
+                left[0] -= len(now)
+        return not set(todo) - applied()
 
     def handle(df: DataFrame, epoch_id: int) -> None:
-        if max_batches is not None and state["done"] >= max_batches:
+        # A micro-batch that is stopped stays open in the checkpoint, so the next run gets it again. The
+        # first one is always taken, so that every run gets on.
+        if taken and _is_over(deadline):
             raise _StopRequested(STOP_MARKER)
-        # Deduplicated once and kept for its two uses: listing batch ids and staging.
-        lines = feed.dedupe_lines(df).persist()
-        try:
-            present = collect_bounded(lines.select("batch_id").distinct(), MAX_BATCHES_PER_TRIGGER,
-                                      "batch ids")
-            done = applied()
-            todo = sorted(int(r[0]) for r in present if int(r[0]) not in done)
-            keep_late_lines(spark, lines, sorted(int(r[0]) for r in present if int(r[0]) in done), staging)
-            if max_batches is not None:
-                todo = todo[:max_batches - state["done"]]
-            staged = None
-            if todo:
-                new_lines = lines.where(F.col("batch_id").isin(todo))
-                new_lines.select("batch_id", "line_no").write.mode("append").parquet(os.path.join(staging, "seen"))
-                staged = StagedBatches(spark, new_lines,
-                                       os.path.join(staging, f"epoch-{epoch_id}-{uuid.uuid4().hex}"), todo, deadline)
-        finally:
-            lines.unpersist()
-        if staged is not None:
-            apply(staged)
-            state["done"] += len(todo)
-            if _is_over(deadline):
-                # The micro-batch stays open in the checkpoint, so the next run gets it again.
-                raise _StopRequested(STOP_MARKER)
-        if max_batches is not None and state["done"] >= max_batches:
+        arrivals.add(df, epoch_id)
+        taken.append(epoch_id)
+        if not deliver(False):
             raise _StopRequested(STOP_MARKER)
 
-    writer = (feed_stream(spark, source).writeStream
-              .foreachBatch(handle).option("checkpointLocation", checkpoint))
+    writer = source.stream(spark).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     query = writer.start()
     try:
@@ -218,4 +171,19 @@ def run_feed_job(spark: SparkSession, source: str, checkpoint: str, staging: str
         if STOP_MARKER in str(e):
             return False
         raise
-    return True
+    return deliver(True)
+
+
+def append_stream(spark: SparkSession, source: str | FeedSource, rows: Callable[[DataFrame], DataFrame], checkpoint: str,
+                  output: str, keys: list[str]) -> DataFrame:
+    """The table that ``rows`` makes of a feed's decoded lines, row by row, appended to ``output`` as they come.
+
+    The file sink logs the files of every micro-batch with its progress, so a stopped stream goes on without loss or
+    repeats. A feed may hold a line twice itself; readers get one row for each of ``keys``.
+    """
+    source = FeedSource(source) if isinstance(source, str) else source
+    out = rows(feed.decode_feed(source.stream(spark)))
+    query = (out.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", output)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.schema(out.schema).parquet(output).dropDuplicates(keys)

@@ -7,7 +7,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from compare import tables_dir
@@ -57,12 +56,12 @@ def test_failure_between_batches_keeps_earlier_versions_and_resumes(spark, scrat
     model = lambda store: {(r.model, r.label): (r.n, r.positives, r.weights, r.intercept) for r in store.latest(feature_set="reduced").collect()}
     write = ModelStore.write_many
 
-    def failing(self, versions):
+    def failing(self, versions, shards):
         if versions[0][0] == 2:
             raise OSError("disk lost")
-        write(self, versions)
+        write(self, versions, shards)
 
-    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="disk lost"):
         patched.setattr(ModelStore, "write_many", failing)
         train(paths)
     assert ModelStore(spark, paths.output).versions("sgd", "reduced") == {0, 1}

@@ -16,6 +16,7 @@ from foldline.sources import feed
 from foldline.operators.features import usable_records
 from foldline.schemas import REDUCED_FEATURES
 from foldline.streaming.jobs import NB, JobPaths, timed_training_sessions, train_stream
+from foldline.streaming.arrivals import Arrivals, FeedSource
 from foldline.streaming.runner import BatchSink, run_feed_job
 
 DAYS = ["Friday", "Monday", "Saturday", "Sunday", "Thursday", "Tuesday", "Wednesday"]
@@ -107,7 +108,11 @@ def test_later_deliveries_of_earlier_batches_count_and_late_lines_are_kept(spark
          .write.mode("append").parquet(source))
         store, _ = train_stream(spark, source, _book(spark), "reduced", [NB], paths)
     assert _model(store) == _batch_model(spark, [r for r in rows if r[:2] != (2, 5)])
-    late = spark.read.parquet(os.path.join(paths.staging, "late")).collect()
+    for _ in range(2):  # the same line once more is no new late line
+        (spark.createDataFrame([r for r in rows if r[:2] == (2, 5)], "batch_id long, line_no long, value string").coalesce(1)
+         .write.mode("append").parquet(source))
+        train_stream(spark, source, _book(spark), "reduced", [NB], paths)
+    late = Arrivals(spark, FeedSource(source), paths.staging).late().collect()
     assert [(r.batch_id, r.line_no) for r in late] == [(2, 5)]
 
 
