@@ -51,59 +51,38 @@ class Centres:
         return [(c, n, list(v)) for c, n, v in zip(self.clusters, self.counts, self.centres)]
 
 
-def batch_sums(rows: DataFrame, features: list[str], centres: Centres) -> DataFrame:
-    """(cluster, m, s0..sk) of the rows assigned to ``centres``."""
-    assigned = rows.select(centres.assign(features).alias("cluster"),
-                           *[F.col(c).cast("double").alias(c) for c in features])
-    return assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("m"),
-                                           *[F.sum(c).alias(f"s{j}") for j, c in enumerate(features)])
+def batch_sums(rows: DataFrame, features: list[str], centres: Centres) -> np.ndarray:
+    """For each cluster, the number of rows assigned to it and their feature sums.
 
-
-def partition_sums(rows: DataFrame, features: list[str], centres: Centres) -> list[dict]:
-    """The same sums as :func:`batch_sums`, added up in each partition before they leave it.
-
-    The centres travel as data, so no step compiles a plan of its own. What reaches the
-    Spark driver is one row per cluster.
+    The rows are added up in each partition, and the partitions' sums on the Spark driver, all in one
+    stage: a step needs no shuffle. What a partition sends is one row of clusters times features numbers.
+    The centres travel as data, so no step compiles a plan of its own.
     """
     cen = np.array(centres.centres, dtype=float).reshape(len(centres.clusters), len(features))
-    numbers = np.array(centres.clusters)
-    names = [f"s{j}" for j in range(len(features))]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums, hits = np.zeros(cen.shape), np.zeros(len(cen), dtype=np.int64)
+        sums = np.zeros((len(cen), cen.shape[1] + 1))
         for pdf in batches:
             block = pdf.to_numpy(dtype=float)
             # Added feature by feature, left to right, as the column expression does.
             dist = sum((block[:, None, j] - cen[None, :, j]) ** 2 for j in range(cen.shape[1]))
             nearest = dist.argmin(axis=1)
-            np.add.at(sums, nearest, block)
-            hits += np.bincount(nearest, minlength=len(cen))
-        yield pd.DataFrame(sums, columns=names).assign(cluster=numbers, m=hits)[hits > 0]
-
-    found = rows.select(*[F.col(c).cast("double").alias(c) for c in features]).mapInPandas(
-        run, ", ".join(f"{n} double" for n in names) + ", cluster long, m long")
-    return found.groupBy("cluster").agg(F.sum("m").alias("m"), *[F.sum(n).alias(n) for n in names]).collect()
-
-
-def apply_sums(centres: Centres, sums_rows, k: int) -> Centres:
-    """The mini-batch update from collected (cluster, m, s...) rows."""
-    by_cluster = {int(r["cluster"]): r for r in sums_rows}
-    new_c, new_n = [], []
-    for cl, c, n in zip(centres.clusters, centres.centres, centres.counts):
-        r = by_cluster.get(cl)
-        if r is None or r["m"] == 0:
-            new_c.append(list(c))
-            new_n.append(n)
-            continue
-        m = int(r["m"])
-        new_c.append([(n * c[j] + r[f"s{j}"]) / (n + m) for j in range(k)])
-        new_n.append(n + m)
-    return Centres(centres.clusters, new_c, new_n)
+            np.add.at(sums[:, 1:], nearest, block)
+            sums[:, 0] += np.bincount(nearest, minlength=len(cen))
+        if sums[:, 0].any():
+            yield pd.DataFrame({"sums": [sums.ravel()]})
+
+    found = rows.selectExpr(*(f"cast({c} as double) {c}" for c in features)).mapInPandas(run, "sums array<double>").collect()
+    return np.sum([r["sums"] for r in found] or [np.zeros(cen.size + len(cen))], axis=0).reshape(len(cen), -1)
 
 
 def kmeans_step(rows: DataFrame, features: list[str], centres: Centres) -> Centres:
     """One mini-batch step over ``rows`` (one batch)."""
-    return apply_sums(centres, partition_sums(rows, features, centres), len(features))
+    centre, count = [], []
+    for old, n, (m, *sums) in zip(centres.centres, centres.counts, batch_sums(rows, features, centres)):
+        centre.append([(n * c + s) / (n + m) for c, s in zip(old, sums)] if m else old)
+        count.append(n + int(m))
+    return Centres(centres.clusters, centre, count)
 
 
 def seed_centres(rows: DataFrame, features: list[str], k: int = 8, seed: int = 42, repeat: bool = False) -> Centres:

@@ -19,13 +19,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from foldline.functions.scoring import best_name, byte_order, linear_sql
-from foldline.operators.common import collect_bounded
 
 SGD, PA = "sgd", "passive_aggressive"
-MAX_CLASSES = 100_000
 
 
 class LinearParams:
@@ -99,14 +96,8 @@ def pa_step(w: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray, c: float
     b += coef
 
 
-PASS_SCHEMA = T.StructType([
-    T.StructField("learner", T.StringType()),
-    T.StructField("shard", T.IntegerType()),
-    T.StructField("label", T.StringType()),
-    T.StructField("weights", T.ArrayType(T.DoubleType())),
-    T.StructField("intercept", T.DoubleType()),
-    T.StructField("rows", T.LongType()),
-])
+# Of each learner and shard: its rows, and its weights and intercepts, each times the number of rows.
+PASS_SCHEMA = "learner string, shard int, rows long, sums array<double>"
 
 
 def _make_pass(starts: dict[str, LinearParams], features: list[str], alpha: float, c: float):
@@ -139,12 +130,9 @@ def _make_pass(starts: dict[str, LinearParams], features: list[str], alpha: floa
                         sgd_step(w, b, x, y, t0 + st["rows"], alpha)
                     else:
                         pa_step(w, b, x, y, c)
-        out = []
-        for shard, st in states.items():
-            for name, (w, b, _) in st["models"].items():
-                for label, i in index.items():
-                    out.append((name, int(shard), label, w[i].tolist(), float(b[i]), st["rows"]))
-        yield pd.DataFrame(out, columns=PASS_SCHEMA.fieldNames())
+        out = [(name, int(shard), st["rows"], np.append(w, b) * st["rows"])
+               for shard, st in states.items() for name, (w, b, _) in st["models"].items()]
+        yield pd.DataFrame(out, columns=["learner", "shard", "rows", "sums"])
 
     return run
 
@@ -185,37 +173,25 @@ def sharded_pass(sharded: DataFrame, features: list[str], starts: dict[str, Line
     layout keeps it): a single stage, then shard results averaged by shard size."""
     passed = sharded.select("_shard", "label", *features).mapInPandas(
         _make_pass(starts, features, alpha, c), PASS_SCHEMA)
-    if shards > COLLECT_SHARDS:
-        # Many shards: sum the size-weighted parameters on the cluster first.
-        passed = (passed.groupBy("learner", "label")
-                  .agg(F.sum("rows").alias("rows"),
-                       F.lit(0).alias("shard"),
-                       F.sum(F.col("intercept") * F.col("rows")).alias("intercept"),
-                       F.array(*[F.sum(F.col("weights")[j] * F.col("rows"))
-                                 for j in range(len(features))]).alias("weights"))
-                  .select("learner", "shard", "label",
-                          F.transform("weights", lambda v: v / F.col("rows")).alias("weights"),
-                          (F.col("intercept") / F.col("rows")).alias("intercept"), "rows"))
-    limit = MAX_CLASSES * max(1, len(starts)) * max(1, min(shards, COLLECT_SHARDS))
-    shard_rows = collect_bounded(passed, limit, "shard results")
-    out = {}
+    groups = shards
+    while groups > COLLECT_SHARDS:
+        # Many shards are added up in a tree, so that few results reach the Spark driver.
+        groups = -(-groups // COLLECT_SHARDS)
+        passed = (passed.withColumn("shard", F.col("shard") % groups).groupBy("shard", "learner")
+                  .applyInPandas(_added, PASS_SCHEMA))
+    found = sorted(passed.collect(), key=lambda r: r["shard"])
+    out = dict(starts)
     for name, p in starts.items():
-        mine = [r for r in shard_rows if r["learner"] == name]
-        if not mine:
-            out[name] = p
-            continue
-        index = {label: i for i, label in enumerate(p.labels)}
-        w = np.zeros_like(p.weights)
-        b = np.zeros_like(p.intercepts)
-        sizes = []
-        for r in mine:
-            i = index[r["label"]]
-            w[i] += np.asarray(r["weights"], dtype=float) * r["rows"]
-            b[i] += r["intercept"] * r["rows"]
-            if i == index[mine[0]["label"]]:
-                sizes.append(int(r["rows"]))
-        n_rows = sum(sizes)
-        w /= n_rows
-        b /= n_rows
-        out[name] = LinearParams(p.labels, w, b, p.t + n_rows)
+        mine = [r for r in found if r["learner"] == name]
+        if mine:
+            n = sum(r["rows"] for r in mine)
+            mean = np.sum([r["sums"] for r in mine], axis=0) / n
+            out[name] = LinearParams(p.labels, mean[:p.weights.size].reshape(p.weights.shape), mean[p.weights.size:], p.t + n)
     return out
+
+
+def _added(results: pd.DataFrame) -> pd.DataFrame:
+    """The results of several shards as one, added in a fixed order."""
+    order = sorted(range(len(results)), key=lambda i: (results["rows"].iloc[i], tuple(results["sums"].iloc[i][:8])))
+    return pd.DataFrame({"learner": results["learner"].iloc[:1], "shard": results["shard"].iloc[:1], "rows": [results["rows"].sum()],
+                         "sums": [np.sum([results["sums"].iloc[i] for i in order], axis=0)]})

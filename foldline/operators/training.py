@@ -32,7 +32,8 @@ class BatchTable:
         self.spark = spark
         self.path = path
         self.shards, self.order_columns = shards, order_columns
-        rows.write.partitionBy("batch_id").parquet(path)
+        # Few files per batch: as many as its size asks for, not one for each task that has some of its rows.
+        rows.hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(path)
         self.table = spark.read.parquet(path)
 
     def batch_ids(self) -> list[int]:

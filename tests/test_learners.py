@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from foldline.functions.scoring import first_best
 from foldline.operators import evaluation
 from foldline.operators.kmeans import Centres, kmeans_step
-from foldline.operators.linear import PA, SGD, LinearParams, linear_pass, pa_step, sgd_step
+from foldline.operators.linear import PA, SGD, LinearParams, linear_pass, pa_step, sgd_step, shard_rows
 from foldline.operators.naive_bayes import NaiveBayesScorer, nb_train
 from foldline.operators.profiling import batch_variance_long
 
@@ -123,12 +123,26 @@ def test_one_shard_pass_equals_sequential_rule(spark, learner):
     assert got.t == 120
 
 
-def test_sharded_pass_is_weighted_mean_of_shards(spark):
-    data = [(0, "p" if i % 2 else "q", float(i % 7), float(i % 3), float(i)) for i in range(80)]
-    df = spark.createDataFrame(data, "batch_id long, label string, f0 double, f1 double, seq double")
-    start = {SGD: LinearParams.zeros(["p", "q"], 2)}
-    got = linear_pass(df, ["f0", "f1"], start, 4, ["seq"])[SGD]
-    assert np.isfinite(got.weights).all() and got.t == 80
+@pytest.mark.parametrize("shards", [1, 4, 200])
+def test_sharded_pass_is_weighted_mean_of_shards(spark, shards):
+    data = [("p" if i % 2 else "q", float(i % 7), float(i % 3), float(i)) for i in range(400)]
+    df = spark.createDataFrame(data, "label string, f0 double, f1 double, seq double")
+    begun = LinearParams(["p", "q"], np.array([[0.5, -1.0], [0.0, 2.0]]), np.array([0.1, 0.2]), 7)
+    got = linear_pass(df, ["f0", "f1"], {SGD: begun, PA: begun}, shards, ["seq"])
+    by_shard = {}
+    for r in sorted(shard_rows(df, shards, ["seq"]).collect(), key=lambda r: r.seq):
+        by_shard.setdefault(r["_shard"], []).append(r)
+    for name, step in ((SGD, lambda w, b, x, y, t: sgd_step(w, b, x, y, t)), (PA, lambda w, b, x, y, t: pa_step(w, b, x, y))):
+        mean_w, mean_b = np.zeros((2, 2)), np.zeros(2)
+        for rows in by_shard.values():
+            w, b = begun.weights.copy(), begun.intercepts.copy()
+            for t, r in enumerate(rows, begun.t + 1):
+                step(w, b, np.array([r.f0, r.f1]), np.array([1.0, -1.0] if r.label == "p" else [-1.0, 1.0]), t)
+            mean_w += w * len(rows) / len(data)
+            mean_b += b * len(rows) / len(data)
+        np.testing.assert_allclose(got[name].weights, mean_w, rtol=1e-9, atol=1e-9)
+        np.testing.assert_allclose(got[name].intercepts, mean_b, rtol=1e-9, atol=1e-9)
+        assert got[name].t == begun.t + len(data)
 
 
 def test_kmeans_golden_steps(spark):
