@@ -286,6 +286,22 @@ def stream_train_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                       "intercept")
 
 
+def train_text_folder(spark: SparkSession, folder: str, book: DataFrame, paths: JobPaths, files_per_trigger: int = 4,
+                      max_batches: int | None = None) -> tuple[DataFrame, bool]:
+    """The three classifiers trained from a folder of text files that arrive over time, as they stood after each batch.
+
+    A micro-batch takes at most ``files_per_trigger`` files. See :mod:`foldline.streaming.arrivals` for their
+    names; a batch waits until all of its files are there. Returns a row per model and class for every
+    batch with training rows, and whether no complete batch is left.
+    """
+    store, drained = train_stream(spark, FeedSource(folder, text=True, files_per_trigger=files_per_trigger), book, "reduced",
+                                  CLASSIFIERS, paths, max_batches)
+    before = F.lag("rows_seen", 1, 0).over(Window.partitionBy("model").orderBy("version"))
+    trained = store.commits().withColumn("before", before).where("rows_seen > before").select("version", "model")
+    return store.stored().join(trained, ["version", "model"]).select(
+        F.col("version").alias("batch_id"), "model", "label", "n", "positives", "weights", "intercept"), drained
+
+
 def restart_train_stream(spark: SparkSession, tables_dir: str, stop_every: int = 7) -> DataFrame:
     """The naive Bayes training stream stopped every ``stop_every`` feed batches and
     restarted from its checkpoint and last committed version until drained."""

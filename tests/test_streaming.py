@@ -7,15 +7,18 @@ from __future__ import annotations
 
 import json
 import os
+from dataclasses import dataclass
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from foldline.operators.naive_bayes import nb_train
 from foldline.sources import feed
 from foldline.operators.features import usable_records
-from foldline.schemas import REDUCED_FEATURES
-from foldline.streaming.jobs import NB, JobPaths, timed_training_sessions, train_stream
+from foldline.operators.learners import Learner
+from foldline.schemas import CLASSIFIERS, REDUCED_FEATURES
+from foldline.streaming.jobs import NB, JobPaths, quarantine, timed_training_sessions, train_stream, train_text_folder
 from foldline.streaming.arrivals import Arrivals, FeedSource
 from foldline.streaming.runner import BatchSink, run_feed_job
 
@@ -166,3 +169,87 @@ def test_timed_sessions_end_between_batches_and_lose_none(spark, scratch):
     assert [(r.batch_id, r.lines, r.rows, r.total_rows) for r in short] == [
         (r.batch_id, r.lines, r.rows, r.total_rows) for r in whole]
     assert short[-1].total_rows == sum(n for n, _ in _batch_model(spark, rows).values())
+
+
+def _states(df):
+    return {(r.batch_id, r.model, r.label): (r.n, r.positives, r.weights, r.intercept) for r in df.collect()}
+
+
+def _text_landing(scratch, rows, parts=2):
+    """The lines of each batch in text files, without their numbers; the last part of batch 1 is empty."""
+    folder = os.path.join(scratch, "texts")
+    os.makedirs(folder)
+    for b in sorted({r[0] for r in rows}):
+        lines = [r[2] for r in rows if r[0] == b]
+        cut = len(lines) if b == 1 else len(lines) // 2
+        for part, own in enumerate((lines[:cut], lines[cut:]), 1):
+            path = os.path.join(folder, f"{b}-{part}-of-{parts}.txt")
+            with open(path, "w") as f:
+                f.writelines(line + "\n" for line in own)
+            os.utime(path, (1_000_000 + 10 * b + part,) * 2)
+    return folder
+
+
+def test_text_files_taken_a_few_at_a_time_give_the_models_of_the_parquet_feed(spark, scratch):
+    rows = [(b, n, v) for b in range(5) for n, (_, _, v) in enumerate(r for r in _feed_rows(5) if r[0] == b)]
+    folder = _text_landing(scratch, rows)
+    store, _ = train_stream(spark, _landing(spark, scratch, rows, range(5)), _book(spark), "reduced", CLASSIFIERS, _paths(scratch, "parquet"))
+    wanted = {(r.version, r.model, r.label): (r.n, r.positives, r.weights, r.intercept) for r in store.stored().collect()}
+    # One file of batch 3 is missing at first, so it and batch 4 wait.
+    missing = os.path.join(folder, "3-2-of-2.txt")
+    os.rename(missing, os.path.join(scratch, "later"))
+    paths = _paths(scratch, "text")
+    first, drained = train_text_folder(spark, folder, _book(spark), paths, files_per_trigger=3, max_batches=2)
+    assert not drained and {k[0] for k in _states(first)} == {0, 1}
+    waiting, _ = train_text_folder(spark, folder, _book(spark), paths, files_per_trigger=3)
+    assert {k[0] for k in _states(waiting)} == {0, 1, 2}
+    os.rename(os.path.join(scratch, "later"), missing)
+    whole, drained = train_text_folder(spark, folder, _book(spark), paths, files_per_trigger=3)
+    assert drained and _states(whole) == wanted
+    aside = quarantine(spark, paths).read().collect()
+    assert sorted((r.batch_id, r.line_no) for r in aside) == [(b, 12) for b in range(5)]
+
+
+def test_twenty_files_in_several_micro_batches_give_the_same_model(spark, scratch):
+    rows = _feed_rows(5, seed=4)
+    folder = os.path.join(scratch, "twenty")
+    spark.createDataFrame(rows, "batch_id long, line_no long, value string").repartition(20).write.parquet(folder)
+    paths = _paths(scratch, "paced")
+    paced, drained = train_stream(spark, FeedSource(folder, files_per_trigger=7), _book(spark), "reduced", [NB], paths)
+    assert drained and len(os.listdir(os.path.join(paths.checkpoint, "commits"))) >= 3
+    assert _model(paced) == _batch_model(spark, rows)
+
+
+@dataclass(frozen=True)
+class _Failing(Learner):
+    def learn(self, batch):
+        if batch.batch_id == 2:
+            raise ValueError("made up for the test")
+        return super().learn(batch)
+
+
+@pytest.mark.parametrize("model", CLASSIFIERS)
+def test_a_failing_learner_keeps_its_state_and_disturbs_no_other(spark, scratch, model):
+    rows = _feed_rows(4)
+    source = _landing(spark, scratch, rows, range(4))
+    state = lambda store: {(r.model, r.label): (r.n, r.positives, r.weights, r.intercept) for r in store.latest().collect()}
+    store, drained = train_stream(spark, source, _book(spark), "reduced", CLASSIFIERS, _paths(scratch, "failing"),
+                                  wrap=lambda x: _Failing(**vars(x)) if x.name == model else x)
+    whole, _ = train_stream(spark, source, _book(spark), "reduced", CLASSIFIERS, _paths(scratch, "undisturbed"))
+    shorter = os.path.join(scratch, "without")
+    os.makedirs(shorter)
+    without, _ = train_stream(spark, _landing(spark, shorter, [r for r in rows if r[0] != 2], [0, 1, 3]), _book(spark), "reduced",
+                              CLASSIFIERS, _paths(scratch, "shorter"))
+    assert drained
+    assert [(r.version, r.model, r.error) for r in store.failures().collect()] == [(2, model, "ValueError: made up for the test")]
+    found, undisturbed, skipped = state(store), state(whole), state(without)
+    assert found == {k: skipped[k] if k[0] == model else undisturbed[k] for k in undisturbed}
+
+
+def test_a_store_is_only_resumed_with_its_own_number_of_shards(spark, scratch):
+    rows = _feed_rows(3)
+    source, paths = _landing(spark, scratch, rows, range(3)), _paths(scratch, "shards")
+    train_stream(spark, source, _book(spark), "reduced", ["sgd"], paths, max_batches=1, shards=3)
+    with pytest.raises(ValueError, match="begun with 3 shards, not 8"):
+        train_stream(spark, source, _book(spark), "reduced", ["sgd"], paths)
+    assert train_stream(spark, source, _book(spark), "reduced", ["sgd"], paths, shards=3)[1]
