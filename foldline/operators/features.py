@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from foldline.functions.dates import date_part_columns
 from foldline.operators.encoding import attach_code, keep_known
-from foldline.schemas import FULL_FEATURES, REDUCED_FEATURES
+from foldline.schemas import FULL_FEATURES, PROFILE_FEATURES, REDUCED_FEATURES
 
 
 def with_date_parts(df: DataFrame, dates: str = "dates") -> DataFrame:
@@ -54,17 +54,17 @@ def full_features(records: DataFrame, dictionaries: DataFrame) -> DataFrame:
 
 
 def profile_features(records: DataFrame, dictionaries: DataFrame,
-                     address_codes: DataFrame) -> DataFrame:
+                     address_codes: DataFrame, require_label: bool = False) -> DataFrame:
     """The ten profiling features; ``address_codes`` is (value, code) of addresses.
 
     A row needs dates, an address with a code, x and y set and not NaN, and
-    exact weekday and district codes; the category plays no part.
+    exact weekday and district codes. With ``require_label`` it also needs a declared category,
+    which is kept as label; else the category plays no part.
     """
-    out = usable_records(records, dictionaries, "full", require_label=False)
+    out = usable_records(records, dictionaries, "full", require_label)
     codes = address_codes.select(F.col("value").alias("_addr_value"), F.col("code").alias("addr"))
     out = out.join(codes, out["address"] == codes["_addr_value"], "inner")
-    return out.select("batch_id", "dow", "district", "addr", "x", "y",
-                      "year", "month", "day", "hour", "minute")
+    return out.select("batch_id", *["label"] * require_label, *PROFILE_FEATURES)
 
 
 def reject_reason(dictionaries_known: dict[str, Column]) -> Column:

@@ -67,3 +67,27 @@ def variance_selection(rows: DataFrame, features: list[str], low: float, high: f
     kept = (F.col("variance") > low) & (F.col("variance") <= high)
     return out.select(F.col("position").cast("int"), "feature", "variance",
                       F.coalesce(kept, F.lit(False)).alias("kept"))
+
+
+def f_scores(rows: DataFrame, features: list[str], label: str, k: int) -> DataFrame:
+    """(feature, f_score, rank, kept): how well each feature tells the labels apart, by one-way analysis of variance.
+
+    Rank 1 has the highest score; ties go by the order of ``features``, and the ``k`` best are kept. A
+    feature that is constant within every label scores infinity, one that is constant overall null, and so do
+    all if there are fewer than two labels or no more rows than labels. One pass reduces the rows to one per label.
+    """
+    value = {c: F.col(c).cast("double") for c in features}
+    by_label = rows.groupBy(label).agg(F.count("*").alias("n"), *[
+        F.struct(F.avg(v).alias("mean"), (F.var_pop(v) * F.count("*")).alias("within"), F.min(v).alias("low"), F.max(v).alias("high")).alias(c)
+        for c, v in value.items()])
+    long = by_label.select("n", F.posexplode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("s")) for c in features])).alias("position", "f"))
+    mean = F.sum(F.col("n") * F.col("f.s.mean")).over(Window.partitionBy("position")) / F.sum("n").over(Window.partitionBy("position"))
+    sums = long.withColumn("all", mean).groupBy("position", F.col("f.feature").alias("feature")).agg(
+        F.sum("n").alias("n"), F.count("*").alias("g"), F.sum(F.col("n") * F.pow(F.col("f.s.mean") - F.col("all"), 2)).alias("between"),
+        F.sum("f.s.within").alias("within"), F.max(F.col("f.s.high") > F.col("f.s.low")).alias("varies"),
+        (F.max("f.s.high") > F.min("f.s.low")).alias("differs"))
+    score = (F.when((F.col("g") < 2) | (F.col("n") <= F.col("g")) | ~F.col("differs"), None).when(~F.col("varies"), float("inf"))
+             .otherwise((F.col("between") / (F.col("g") - 1)) / (F.col("within") / (F.col("n") - F.col("g")))))
+    rank = F.row_number().over(Window.orderBy(F.desc_nulls_last("f_score"), "position"))
+    return sums.withColumn("f_score", score).select("feature", "f_score", rank.alias("rank")).withColumn(
+        "kept", (F.col("rank") <= k) & F.col("f_score").isNotNull())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from foldline.functions.dates import date_part_columns
 from foldline.operators import encoding, features, profiling
 from foldline.runtime import run_dir
-from foldline.schemas import FULL_FEATURES, REDUCED_FEATURES
+from foldline.schemas import FULL_FEATURES, PROFILE_FEATURES, REDUCED_FEATURES
 from foldline.sources.tables import read_table
 
 
@@ -141,3 +141,10 @@ def class_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encoding.class_list(_book(spark, tables_dir))
 
 
+
+
+def feature_f_scores(spark: SparkSession, tables_dir: str, k: int = 6) -> DataFrame:
+    """The ten profile features ranked by how well they tell the categories apart, and the ``k`` best of them."""
+    reports = _reports(spark, tables_dir)
+    rows = features.profile_features(reports, _book(spark, tables_dir), address_dictionary(reports), require_label=True)
+    return profiling.f_scores(rows, PROFILE_FEATURES, "label", k)

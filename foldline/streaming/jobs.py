@@ -10,27 +10,29 @@ ledger. A stopped job restarts from its query checkpoint and its last commit.
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from foldline.operators import evaluation, features
-from foldline.operators.common import bounded_broadcast, collect_bounded
+from foldline.operators.common import bounded_broadcast, collect_bounded, dense_rank_within
 from foldline.operators.encoding import feature_dictionary, fit_dictionaries
 from foldline.operators.feed_counts import feed_counts
 from foldline.operators.kmeans import Centres, kmeans_step, seed_centres
 from foldline.operators.learners import NB, LearnedBatch, Learner, passes
 from foldline.operators.linear import PA, SGD, LinearParams, shard_rows
-from foldline.operators.models import load_scorers, predictions_long
+from foldline.operators.models import load_scorers, predictions_long, scorers_from_rows
 from foldline.operators.naive_bayes import NaiveBayesScorer, bit_pattern, class_counts
 from foldline.operators.profiling import batch_variance_wide
 from foldline.runtime import run_dir
 from foldline.schemas import CLASSIFIERS, FULL_FEATURES, PROFILE_FEATURES, REDUCED_FEATURES
 from foldline.sources import feed
-from foldline.sources.model_store import ModelStore, latest_complete
+from foldline.sources.model_store import ModelStore, complete_versions, latest_complete
 from foldline.sources.tables import read_table, table_path
 from foldline.streaming.arrivals import FeedSource
 from foldline.streaming.runner import BatchSink, StagedBatches, append_stream, run_feed_job
@@ -588,22 +590,122 @@ def train_then_score_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def preview_sink(spark: SparkSession, tables_dir: str, rows_per_batch: int = 20,
-                 show: bool = False) -> DataFrame:
-    """The first twenty rows (in delivery order) of each feed batch's reduced features,
-    kept in a preview table and optionally shown on the console."""
+                 show: Callable[[str], None] = partial(print, file=sys.stderr)) -> DataFrame:
+    """The first rows of each feed batch's features and predictions, in delivery order, and its variances.
+
+    They are shown on the console, by ``show``, and kept in a preview table: one row per batch,
+    kind and place, with the values as JSON.
+    """
     book = read_table(spark, tables_dir, "code_book")
-    schema = _schema("batch_id long, line_no long, pos int, label string, "
-                     + ", ".join(f"{c} int" for c in REDUCED_FEATURES))
+    scorers = _frozen(spark, tables_dir, "reduced", CLASSIFIERS)
+    schema = _schema("batch_id long, kind string, place int, row string")
+    sink = BatchSink(spark, os.path.join((paths := JobPaths.fresh(spark, "preview_sink")).output, "rows"), schema)
 
-    def rows(staged: StagedBatches) -> DataFrame:
-        usable = labelled_rows(staged.all(), book, "reduced").select(*FEED_ORDER, "label", *REDUCED_FEATURES)
-        first = F.row_number().over(Window.partitionBy("batch_id").orderBy("line_no", "pos"))
-        out = usable.withColumn("_r", first).where(F.col("_r") <= rows_per_batch).drop("_r")
-        if show:
-            out.orderBy(*FEED_ORDER).show(rows_per_batch * len(staged.batch_ids), truncate=False)
-        return out
+    def preview(rows: DataFrame, kind: str, order: list[str]) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("batch_id").orderBy(*order))
+        return (rows.withColumn("place", place).where(F.col("place") <= rows_per_batch)
+                .select("batch_id", F.lit(kind).alias("kind"), "place", F.to_json(F.struct(*rows.columns[1:])).alias("row")))
+
+    def apply(staged: StagedBatches) -> None:
+        usable = labelled_rows(staged.all(), book, "reduced").select(*FEED_ORDER, "label", *REDUCED_FEATURES).persist()
+        predicted = usable.select(*FEED_ORDER, *[scorers[m].predict(REDUCED_FEATURES).alias(m) for m in sorted(scorers)])
+        sink.write(preview(usable, "features", FEED_ORDER[1:]).union(preview(predicted, "predictions", FEED_ORDER[1:]))
+                   .union(preview(batch_variance_wide(usable, REDUCED_FEATURES), "variances", ["n"])), staged.batch_ids)
+        usable.unpersist()
+        shown = sink.read().where(F.col("batch_id").isin(staged.batch_ids)).orderBy("batch_id", "kind", "place")
+        title = None
+        for r in shown.toLocalIterator():
+            if title != (title := f"batch {r.batch_id}, {r.kind}"):
+                show(title)
+            show(f"  {r.row}")
+
+    run_feed_job(spark, table_path(tables_dir, "train_feed"), paths.checkpoint, paths.staging, sink.applied, apply)
+    return sink.read()
+
+
+def grow_dictionaries(spark: SparkSession, source: str | FeedSource, paths: JobPaths, max_batches: int | None = None) -> tuple[DataFrame, bool]:
+    """Code dictionaries of four features that follow the labelled feed at ``source``.
+
+    Values that a batch brings get the next codes, in byte order, and a code never changes. So codes follow the
+    order of first batch and value, and the new values of all batches at hand are numbered in one job; each batch
+    is then committed by itself. Returns feature, value, code, first_batch and rows (the valid records with
+    that value), and whether the source was drained.
+    """
+    sink = BatchSink(spark, paths.output, _schema("batch_id long, feature string, value string, code int, rows long"))
+
+    def apply(staged: StagedBatches) -> None:
+        names = ["category", "address", "day_of_week", "pd_district"]
+        pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in names])).alias("p")
+        counts = (feed.bind_labelled(staged.all()).select("batch_id", pairs).groupBy("batch_id", "p.feature", "p.value")
+                  .agg(F.count("*").alias("rows")).persist())
+        known = sink.read().where("code is not null").select("feature", "value", "code")
+        fresh = (counts.groupBy("feature", "value").agg(F.min("batch_id").alias("batch_id"))
+                 .join(known, ["feature", "value"], "left_anti").select("feature", F.struct("batch_id", "value").alias("first")))
+        last = known.groupBy("feature").agg(F.max("code").alias("last"))
+        coded = dense_rank_within(fresh, "feature", "first", 1).join(last, "feature", "left").select(
+            "feature", "first.value", "first.batch_id", (F.col("code") + F.coalesce("last", F.lit(0))).alias("code"))
+        sink.write(counts.join(coded, ["batch_id", "feature", "value"], "left"), staged.batch_ids)
+        counts.unpersist()
+
+    drained = run_feed_job(spark, source, paths.checkpoint, paths.staging, sink.applied,
+                           with_quarantine(spark, paths, feed.labelled_rejects, apply), max_batches)
+    first = F.min(F.when(F.col("code").isNotNull(), F.col("batch_id")))
+    return sink.read().groupBy("feature", "value").agg(F.max("code").alias("code"), first.alias("first_batch"),
+                                                       F.sum("rows").alias("rows")), drained
+
+
+def stream_grow_dictionaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dictionaries that the labelled feed has grown by its end."""
+    return grow_dictionaries(spark, table_path(tables_dir, "train_feed"), JobPaths.fresh(spark, "stream_grow_dictionaries"))[0]
+
+
+def best_model_score_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The unlabelled feed scored by the stored classifier version that predicts the labelled feed best.
+
+    Every complete version of every classifier is compared by its mean batch accuracy on the same rows; the
+    table ``candidates`` keeps them all. Scores within 1e-9 tie: the highest version wins, then the first model and
+    feature set. Without training rows nothing is scored.
+    """
+    paths, book = JobPaths.fresh(spark, "best_model_score_feed"), read_table(spark, tables_dir, "code_book")
+    store, commits = read_table(spark, tables_dir, "model_store"), read_table(spark, tables_dir, "model_commits")
+    key = ["version", "model", "feature_set"]
+    rows = collect_bounded(store.where(F.col("model").isin(CLASSIFIERS)).join(complete_versions(store, commits), key, "left_semi"),
+                           1_000_000, "stored models")
+    models: dict[tuple, list] = {}
+    for r in rows:
+        if r["positives"] is not None or r["weights"] is not None:
+            models.setdefault(tuple(r[c] for c in key), []).append(r)
+    scorers = {k: scorers_from_rows(mine, len(_cols(k[2])))[k[1]] for k, mine in sorted(models.items())}
+    sink = BatchSink(spark, os.path.join(paths.output, "accuracy"),
+                     _schema("version long, model string, feature_set string, batch_id long, n long, n_correct long, accuracy double"))
+
+    def compare(staged: StagedBatches) -> None:
+        usable = labelled_rows(staged.all(), book, "full").select("batch_id", "label", *FULL_FEATURES).persist()
+        # One projection per candidate keeps the generated code of each small.
+        predicted = [usable.select(*[F.lit(v).alias(c) for c, v in zip(key, k)], "batch_id", "label", x.predict(_cols(k[2])).alias("prediction"))
+                     for k, x in scorers.items()]
+        if predicted:
+            sink.write(evaluation.batch_accuracy(reduce(DataFrame.union, predicted), [*key, "batch_id"]), staged.batch_ids)
+        usable.unpersist()
+
+    run_feed_job(spark, table_path(tables_dir, "train_feed"), os.path.join(paths.checkpoint, "labelled"), paths.staging, sink.applied, compare)
+    candidates = os.path.join(paths.output, "candidates")
+    sink.read().groupBy(*key).agg(F.avg("accuracy").alias("mean_accuracy")).write.parquet(candidates)
+    found = collect_bounded(spark.read.parquet(candidates), 1_000_000, "candidates")
+    schema = "batch_id long, line_no long, pos int, id long, category string, model string, feature_set string, version long, mean_accuracy double"
+    if not found:
+        return spark.createDataFrame([], schema)
+    top = max(r.mean_accuracy for r in found)
+    best = min((r for r in found if r.mean_accuracy >= top - 1e-9), key=lambda r: (-r.version, r.model, r.feature_set))
+    scorer = scorers[best.version, best.model, best.feature_set]
+
+    def score(decoded: DataFrame) -> DataFrame:
+        return unlabelled_rows(decoded, book, best.feature_set).select(
+            *FEED_ORDER, "id", scorer.predict(_cols(best.feature_set)).alias("category"), F.lit(best.model).alias("model"),
+            F.lit(best.feature_set).alias("feature_set"), F.lit(best.version).cast("long").alias("version"), F.lit(best.mean_accuracy).alias("mean_accuracy"))
 
-    return _sink_job(spark, tables_dir, "preview_sink", "train_feed", schema, rows)
+    return append_stream(spark, table_path(tables_dir, "score_feed"), score, os.path.join(paths.checkpoint, "unlabelled"),
+                         os.path.join(paths.output, "scored"), FEED_ORDER)
 
 
 def prequential_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
