@@ -9,8 +9,12 @@ interchangeable, so the search sees lengths only and the pieces are joined to it
 from __future__ import annotations
 
 import os
+import re
+import unicodedata
 import zlib
+from array import array
 from bisect import bisect_left, insort
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,11 +28,18 @@ from foldline.llm.text import texts_of
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+# A chunk that ends in punctuation after a plain letter. The tokenizer always splits it there.
+ENDED = re.compile(rb"(.*[A-Za-z])([.,;:!?]+)", re.DOTALL)
+# Byte-level models write bytes as letters: printable ones of Latin-1 as they are, the others from U+0100 on.
+BYTE_LETTERS = {b: 256 + n for n, b in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+
+
 class _ChunkIds(dict):
     """Token ids of text between white space, as packed 32-bit integers.
 
     The tokenizer drops white space and never joins tokens across it, so a text's ids are
-    those of its chunks in order.
+    those of its chunks in order. Chunks that differ in final punctuation or in the case of
+    plain letters share the work.
     """
 
     def __init__(self, path: str):
@@ -38,22 +49,51 @@ class _ChunkIds(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.parts = {b"": b""}
 
     def learn(self, chunks: set[bytes]) -> None:
-        if len(self) > 400_000:
+        if len(self) > 700_000:
             self.clear()
+            self.parts = {b"": b""}
         new = [c for c in chunks if c not in self]
-        for start in range(0, len(new), 20_000):
-            part = new[start:start + 20_000]
-            found = self.tokenizer.encode_batch_fast([c.decode() for c in part], add_special_tokens=False)
-            self.update((c, np.array(e.ids, "<u4").tobytes()) for c, e in zip(part, found))
+        split = [(m[1].lower(), m[2]) if c[-1] in b".,;:!?" and (m := ENDED.fullmatch(c)) else (c.lower(), b"") for c in new]
+        self._encode(list({p for pair in split for p in pair if p not in self.parts}))
+        parts = self.parts
+        self.update((c, parts[body] + parts[end]) for c, (body, end) in zip(new, split))
+
+    def _encode(self, parts: list[bytes], together: int = 100) -> None:
+        """Encode ``parts``: words of lower-case letters by the model itself, all others by the whole tokenizer.
+
+        Many of the others are put in one text, which is told apart again by where its tokens start.
+        """
+        tokenize, others = self.tokenizer.model.tokenize, []
+        for p in parts:
+            word = p.decode()
+            if word.isalpha() and (p.isascii() or word == unicodedata.normalize("NFC", word).lower()):
+                letters = word if p.isascii() else p.decode("latin-1").translate(BYTE_LETTERS)
+                self.parts[p] = array("I", [t.id for t in tokenize(letters)]).tobytes()
+            else:
+                others.append(p)
+        groups = [others[at:at + together] for at in range(0, len(others), together)]
+        texts = [[p.decode() for p in g] for g in groups]
+        for group, words, found in zip(groups, texts, self.tokenizer.encode_batch([" ".join(t) for t in texts], add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4").tobytes()
+            starts = np.cumsum([0, *(len(w) + 1 for w in words)])
+            cuts = (4 * np.searchsorted([a for a, _ in found.offsets], starts)).tolist()
+            self.parts.update((p, ids[a:b]) for p, a, b in zip(group, cuts, cuts[1:]))
+
+
+@lru_cache(1)
+def _chunk_ids(path: str) -> _ChunkIds:
+    """The ids known so far, kept for all tasks of a Python worker."""
+    return _ChunkIds(path)
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
     """One row per piece: a document's ids and ``end_id``, cut where longer than ``capacity``."""
 
     def cut(batches):
-        ids = _ChunkIds(tokenizer_path)
+        ids = _chunk_ids(tokenizer_path)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
