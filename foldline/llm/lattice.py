@@ -75,8 +75,9 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float, tables: int
     smallest vec_id of a component; rows without a vec_id are null there and kept.
     """
     rows = written(vectors.select("vec_id", "embedding", "label"), "vectors")
-    fit = rows.where(usable(F.col("embedding")) & F.exists("embedding", lambda x: x != 0) & F.col("label").isNotNull()
-                     & F.col("vec_id").isNotNull())
+    takes_part = F.coalesce(usable(F.col("embedding")) & F.exists("embedding", lambda x: x != 0) & F.col("label").isNotNull()
+                            & F.col("vec_id").isNotNull(), F.lit(False))
+    fit = rows.where(takes_part)
     classes = written(fit.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "classes")
 
     def hashed(batches):
@@ -132,6 +133,6 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float, tables: int
               .select("label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                       F.coalesce("component", "id").alias("component_id")))
     linked = fit.join(result, ["label", "embedding"]).select("vec_id", "n_links", "component_id")
-    apart = rows.join(linked.select("vec_id").distinct(), "vec_id", "left_anti").select(
+    apart = rows.where(~takes_part).select(
         "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return linked.union(apart).withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))

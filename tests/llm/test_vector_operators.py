@@ -66,3 +66,11 @@ def test_close_vectors_meet_in_a_cell(cosine):
         x, y = cell_keys(a, table, 1.6), cell_keys(b, table, 1.6)
         met |= (x == y[:, :1]).any(1) | (y == x[:, :1]).any(1)
     assert met.mean() > 0.99
+
+
+def test_rows_without_a_vector_stay_when_they_share_an_id(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, None, 0), (2, [1.0, 0.1], 0), (2, [0.0, 0.0], 0), (None, [1.0, 0.0], 0)]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), 0.93).collect()
+    key = lambda r: tuple(-1 if v is None else v for v in r)
+    assert sorted(map(tuple, found), key=key) == sorted(
+        [(1, 1, 1, True), (2, 1, 1, False), (1, 0, 1, True), (2, 0, 2, True), (None, 0, None, True)], key=key)
