@@ -405,16 +405,18 @@ def cluster_score_feed(spark: SparkSession, tables_dir: str, k: int = 8) -> Data
 # ---------------------------------------------------------------- output streams
 
 
-def _sink_job(spark, tables_dir, job, feed_name, schema, make_rows, rejects=None):
-    """Run a stream whose micro-batches become batch partitions of an output table.
+def _sink_job(spark, tables_dir, job, feed_name, schema, make_rows, rejects=None, in_turn=False):
+    """Run a stream whose feed batches become rows of an output table.
 
-    With ``rejects``, the lines and records that it finds are stored apart.
+    With ``rejects``, the lines and records that it finds are stored apart. With ``in_turn``, every
+    batch is written and committed before the next one begins, else all that are complete together.
     """
     paths = JobPaths.fresh(spark, job)
     sink = BatchSink(spark, paths.output, schema)
 
     def apply(staged: StagedBatches) -> None:
-        sink.write(make_rows(staged), staged.batch_ids)
+        for part in staged.each() if in_turn else [staged]:
+            sink.write(make_rows(part), part.batch_ids)
 
     run_feed_job(spark, table_path(tables_dir, feed_name), paths.checkpoint, paths.staging,
                  sink.applied, with_quarantine(spark, paths, rejects, apply) if rejects else apply)
@@ -439,7 +441,7 @@ def feed_replay_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
         return staged.all().where(F.col("pos").isNull() | (F.col("pos") == 0)) \
             .select("batch_id", "line_no", "value")
 
-    return _sink_job(spark, tables_dir, "feed_replay_dedupe", "train_feed", schema, rows)
+    return _sink_job(spark, tables_dir, "feed_replay_dedupe", "train_feed", schema, rows, in_turn=True)
 
 
 def _frozen(spark, tables_dir, feature_set, models):
@@ -545,7 +547,7 @@ def stream_variance_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         usable = features.profile_features(bound, book, addresses)
         return batch_variance_wide(usable, PROFILE_FEATURES)
 
-    return _sink_job(spark, tables_dir, "stream_variance_profile", "train_feed", schema, rows)
+    return _sink_job(spark, tables_dir, "stream_variance_profile", "train_feed", schema, rows, in_turn=True)
 
 
 def stream_batch_guard(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -91,8 +91,8 @@ class BatchSink:
 class StagedBatches:
     """The decoded lines of complete feed batches, kept while a job applies them."""
 
-    def __init__(self, lines: DataFrame, batch_ids: list[int], deadline: float | None = None):
-        self.decoded = feed.decode_feed(lines).persist()
+    def __init__(self, decoded: DataFrame, batch_ids: list[int], deadline: float | None = None):
+        self.decoded = decoded
         self.batch_ids = batch_ids
         self.deadline = deadline
 
@@ -103,8 +103,10 @@ class StagedBatches:
             if _is_over(self.deadline):
                 return
 
-    def batch(self, batch_id: int) -> DataFrame:
-        return self.decoded.where(F.col("batch_id") == batch_id)
+    def each(self) -> Iterator[StagedBatches]:
+        """The batches one by one, in order."""
+        for b in self.batch_ids:
+            yield StagedBatches(self.decoded.where(F.col("batch_id") == b), [b])
 
     def all(self) -> DataFrame:
         return self.decoded
@@ -139,11 +141,11 @@ def run_feed_job(spark: SparkSession, source: str | FeedSource, checkpoint: str,
         todo = arrivals.complete(applied(), drained)
         now = todo if left[0] is None else todo[:left[0]]
         if now:
-            staged = StagedBatches(arrivals.take(now), now, deadline)
+            decoded = feed.decode_feed(arrivals.take(now)).persist()
             try:
-                apply(staged)
+                apply(StagedBatches(decoded, now, deadline))
             finally:
-                staged.decoded.unpersist()
+                decoded.unpersist()
             if left[0] is not None:
                 left[0] -= len(now)
         return not set(todo) - applied()

@@ -100,3 +100,28 @@ def test_scores_are_appended_once_across_restarts(spark, scratch):
         stopped = run("stopped")
     whole = sorted(tuple(r) for r in run("whole").collect())
     assert sorted(tuple(r) for r in stopped.collect()) == whole and len(whole) > 0
+
+
+def test_each_line_of_the_feed_is_delivered_once(spark):
+    found = Counter(map(tuple, jobs.feed_replay_dedupe(spark, SMALL).collect()))
+    lines = {(r.batch_id, r.line_no, r.value) for r in read_table(spark, SMALL, "train_feed").collect()}
+    assert found == Counter(lines)
+
+
+def test_variances_and_accuracies_by_batch(spark):
+    rows = defaultdict(list)
+    for r in feed_training_rows(spark, SMALL, "full", require_label=False).where("address is not null").collect():
+        rows[r.batch_id].append(r)
+    known = {r.address for r in read_table(spark, SMALL, "incident_reports").select("address").distinct().collect()}
+    for r in jobs.stream_variance_profile(spark, SMALL).collect():
+        own = [x for x in rows.pop(r.batch_id) if x.address in known]
+        assert r.n == len(own)
+        for name in ("dow", "x", "minute"):
+            assert r[f"var_{name}"] == (pytest.approx(np.var([x[name] for x in own], ddof=1)) if len(own) > 1 else None)
+    assert not any(x.address in known for own in rows.values() for x in own)
+    labelled = Counter(r.batch_id for r in feed_training_rows(spark, SMALL, "reduced").collect())
+    found = jobs.stream_evaluate_classifiers(spark, SMALL).collect()
+    assert {(r.model, r.batch_id): r.n for r in found} == {(m, b): n for m in CLASSIFIERS for b, n in labelled.items()}
+    for model in CLASSIFIERS:
+        mine = [r for r in found if r.model == model]
+        assert mine[0].mean_accuracy == pytest.approx(np.mean([r.n_correct / r.n for r in mine]))
