@@ -12,6 +12,7 @@ from foldline.functions.scoring import first_best
 from foldline.operators import evaluation
 from foldline.operators.kmeans import Centres, kmeans_step
 from foldline.operators.linear import PA, SGD, LinearParams, linear_pass, pa_step, sgd_step, shard_rows
+from foldline.operators.models import version_accuracy
 from foldline.operators.naive_bayes import NaiveBayesScorer, nb_train
 from foldline.operators.profiling import batch_variance_long
 
@@ -228,3 +229,24 @@ def test_kmeans_step_moves_centres_to_weighted_means(spark):
         own = rows[nearest == k]
         assert step.counts[k] == n + len(own)
         assert np.allclose(step.centres[k], (n * centres[k] + own.sum(0)) / (n + len(own)))
+
+
+def _models(classes, k, seed):
+    rng = np.random.default_rng(seed)
+    labels = [f"c{i:03}" for i in range(classes)]
+    counts = [{"label": label, "n": int(n), "positives": rng.integers(0, n + 1, k).tolist()} for label, n in zip(labels, rng.integers(0, 30, classes))]
+    return LinearParams(labels, rng.integers(-3, 4, (classes, k)) / 2, rng.integers(-3, 4, classes) / 2), NaiveBayesScorer(counts)
+
+
+def test_many_versions_are_evaluated_in_one_pass_as_by_their_expressions(spark):
+    sets = {"reduced": ["f0", "f1"], "full": ["f0", "f1", "f2"]}
+    scorers = {(v, model, s): p for s, cols in sets.items() for v in range(5) for model, p in zip((SGD, "bernoulli_nb"), _models(4, len(cols), v))}
+    rng = np.random.default_rng(1)
+    rows = _rows(spark, [(int(b), f"c00{c}", *map(float, x)) for b, c, *x in rng.integers(0, 4, (300, 5)) - [0, 0, 1, 1, 1]], 3)
+    found = version_accuracy(rows, scorers, sets)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInPandas") == 1
+    expected = set()
+    for key, p in scorers.items():
+        accuracy = evaluation.batch_accuracy(rows.select("batch_id", "label", p.predict(sets[key[2]]).alias("prediction")), ["batch_id"])
+        expected |= {(*key, *r) for r in accuracy.collect()}
+    assert {tuple(r) for r in found.collect()} == expected and len(expected) == 80
