@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldline.operators import evaluation, features
-from foldline.operators.models import class_scores_long, load_scorers, predictions_long
+from foldline.operators.models import linear_scores_long, load_scorers, pattern_scores_long, predictions_long
 from foldline.runtime import run_dir
 from foldline.schemas import CLASSIFIERS, FULL_FEATURES, REDUCED_FEATURES
 from foldline.sources.model_store import ModelStore, latest_complete, version_listing
@@ -67,25 +67,14 @@ def nb_class_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     nb = load_scorers(_latest(spark, tables_dir), "reduced", ["bernoulli_nb"],
                       len(REDUCED_FEATURES))["bernoulli_nb"]
     rows = _usable_queries(spark, tables_dir)
-    return class_scores_long(rows, nb.scores(REDUCED_FEATURES), nb.labels,
-                             ["query_id"])
+    return pattern_scores_long(rows, nb, REDUCED_FEATURES, ["query_id"])
 
 
 def linear_decision_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """w.x + b of every class under the stored SGD and passive-aggressive models."""
     scorers = load_scorers(_latest(spark, tables_dir), "reduced", ["sgd", "passive_aggressive"],
                            len(REDUCED_FEATURES))
-    rows = _usable_queries(spark, tables_dir)
-    cols = REDUCED_FEATURES
-    parts = []
-    for name in sorted(scorers):
-        p = scorers[name]
-        parts.append(class_scores_long(rows, p.scores(cols), p.labels, ["query_id"])
-                     .select(F.lit(name).alias("model"), "query_id", "label", "score"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return linear_scores_long(_usable_queries(spark, tables_dir), scorers, REDUCED_FEATURES, ["query_id"])
 
 
 def attach_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:

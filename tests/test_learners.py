@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from foldline.functions.scoring import first_best
 from foldline.operators import evaluation
 from foldline.operators.kmeans import Centres, kmeans_step
 from foldline.operators.linear import PA, SGD, LinearParams, linear_pass, pa_step, sgd_step, shard_rows
-from foldline.operators.models import version_accuracy
+from foldline.operators.models import linear_scores_long, pattern_scores_long, version_accuracy
 from foldline.operators.naive_bayes import NaiveBayesScorer, nb_train
 from foldline.operators.profiling import batch_variance_long
 
@@ -250,3 +251,17 @@ def test_many_versions_are_evaluated_in_one_pass_as_by_their_expressions(spark):
         accuracy = evaluation.batch_accuracy(rows.select("batch_id", "label", p.predict(sets[key[2]]).alias("prediction")), ["batch_id"])
         expected |= {(*key, *r) for r in accuracy.collect()}
     assert {tuple(r) for r in found.collect()} == expected and len(expected) == 80
+
+
+def test_class_scores_need_no_code_for_each_class(spark, capsys):
+    linear, bayes = _models(200, 3, 7)
+    cols = ["f0", "f1", "f2"]
+    rows = _rows(spark, [(i, "c000", i - 1.0, 2.0 - i, float(i % 2)) for i in range(4)], 3)
+    out = linear_scores_long(rows, {SGD: linear}, cols, ["batch_id"])
+    for p, found in ((linear, out), (bayes, pattern_scores_long(rows, bayes, cols, ["batch_id"]))):
+        expected = {(r[0], label, s) for r in rows.select("batch_id", F.array(*p.scores(cols))).collect() for label, s in zip(p.labels, r[1])}
+        assert {(r.batch_id, r.label, r.score) for r in found.collect()} == expected
+    out.explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # The JVM doesn't compile methods of more than 8000 bytes.
+    assert sizes and max(sizes) < 8000
