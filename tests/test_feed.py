@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,3 +106,14 @@ def test_strict_encoding_codes_known_values_and_names_an_unknown_one(spark):
     assert sorted(coded, key=str) == [(1, 1), (None, None)]
     with pytest.raises(Exception, match="unknown day_of_week value: 'Friday '"):
         encode_strict(frame("Friday "), book).collect()
+
+
+def test_records_of_long_lines_are_handed_on_in_pieces():
+    # Made up for the test: one line with many records, between two short ones.
+    line = json.dumps({str(i): {"a": i, "b": "x"} for i in range(5000)})
+    lines = pa.RecordBatch.from_pydict({"batch_id": [1, 1, 1], "line_no": [0, 1, 2], "value": ["", line, "{}"]})
+    pieces = list(feed._decode_batches(iter([lines])))
+    assert max(p.column("value").nbytes for p in pieces) < 2 * feed.PIECE_TEXT
+    rows = pa.Table.from_batches(pieces).to_pylist()
+    assert [r["line_kind"] for r in rows] == ["blank"] + ["object"] * 5000 + ["empty"]
+    assert [(r["pos"], r["vals"]) for r in rows[1:-1]] == [(i, [str(i), "x"]) for i in range(5000)]
