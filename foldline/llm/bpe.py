@@ -1,24 +1,28 @@
 """Byte-level BPE encoding and decoding.
 
-Texts are gathered into blocks. The distinct pre-tokens of a block are encoded by Spark
-expressions: a fold over each one's bytes merges, step by step, the adjacent pair whose
-merged token has the lowest rank. Decoding concatenates the byte pieces of the ids. The
-encoded pre-tokens are then put together for each text.
+Texts are gathered into blocks. The distinct pre-tokens of a block are encoded together: each
+step merges, in every pre-token at once, the first of the adjacent pairs whose merged token has
+the lowest rank. Long pre-tokens, which would take many steps, keep their pairs in a heap.
+Decoding concatenates the byte pieces of the ids. The encoded pre-tokens are then put together
+for each text.
 """
 
 from __future__ import annotations
 
 import hashlib
+import heapq
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from foldline.llm.pretokens import PATTERN, chunks, read_ranks, text_blocks
 
 NO_MERGE = 2**31 - 1
+# Pre-tokens of more bytes are merged one by one.
+LONG = 64
+# Pre-tokens that are merged together: few enough for their arrays to stay in the processor's cache.
+TOGETHER = 8_000
 
 
 def merge_table(ranks: dict[bytes, int], seed: int = 0) -> dict[str, np.ndarray]:
@@ -46,39 +50,94 @@ def merge_table(ranks: dict[bytes, int], seed: int = 0) -> dict[str, np.ndarray]
     return {"start": start, "owner": owner, "merged": merged}
 
 
-def _merged(a: str, b: str) -> str:
-    return f"if(owner[start[{a}] + {b}] = {a}, merged[start[{a}] + {b}], {NO_MERGE})"
-
-
-# Tokens t of a pre-token, with a mark that never merges at either end, and for each adjacent
-# pair the rank r of its merger. A step merges the first pair of the lowest rank m, at i, and
-# looks up the two pairs that the new token makes.
-STEP = f"""
-transform(array(array_min(s.r)), m -> if(m = {NO_MERGE}, s,
-  transform(array(cast(array_position(s.r, m) as int)), i -> named_struct(
-    't', concat(slice(s.t, 1, i - 1), array(m), slice(s.t, i + 2, size(s.t))),
-    'r', concat(slice(s.r, 1, i - 2), array({_merged('s.t[i - 2]', 'm')}, {_merged('m', 's.t[i + 1]')}),
-                slice(s.r, i + 2, size(s.r)))))[0]))[0]
-"""
-ENCODE = f"""
-transform(bytes, w -> aggregate(
-  slice(w, 1, size(w) - 1),
-  named_struct('t', w, 'r', transform(slice(w, 1, size(w) - 1), (a, k) -> {_merged('a', 'w[k + 1]')})),
-  (s, k) -> {STEP},
-  s -> slice(s.t, 2, size(s.t) - 2)))
-"""
-DECODE = "transform(ids, one -> aggregate(one, X'', (text, id) -> concat(text, pieces[id])))"
-
-
-def rank_tables(spark: SparkSession, ranks: dict[bytes, int]) -> DataFrame:
-    """One row with the rank map and the bytes of each id."""
-    pieces = [b""] * (max(ranks.values()) + 1)
-    for token, rank in ranks.items():
-        pieces[rank] = token
-    columns = {k: [v.tolist()] for k, v in merge_table(ranks).items()}
-    return spark.createDataFrame(
-        pd.DataFrame(columns | {"pieces": [pieces]}),
-        "start array<int>, owner array<int>, merged array<int>, pieces array<binary>")
+class Merges:
+    """Ranked merges of byte strings, and the bytes of each id."""
+
+    def __init__(self, ranks: dict[bytes, int], table: dict[str, np.ndarray]):
+        self.ranks = ranks
+        self.start, self.owner, self.merged = table["start"], table["owner"], table["merged"]
+        self.mark = len(self.start) - 1
+        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+        self.pieces = [b""] * self.mark
+        for token, rank in ranks.items():
+            self.pieces[rank] = token
+
+    def ranks_of(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The rank of each pair's merged token."""
+        at = self.start[a] + b
+        return np.where(self.owner[at] == a, self.merged[at], NO_MERGE)
+
+    def encode(self, words: list[bytes]) -> list[list[int]]:
+        """The ids of each word. One that is a token itself has that id, whatever its merges give."""
+        out = [None if (rank := self.ranks.get(w)) is None else [rank] for w in words]
+        order = sorted((i for i, ids in enumerate(out) if ids is None), key=lambda i: len(words[i]))
+        short = [i for i in order if len(words[i]) <= LONG]
+        for at in range(0, len(short), TOGETHER):
+            part = short[at:at + TOGETHER]
+            for i, ids in zip(part, self._together([words[i] for i in part])):
+                out[i] = ids
+        for i in order[len(short):]:
+            out[i] = self._alone(words[i])
+        return out
+
+    def _together(self, words: list[bytes]) -> list[list[int]]:
+        """The ids of words of similar length, one to a row of an array; a mark that never merges fills it up."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        width = int(sizes.max()) + 1
+        ids = np.full((len(words), width), self.mark, np.int32)
+        ids[np.arange(width) < sizes[:, None]] = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
+        done, rows = ids, np.arange(len(words))
+        pairs = self.ranks_of(ids[:, :-1], ids[:, 1:])
+        places = np.arange(width)
+        while True:
+            at = pairs.argmin(axis=1)
+            lowest = pairs[np.arange(len(at)), at]
+            go = lowest < NO_MERGE
+            if not go.all():
+                done[rows[~go], :ids.shape[1]] = ids[~go]
+                done[rows[~go], ids.shape[1]:] = self.mark
+                rows, ids, pairs, at, lowest = rows[go], ids[go], pairs[go], at[go], lowest[go]
+            if not len(rows):
+                break
+            # Each row gets shorter by one id: what follows the merged pair moves up.
+            n, width = np.arange(len(rows)), ids.shape[1] - 1
+            later = places[:width] > at[:, None]
+            ids = np.where(later, ids[:, 1:], ids[:, :-1])
+            ids[n, at] = lowest
+            pairs = np.where(later[:, :-1], pairs[:, 1:], pairs[:, :-1])
+            for changed in (at, np.maximum(at - 1, 0)):
+                pairs[n, changed] = self.ranks_of(ids[n, changed], ids[n, changed + 1])
+        left = (done != self.mark).sum(axis=1).tolist()
+        return [row[:size] for row, size in zip(done.tolist(), left)]
+
+    def _alone(self, word: bytes) -> list[int]:
+        """The ids of one word, in time that hardly grows faster than its length."""
+        start, owner, merged = self.start, self.owner, self.merged
+        ids = self.byte_ids[np.frombuffer(word, np.uint8)]
+        first = self.ranks_of(ids[:-1], ids[1:])
+        heap = [(int(first[i]), int(i), int(ids[i]), int(ids[i + 1])) for i in np.flatnonzero(first < NO_MERGE)]
+        heapq.heapify(heap)
+        ids = ids.tolist()
+        following, previous = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
+        while heap:
+            rank, i, a, b = heapq.heappop(heap)
+            j = following[i]
+            # Of pairs that have changed since, another entry tells.
+            if ids[i] != a or j == len(ids) or ids[j] != b:
+                continue
+            ids[i], ids[j] = rank, -1
+            k = following[i] = following[j]
+            if k < len(ids):
+                previous[k] = i
+            for left, right in ((previous[i], i), (i, k)):
+                if left >= 0 and right < len(ids):
+                    at = start[ids[left]] + ids[right]
+                    if owner[at] == ids[left]:
+                        heapq.heappush(heap, (int(merged[at]), left, ids[left], ids[right]))
+        return [t for t in ids if t >= 0]
+
+    def decode(self, ids: list[int]) -> bytes:
+        return b"".join([self.pieces[i] for i in ids])
 
 
 def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -88,33 +147,15 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     to. A null text counts as empty: no ids. Special tokens are ordinary text.
     """
     ranks = read_ranks(ranks_path)
-    table = rank_tables(docs.sparkSession, ranks)
-    mark = max(ranks.values()) + 1
-    byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-
-    def gathered(batches):
-        for batch in batches:
-            for doc_ids, texts in text_blocks(batch):
-                parts = set().union(*map(chunks, texts))
-                words = list({w for c in parts for w in PATTERN.findall(c)})
-                data = [w.encode() for w in words]
-                ends = np.cumsum([len(d) for d in data], dtype=np.int64)
-                flat = byte_ids[np.frombuffer(b"".join(data), np.uint8)]
-                flat = np.insert(flat, np.repeat(np.concatenate([[0], ends]), [1, *[2] * (len(ends) - 1), 1] if words else [0]), mark)
-                offsets = np.concatenate([[0], ends + 2 * np.arange(1, len(ends) + 1)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([doc_ids], pa.list_(pa.int64())), pa.array([texts]).cast(pa.list_(pa.string())),
-                     pa.array([words], pa.list_(pa.string())),
-                     pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), pa.ListArray.from_arrays(offsets, flat))],
-                    names=["doc_ids", "texts", "words", "bytes"])
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, merge_table(ranks)))
 
     def digested(batches):
+        merges = Merges(*shared.value)
         for batch in batches:
-            for row in range(batch.num_rows):
-                column = lambda name: batch.column(name)[row].as_py()
-                encoded = _Chunks(zip(column("words"), zip(column("id_texts"), column("decoded"))))
+            for doc_ids, texts in text_blocks(batch):
+                encoded = _Chunks(merges, set().union(*map(chunks, texts)))
                 out = []
-                for doc_id, text in zip(column("doc_ids"), column("texts")):
+                for doc_id, text in zip(doc_ids, texts):
                     parts = [encoded[c] for c in chunks(text)]
                     ids = ",".join([p[0] for p in parts])
                     out.append((doc_id, ids.count(",") + 1 if ids else 0, hashlib.sha256(ids.encode()).hexdigest(),
@@ -123,19 +164,18 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
                     zip(*out), (pa.int64(), pa.int64(), pa.string(), pa.string()))],
                     names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    blocks = docs.select("doc_id", "text").mapInArrow(
-        gathered, "doc_ids array<long>, texts array<string>, words array<string>, bytes array<array<int>>")
-    with_table = blocks.select("*", *(table.select(c).scalar().alias(c) for c in table.columns))
-    encoded = with_table.withColumn("ids", F.expr(ENCODE))
-    return (encoded.select("doc_ids", "texts", "words", F.expr("transform(ids, one -> array_join(one, ','))").alias("id_texts"),
-                           F.expr(DECODE).alias("decoded"))
-            .mapInArrow(digested, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"))
+    return docs.select("doc_id", "text").mapInArrow(
+        digested, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 class _Chunks(dict):
     """Ids, as text, and decoded bytes by chunk, put together from those of its pre-tokens."""
 
-    def __missing__(self, chunk: str) -> tuple[str, bytes]:
-        parts = [self[w] for w in words] if (words := PATTERN.findall(chunk)) != [chunk] else []
-        value = self[chunk] = (",".join([p[0] for p in parts]), b"".join([p[1] for p in parts]))
-        return value
+    def __init__(self, merges: Merges, parts: set[str]):
+        split = {c: words for c in parts if (words := PATTERN.findall(c)) != [c]}
+        words = list((parts - split.keys()).union(*split.values()))
+        for word, ids in zip(words, merges.encode([w.encode() for w in words])):
+            self[word] = (",".join(map(str, ids)), merges.decode(ids))
+        for chunk, own in split.items():
+            found = [self[w] for w in own]
+            self[chunk] = (",".join([f[0] for f in found]), b"".join([f[1] for f in found]))

@@ -46,6 +46,16 @@ def test_encoding_equals_the_tokenizer_library_and_decodes_to_the_text(docs, tex
         assert found[i].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
 
 
+def test_long_unbroken_words_are_encoded_in_time_near_their_length(spark):
+    # Made-up words; one of each length beside the bound up to which words are merged together.
+    draw = random.Random(4)
+    texts = ["".join(draw.choices("abdeinorst\u00e9", k=k)) for k in (2, 40, 63, 64, 65, 66, 900, 200_000)]
+    library = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=read_ranks(RANKS), special_tokens={})
+    for r in encode(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), RANKS).collect():
+        ids = library.encode_ordinary(texts[r.doc_id])
+        assert r.ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
+
+
 def test_unigram_counts_equal_the_best_of_all_splits():
     scores = {b"a": -1.0, b"b": -1.5, b"ab": -2.2, b"ba": -2.0, b"aba": -3.6, b"c": -4.0}
     draw = random.Random(3)
