@@ -8,10 +8,11 @@ everywhere is sent once a block, so no bucket grows hot.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +33,53 @@ def in_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
     return docs.withColumn("_block", F.pmod(F.xxhash64(key), F.lit(blocks))), max(32, -(-size // BUCKET_BYTES))
 
 
+def packed_blocks(docs: DataFrame) -> DataFrame:
+    """Blocks of the rows that lie together in ``docs``: (block, rows), one row each, compressed.
+
+    The numbers are only good for one run, so write the blocks before using them twice.
+    """
+
+    def packed(number: int, parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, parts[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            out.write_table(pa.Table.from_batches(parts).combine_chunks())
+        return pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), pa.array([sink.getvalue().to_pybytes()], pa.binary())],
+                                          names=["block", "rows"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        parts, size = [], 0
+        for batch in batches:
+            for start in range(0, batch.num_rows, 100):
+                parts.append(batch.slice(start, 100))
+                size += parts[-1].nbytes
+                if size >= BLOCK_BYTES:
+                    yield packed(number, parts)
+                    number, parts, size = number + 1, [], 0
+        if parts:
+            yield packed(number, parts)
+
+    return docs.mapInArrow(run, "block long, rows binary")
+
+
+def unpacked(rows: bytes) -> pa.Table:
+    """The rows of one of the ``packed_blocks``."""
+    return pa.ipc.open_stream(rows).read_all()
+
+
+def squeezed(values: np.ndarray) -> bytes:
+    """An array in few bytes: those of equal weight side by side, compressed."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def restored(data: bytes, kind: type) -> np.ndarray:
+    """The array that was ``squeezed``."""
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
 def by_bucket(keys: np.ndarray, buckets: int) -> list[np.ndarray]:
     """For each bucket, the places in ``keys`` of the keys that belong to it."""
     bucket = (keys % np.uint64(buckets)).astype(np.int64)

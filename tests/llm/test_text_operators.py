@@ -10,11 +10,13 @@ import zlib
 from collections import Counter
 from itertools import product
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from foldline.llm.blocks import packed_blocks, restored, squeezed, unpacked
 from foldline.llm.bpe import encode
 from foldline.llm.interpolation import lm_scores
 from foldline.llm.minhash import near_duplicates
@@ -85,6 +87,17 @@ def test_language_model_counts_and_beats_unigrams_on_held_out_text(docs, texts):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_blocks_keep_every_row_in_fewer_bytes(docs, texts):
+    blocks = packed_blocks(docs.select("doc_id", "text")).collect()
+    assert len({b.block for b in blocks}) == len(blocks)
+    assert sorted((r["doc_id"], r["text"]) for b in blocks for r in unpacked(b["rows"]).to_pylist() if r["text"]) == [t for t in texts if t[1]]
+    assert sum(unpacked(b["rows"]).num_rows for b in blocks) == len(texts)
+    assert sum(len(b["rows"]) for b in blocks) < sum(len(t or "") for _, t in texts)
+    counts = np.arange(100_000) % 7
+    assert (restored(squeezed(counts), np.int64) == counts).all() and len(squeezed(counts)) < len(counts)
+    assert len(restored(squeezed(counts[:0]), np.int64)) == 0
+
+
 def test_shards_are_near_equal_and_keep_equal_texts_together(docs, texts):
     rows = shard_by_size(docs.where("doc_id != 98"), shards=4).collect()
     text = dict(texts)
