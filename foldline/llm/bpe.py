@@ -23,6 +23,8 @@ NO_MERGE = 2**31 - 1
 LONG = 64
 # Pre-tokens that are merged together: few enough for their arrays to stay in the processor's cache.
 TOGETHER = 8_000
+# Text of a block. Larger ones share more pre-tokens and take more memory.
+BLOCK_BYTES = 12 << 20
 
 
 def merge_table(ranks: dict[bytes, int], seed: int = 0) -> dict[str, np.ndarray]:
@@ -59,6 +61,7 @@ class Merges:
         self.mark = len(self.start) - 1
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.pieces = [b""] * self.mark
+        self.names = [str(i) for i in range(self.mark)]
         for token, rank in ranks.items():
             self.pieces[rank] = token
 
@@ -152,7 +155,7 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     def digested(batches):
         merges = Merges(*shared.value)
         for batch in batches:
-            for doc_ids, texts in text_blocks(batch):
+            for doc_ids, texts in text_blocks(batch, BLOCK_BYTES):
                 encoded = _Chunks(merges, set().union(*map(chunks, texts)))
                 out = []
                 for doc_id, text in zip(doc_ids, texts):
@@ -175,7 +178,7 @@ class _Chunks(dict):
         split = {c: words for c in parts if (words := PATTERN.findall(c)) != [c]}
         words = list((parts - split.keys()).union(*split.values()))
         for word, ids in zip(words, merges.encode([w.encode() for w in words])):
-            self[word] = (",".join(map(str, ids)), merges.decode(ids))
+            self[word] = (",".join([merges.names[i] for i in ids]), merges.decode(ids))
         for chunk, own in split.items():
             found = [self[w] for w in own]
             self[chunk] = (",".join([f[0] for f in found]), b"".join([f[1] for f in found]))
