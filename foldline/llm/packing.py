@@ -9,32 +9,50 @@ interchangeable, so the search sees lengths only and the pieces are joined to it
 from __future__ import annotations
 
 import os
-import re
 import unicodedata
 import zlib
 from array import array
 from bisect import bisect_left, insort
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldline.llm.tables import written
-from foldline.llm.text import texts_of
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+# Documents are tokenized in blocks of about this size: each distinct word of a block is looked up once.
+BLOCK_BYTES = 16 << 20
 
-
-# A chunk that ends in punctuation after a plain letter. The tokenizer always splits it there.
-ENDED = re.compile(rb"(.*[A-Za-z])([.,;:!?]+)", re.DOTALL)
 # Byte-level models write bytes as letters: printable ones of Latin-1 as they are, the others from U+0100 on.
 BYTE_LETTERS = {b: 256 + n for n, b in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
 
-class _ChunkIds(dict):
+class _Recent:
+    """What was computed for keys asked for lately, up to about twice ``most`` of them."""
+
+    def __init__(self, most: int):
+        self.most = most
+        self.now: dict[bytes, bytes] = {}
+        self.before: dict[bytes, bytes] = {}
+
+    def missing(self, keys: Iterable[bytes]) -> list[bytes]:
+        """Those of ``keys`` to compute and add to ``now``, which then has all of them."""
+        if len(self.now) > self.most:
+            self.now, self.before = {}, self.now
+        new = [k for k in keys if k not in self.now]
+        if self.before:
+            self.now.update([(k, self.before[k]) for k in new if k in self.before])
+            new = [k for k in new if k not in self.now]
+        return new
+
+
+class _ChunkIds:
     """Token ids of text between white space, as packed 32-bit integers.
 
     The tokenizer drops white space and never joins tokens across it, so a text's ids are
@@ -43,35 +61,41 @@ class _ChunkIds(dict):
     """
 
     def __init__(self, path: str):
-        super().__init__()
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.parts = {b"": b""}
-
-    def learn(self, chunks: set[bytes]) -> None:
-        if len(self) > 700_000:
-            self.clear()
-            self.parts = {b"": b""}
-        new = [c for c in chunks if c not in self]
-        split = [(m[1].lower(), m[2]) if c[-1] in b".,;:!?" and (m := ENDED.fullmatch(c)) else (c.lower(), b"") for c in new]
-        self._encode(list({p for pair in split for p in pair if p not in self.parts}))
-        parts = self.parts
-        self.update((c, parts[body] + parts[end]) for c, (body, end) in zip(new, split))
+        self.chunks, self.parts = _Recent(500_000), _Recent(400_000)
+
+    def of(self, chunks: list[bytes]) -> np.ndarray:
+        """The ids of each of ``chunks``, which are distinct."""
+        new = self.chunks.missing(chunks)
+        bodies, ends = [], []
+        for c in new:
+            # The tokenizer always splits punctuation from a plain letter before it.
+            body = c.rstrip(b".,;:!?")
+            cut = len(body) if body[-1:].isalpha() else len(c)
+            bodies.append(c[:cut].lower())
+            ends.append(c[cut:])
+        self._encode(self.parts.missing({*bodies, *ends}))
+        parts, known = self.parts.now, self.chunks.now
+        known.update(zip(new, [parts[body] + parts[end] for body, end in zip(bodies, ends)]))
+        found = np.empty(len(chunks), object)
+        found[:] = [known[c] for c in chunks]
+        return found
 
     def _encode(self, parts: list[bytes], together: int = 100) -> None:
         """Encode ``parts``: words of lower-case letters by the model itself, all others by the whole tokenizer.
 
         Many of the others are put in one text, which is told apart again by where its tokens start.
         """
-        tokenize, others = self.tokenizer.model.tokenize, []
+        tokenize, known, others = self.tokenizer.model.tokenize, self.parts.now, []
         for p in parts:
             word = p.decode()
             if word.isalpha() and (p.isascii() or word == unicodedata.normalize("NFC", word).lower()):
                 letters = word if p.isascii() else p.decode("latin-1").translate(BYTE_LETTERS)
-                self.parts[p] = array("I", [t.id for t in tokenize(letters)]).tobytes()
+                known[p] = array("I", [t.id for t in tokenize(letters)]).tobytes()
             else:
                 others.append(p)
         groups = [others[at:at + together] for at in range(0, len(others), together)]
@@ -80,7 +104,7 @@ class _ChunkIds(dict):
             ids = np.array(found.ids, "<u4").tobytes()
             starts = np.cumsum([0, *(len(w) + 1 for w in words)])
             cuts = (4 * np.searchsorted([a for a, _ in found.offsets], starts)).tolist()
-            self.parts.update((p, ids[a:b]) for p, a, b in zip(group, cuts, cuts[1:]))
+            known.update((p, ids[a:b]) for p, a, b in zip(group, cuts, cuts[1:]))
 
 
 @lru_cache(1)
@@ -93,16 +117,18 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id
     """One row per piece: a document's ids and ``end_id``, cut where longer than ``capacity``."""
 
     def cut(batches):
-        ids = _chunk_ids(tokenizer_path)
+        ids, end = _chunk_ids(tokenizer_path), end_id.to_bytes(4, "little")
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                chunks = [t.split() for t in texts_of(part)]
-                needed = set().union(*chunks)
-                ids.learn(needed)
+            size = -(-batch.num_rows // (1 + batch.nbytes // BLOCK_BYTES)) or 1
+            for start in range(0, batch.num_rows, size):
+                part = batch.slice(start, size)
+                words = pc.ascii_split_whitespace(pc.fill_null(part.column("text"), ""))
+                coded = words.flatten().dictionary_encode()
+                found = ids.of(coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist())
+                places, cuts = coded.indices.to_numpy(), words.offsets.to_pylist()
                 rows = []
-                for doc_id, words in zip(part.column("doc_id").to_pylist(), chunks):
-                    data = b"".join([*map(ids.__getitem__, words), end_id.to_bytes(4, "little")])
+                for doc_id, a, b in zip(part.column("doc_id").to_pylist(), cuts, cuts[1:]):
+                    data = b"".join([*found[places[a:b]], end])
                     for k, at in enumerate(range(0, len(data), 4 * capacity)):
                         one = data[at:at + 4 * capacity]
                         rows.append((doc_id, k, at // 4, len(one) // 4, zlib.crc32(one)))

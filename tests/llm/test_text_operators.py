@@ -20,7 +20,7 @@ from foldline.llm.blocks import packed_blocks, restored, squeezed, unpacked
 from foldline.llm.bpe import encode
 from foldline.llm.interpolation import lm_scores
 from foldline.llm.minhash import near_duplicates
-from foldline.llm.packing import pack, tokenized_pieces
+from foldline.llm.packing import _ChunkIds, pack, tokenized_pieces
 from foldline.llm.pretokens import read_ranks
 from foldline.llm.repeats import cut_repeats
 from foldline.llm.sharding import shard_by_size
@@ -129,6 +129,19 @@ def test_packing_places_every_token_once_in_few_sequences(docs, texts):
     assert len(sequences) <= -(-sum(r.length for r in rows) // capacity) + 1
 
 
+def test_words_in_use_are_tokenized_once_while_rare_ones_are_forgotten():
+    ids, encoded = _ChunkIds(WORD_BPE), Counter()
+    ids.chunks.most = ids.parts.most = 6
+    encode_new = ids._encode
+    ids._encode = lambda parts: (encoded.update(parts), encode_new(parts))
+    for k in range(20):
+        chunks = [w.encode() for w in ("The", "the,", "Na\u00efve", f"{k}th", f"rare{'x' * k}...")]
+        library = [e.ids for e in ids.tokenizer.encode_batch([c.decode() for c in chunks], add_special_tokens=False)]
+        assert [np.frombuffer(found, "<u4").tolist() for found in ids.of(chunks)] == library
+        assert len(ids.chunks.now) + len(ids.chunks.before) <= 2 * (6 + len(chunks))
+    assert set(encoded.values()) == {1}
+
+
 def test_repeats_are_those_of_earlier_windows(docs, texts):
     found = {r.doc_id: r for r in cut_repeats(docs, window=20).collect()}
     seen = set()
